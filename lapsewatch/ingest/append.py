@@ -12,18 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import or_zero
-from lapsewatch.ingest.load import LOADED, copy_from_base, with_review_keys
+from lapsewatch.ingest.load import LOADED, copy_from_base
 from lapsewatch.ingest.records import CsvBatch, conform, with_fields
 from lapsewatch.operators.frames import union_all
 from lapsewatch.operators.integrity import key_violations, missing_parents
-from lapsewatch.schemas import (
-    BASE_TABLES,
-    KEYED_REVIEWS,
-    LOAD_STAGES,
-    QUARANTINE,
-    REVIEWS,
-    Table,
-)
+from lapsewatch.operators.serial import with_serial_number
+from lapsewatch.schemas import BASE_TABLES, KEYED_REVIEWS, LOAD_STAGES, QUARANTINE, REVIEWS, Table
 from lapsewatch.session import concurrently
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.warehouse import Warehouse
@@ -42,7 +36,7 @@ def append_batch(warehouse: Warehouse, batch: CsvBatch, batch_id: str | None = N
     def append_table(table: Table) -> DataFrame:
         verdicts = _judge(warehouse, table, batch.records_of(table), batch_id)
         if not warehouse.has_written(table, batch_id):
-            _append(warehouse, table, verdicts.where(F.col("outcome") == LOADED), batch_id)
+            _append_loaded(warehouse, table, verdicts, batch_id)
         return verdicts.select(
             "record_id", F.lit(table.name).alias("table_name"), "outcome", "raw_text"
         )
@@ -102,12 +96,14 @@ def _mark_duplicates(table: Table, rows: DataFrame, stored: DataFrame) -> DataFr
     return marked.withColumn("fault", F.coalesce("fault", F.when(loses, DUPLICATE_KEY)))
 
 
-def _append(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: str) -> None:
+def _append_loaded(warehouse: Warehouse, table: Table, verdicts: DataFrame, batch_id: str) -> None:
     if table is REVIEWS:
-        last_key = warehouse.read(KEYED_REVIEWS).agg(or_zero(F.max("review_pk"))).scalar()
+        # As with a database sequence, rejected records use up their numbers.
         table = KEYED_REVIEWS
-        rows = with_review_keys(rows).withColumn("review_pk", F.col("review_pk") + last_key)
-    warehouse.append(table, rows, batch_id)
+        last_key = warehouse.read(table).agg(or_zero(F.max("review_pk"))).scalar()
+        numbered = with_serial_number(verdicts, "number")
+        verdicts = numbered.withColumn("review_pk", last_key + F.col("number"))
+    warehouse.append(table, verdicts.where(F.col("outcome") == LOADED), batch_id)
 
 
 def _check_growth(warehouse: Warehouse, outcomes: DataFrame, batch_id: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.csv_text import is_record_of, split_record, to_type
 from lapsewatch.operators.frames import any_of, first_match
-from lapsewatch.schemas import BASE_TABLES, CSV_RECORDS, ITEMS, TEXT, Table
+from lapsewatch.schemas import BASE_TABLES, CSV_RECORDS, ITEMS, TABLES_BY_NAME, TEXT, Table
 from lapsewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -105,9 +105,9 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return CsvBatch.open(spark, data_dir).split()
 
 
-def conform_types(spark: SparkSession, data_dir: str, table: Table = ITEMS) -> DataFrame:
+def conform_types(spark: SparkSession, data_dir: str, table_name: str = ITEMS.name) -> DataFrame:
     """One table's well-formed records in its declared types, with their number of unfit values."""
-    text = F.col("raw_text")
+    table, text = TABLES_BY_NAME[table_name], F.col("raw_text")
     records = (
         CsvBatch.open(spark, data_dir)
         .records_of(table)

@@ -25,27 +25,32 @@ def newest_versions(updates: DataFrame) -> DataFrame:
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Apply a batch of the change log to the orders table and return the ids in it.
+    """Apply a batch of the change log to the orders table.
 
     Batches may come in any order and any number of times. Only the changed orders are written,
-    and while the batch is small enough to broadcast, the stored orders aren't shuffled.
+    and while the batch is small enough to broadcast, the stored orders aren't shuffled. The
+    result holds those orders, each with the row that it ``replaced``, if any.
     """
-    newest = materialize(newest_versions(updates))
-    is_merged = F.isnotnull("update_id")
     stored = (
         warehouse.read(VERSIONED_ORDERS)
-        .join(newest, "order_id", "left_semi")
+        .join(updates.select("order_id").distinct(), "order_id", "left_semi")
         .select(
             "order_id",
-            F.when(is_merged, F.struct(*VERSION)).alias("stored_version"),
-            F.when(is_merged, F.col("as_loaded"))
-            .otherwise(F.struct(*ORDERS.columns))
-            .alias("as_loaded"),
+            F.when(F.isnotnull("update_id"), F.struct(*VERSION)).alias("stored_version"),
+            F.struct(*ORDERS.columns).alias("replaced"),
+            "as_loaded",
         )
     )
-    is_newer = F.isnull("stored_version") | (F.struct(*VERSION) > F.col("stored_version"))
-    warehouse.upsert(VERSIONED_ORDERS, newest.join(stored, "order_id", "left").where(is_newer))
-    return newest.select("order_id")
+    is_first_change = F.isnull("stored_version")
+    as_loaded = F.when(is_first_change, F.col("replaced")).otherwise(F.col("as_loaded"))
+    changes = materialize(
+        newest_versions(updates)
+        .join(stored, "order_id", "left")
+        .where(is_first_change | (F.struct(*VERSION) > F.col("stored_version")))
+        .withColumn("as_loaded", as_loaded)
+    )
+    warehouse.upsert(VERSIONED_ORDERS, changes)
+    return changes.select(*ORDERS.columns, "replaced")
 
 
 def merged_orders(warehouse: Warehouse) -> DataFrame:

@@ -47,8 +47,11 @@ def cut_into_parts(rows: DataFrame, keys: Sequence[Column], sizes: Sequence[int]
     if not any(ends):
         return [F.lit(len(ends)) for _ in keys]
     slicings = choose_slices(rows, sum(sizes), keys)
+    numbers = [f"_slice{order}" for order in range(len(keys))]
+    for slices, name in zip(slicings, numbers):
+        rows = slices.number(rows, name)
     keyed = rows.select(
-        F.posexplode(F.array(*(slices.number for slices in slicings))).alias("order", "slice"),
+        F.posexplode(F.array(*numbers)).alias("order", "slice"),
         *(key.alias(f"key{order}") for order, key in enumerate(keys)),
     )
     places = _places_of_ranks(keyed, slicings, [end for end in ends if end])

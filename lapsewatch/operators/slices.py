@@ -40,20 +40,19 @@ class Slices:
     bounds: Column
     n_bounds: int
 
-    @property
-    def number(self) -> Column:
-        """The row's slice, from 0, by binary search in the bounds."""
-        steps = [2**bit for bit in reversed(range(max(self.n_bounds.bit_length(), 1)))]
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice, from 0, by binary search in the bounds.
 
-        def search(key: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                beyond = key > F.get(self.bounds, passed + step - 1)
-                return F.when(beyond, passed + step).otherwise(passed)
-
-            return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-        # The one-element array binds the key, so that it is computed once and not at every step.
-        return F.transform(F.array(self.key), search)[0]
+        Every step is a projection of its own, so that the search compiles to straight code.
+        """
+        rows = rows.withColumns({"_key": self.key, name: F.lit(0)})
+        passed = F.col(name)
+        for bit in reversed(range(self.n_bounds.bit_length())):
+            is_beyond = F.col("_key") > F.get(self.bounds, passed + (2**bit - 1))
+            rows = rows.withColumn(name, passed + F.when(is_beyond, 2**bit).otherwise(0))
+        # A later filter pushed down through the steps would double in size at each of them.
+        # Exploding a one-element array is a barrier to that.
+        return rows.drop("_key").withColumn(name, F.explode(F.array(passed)))
 
 
 def choose_slices(rows: DataFrame, n_rows: int, keys: Sequence[Column]) -> list[Slices]:
@@ -68,7 +67,8 @@ def choose_slices(rows: DataFrame, n_rows: int, keys: Sequence[Column]) -> list[
 
     bounds = sample.agg(*(evenly_spaced(key).alias(f"b{i}") for i, key in enumerate(keys)))
     found = bounds.select(*(F.struct(encoded(F.col(b)), F.size(b)) for b in bounds.columns)).first()
+    # With the key in the very type of the bounds, the comparisons need no casts of their own.
     return [
-        Slices(key, constant(text, field.dataType), n_bounds)
-        for key, field, (text, n_bounds) in zip(keys, bounds.schema, found)
+        Slices(key.cast(field.dataType.elementType), constant(text, field.dataType), n_bounds)
+        for key, field, (text, n_bounds) in zip(keys, bounds.schema.toNullable(), found)
     ]

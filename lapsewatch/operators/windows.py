@@ -57,7 +57,7 @@ def sliced_window(
     rows = materialize(rows)
     group = sort_key(*partition_by) if partition_by else F.lit(0)
     (slices,) = choose_slices(rows, rows.count(), [sort_key(group, *order_by)])
-    sliced = rows.withColumn("_slice", slices.number)
+    sliced = slices.number(rows, "_slice")
 
     def fold_over(name: str, value: Column | str, window: WindowSpec, order: Sequence) -> Column:
         # A frame that runs to the partition's end takes quadratic time, so it is run backwards.

@@ -1,12 +1,15 @@
 """Publishing the feature view and keeping it current as orders change.
 
-What is stored are the buyer totals, tagged with a fingerprint of the tables that they came from.
-Readers use them while the fingerprint holds and otherwise compute the features from the base
-tables, so the view is never out of date.
+What is stored are the buyer totals and the snapshot, tagged with a fingerprint of the tables that
+they came from. Readers use them while the fingerprint holds and otherwise compute the features
+from the base tables, so the view is never out of date.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +30,17 @@ from lapsewatch.schemas import (
     PERSON,
     PURCHASED_AT,
     REVIEWS,
+    TIME,
+    Table,
+    schema,
 )
+from lapsewatch.session import background
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.warehouse import DELETED, Warehouse
 
 FEATURE_VIEW = "feature_view"
 FEATURE_SOURCES = (ORDERS, CUSTOMERS, ITEMS, REVIEWS)
+FEATURE_SNAPSHOT = Table("feature_snapshot", schema(snap_date=TIME))
 
 
 def source_fingerprint(warehouse: Warehouse) -> str:
@@ -41,25 +49,26 @@ def source_fingerprint(warehouse: Warehouse) -> str:
 
 
 def has_current_features(warehouse: Warehouse) -> bool:
-    """Whether the stored totals match the base tables."""
-    return warehouse.last_tag(BUYER_TOTALS) == source_fingerprint(warehouse)
+    """Whether the stored features match the base tables."""
+    tags = {warehouse.last_tag(table) for table in (BUYER_TOTALS, FEATURE_SNAPSHOT)}
+    return None not in tags and tags == {source_fingerprint(warehouse)}
 
 
 def current_features(warehouse: Warehouse) -> DataFrame:
     """The feature view's rows, from the stored totals if they are up to date."""
-    shop = Shop(warehouse.read)
     if has_current_features(warehouse):
-        return features_from_totals(warehouse.read(BUYER_TOTALS), shop.snapshot)
-    return buyer_features(shop)
+        return _stored_features(warehouse)
+    return buyer_features(Shop(warehouse.read))
 
 
 def publish_features(warehouse: Warehouse) -> DataFrame:
-    """Replace the stored totals unless they are current, and name the view ``feature_view``."""
+    """Replace the stored features unless they are current, and name them ``feature_view``."""
     if not has_current_features(warehouse):
         purchases = Shop(warehouse.read).purchases
         totals = buyer_totals(purchases, warehouse.read(ITEMS), warehouse.read(REVIEWS))
-        warehouse.replace(BUYER_TOTALS, totals, tag=source_fingerprint(warehouse))
-    features = current_features(warehouse)
+        with _storing_snapshot(warehouse) as tag:
+            warehouse.replace(BUYER_TOTALS, totals, tag)
+    features = _stored_features(warehouse)
     features.createOrReplaceTempView(FEATURE_VIEW)
     return features
 
@@ -67,22 +76,13 @@ def publish_features(warehouse: Warehouse) -> DataFrame:
 def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge order updates and, if features are published, redo those of the persons affected.
 
-    If the job stops between the two steps, the stored totals are recognised as stale.
+    If the job stops between the two steps, the stored features are recognised as stale.
     """
-    was_current, before = has_current_features(warehouse), warehouse.read(ORDERS)
-    order_ids = merge_updates(warehouse, updates)
-    if not was_current:
-        return
-
-    shop = Shop(warehouse.read)
-    customers = shop.read(CUSTOMERS)
-    checkouts = materialize(_checkouts_affected(before, shop.orders, order_ids))
-    persons = customers.join(checkouts, "customer_id", "left_semi").select(PERSON).distinct()
-    persons = materialize(persons)
-    purchases = resolve_purchases(shop.orders, customers.join(persons, PERSON, "left_semi"))
-    totals = persons.join(totals_of_some(purchases, shop), PERSON, "left")
-    changes = totals.withColumn(DELETED, F.isnull("order_count"))
-    warehouse.upsert(BUYER_TOTALS, changes, tag=source_fingerprint(warehouse))
+    was_current = has_current_features(warehouse)
+    changes = merge_updates(warehouse, updates)
+    if was_current:
+        with _storing_snapshot(warehouse) as tag:
+            warehouse.upsert(BUYER_TOTALS, _changed_totals(Shop(warehouse.read), changes), tag)
 
 
 def feature_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,8 +98,34 @@ def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish_features(warehouse)
 
 
-def _checkouts_affected(before: DataFrame, after: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """The customer ids that gained or lost a sale, or whose sale changed its time."""
-    sales = delivered(before).unionByName(delivered(after)).join(order_ids, "order_id", "left_semi")
-    sides = sales.groupBy("order_id", "customer_id", PURCHASED_AT).count()
-    return sides.where(F.col("count") == 1).select("customer_id").distinct()
+def _stored_features(warehouse: Warehouse) -> DataFrame:
+    snapshot = warehouse.read(FEATURE_SNAPSHOT).scalar()
+    return features_from_totals(warehouse.read(BUYER_TOTALS), snapshot)
+
+
+@contextmanager
+def _storing_snapshot(warehouse: Warehouse) -> Iterator[str]:
+    """Store the snapshot while the block writes the totals under the tag that this yields."""
+    tag = source_fingerprint(warehouse)
+    with background(warehouse.spark) as start:
+        stored = start(warehouse.replace, FEATURE_SNAPSHOT, Shop(warehouse.read).latest_order, tag)
+        yield tag
+        stored.result()
+
+
+def _changed_totals(shop: Shop, changes: DataFrame) -> DataFrame:
+    """New totals of everyone who gained or lost a sale or whose sale moved in time.
+
+    Each step's keys are stored before they filter the next table, so Spark knows their size and
+    can scan past the large tables without shuffling them.
+    """
+    sale = ["order_id", "customer_id", PURCHASED_AT]
+    both_sides = delivered(changes.drop("replaced").unionByName(changes.select("replaced.*")))
+    on_one_side = both_sides.groupBy(sale).count().where(F.col("count") == 1)
+
+    customers = shop.read(CUSTOMERS).select("customer_id", PERSON)
+    affected = customers.join(on_one_side.select("customer_id").distinct(), "customer_id")
+    persons = materialize(affected.select(PERSON).distinct())
+    their_checkouts = materialize(customers.join(persons, PERSON, "left_semi"))
+    totals = totals_of_some(resolve_purchases(shop.orders, their_checkouts), shop)
+    return persons.join(totals, PERSON, "left").withColumn(DELETED, F.isnull("order_count"))

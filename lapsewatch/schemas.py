@@ -187,6 +187,7 @@ LOAD_STAGES = (
     (ITEMS, PAYMENTS, REVIEWS, GEOLOCATION),
 )
 BASE_TABLES = tuple(table for stage in LOAD_STAGES for table in stage)
+TABLES_BY_NAME = {table.name: table for table in BASE_TABLES}
 
 # Review ids and whole review rows repeat, so loading adds a serial key.
 KEYED_REVIEWS = replace(REVIEWS.with_columns(review_pk=LONG), key=("review_pk",))

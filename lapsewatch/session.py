@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,13 +47,20 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@contextmanager
+def background(spark: SparkSession, at_once: int = 10) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts a Spark job in a thread, under the caller's job group."""
+    with ThreadPoolExecutor(at_once) as pool:
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side and return their results in order.
+    """Run independent Spark jobs side by side and return their results in order.
 
     Small tables then fill the task slots that large ones leave idle.
     """
-    with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with background(spark, at_once) as start:
+        runs = [start(action, item) for item in items]
         return [run.result() for run in runs]

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import csv_text
 from lapsewatch.functions.numbers import or_zero
 from lapsewatch.operators.frames import union_all
-from lapsewatch.operators.windows import largest, sliced_window, with_row_number
+from lapsewatch.operators.windows import largest, sliced_window
 from lapsewatch.schemas import BASE_TABLES, TEXT, Table, schema
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.scratch import materialize
@@ -43,22 +43,19 @@ def find_table_files(spark: SparkSession, csv_dir: str) -> dict[Table, Location]
     return found
 
 
-def read_fields(file: Location, table: Table) -> DataFrame:
-    """The records of a table's file as an array of text ``fields``, null if malformed."""
-    spark, width = file.spark, len(table.columns)
+def has_one_record_per_line(file: Location, table: Table) -> bool:
+    """Whether every line that isn't blank is a well-formed record of the table."""
     line = F.col("value")
-    partial_lines = spark.read.text(file.path).where(
-        (line != "") & ~csv_text.is_record_of(line, width)
-    )
-    if partial_lines.isEmpty():
-        as_text = schema(**dict.fromkeys(table.columns, TEXT))
-        rows = spark.read.schema(as_text).csv(file.path, **_DIALECT)
-        values = (csv_text.null_if_missing(F.col(name)) for name in table.columns)
-        return rows.select(F.array(*values).alias("fields"))
+    is_whole = (line == "") | csv_text.is_record_of(line, len(table.columns))
+    return file.spark.read.text(file.path).where(~is_whole).isEmpty()
 
-    text = F.col("raw_text")
-    fields = F.when(csv_text.is_record_of(text, width), csv_text.split_record(text))
-    return read_records([file]).where(~F.col("is_header")).select(fields.alias("fields"))
+
+def read_fields(file: Location, table: Table) -> DataFrame:
+    """The text ``fields`` of a file with one record per line, from Spark's own CSV reader."""
+    as_text = schema(**dict.fromkeys(table.columns, TEXT))
+    rows = file.spark.read.schema(as_text).csv(file.path, **_DIALECT)
+    values = (csv_text.null_if_missing(F.col(name)) for name in table.columns)
+    return rows.select(F.array(*values).alias("fields"))
 
 
 def read_records(files: Sequence[Location]) -> DataFrame:
@@ -92,64 +89,83 @@ def read_records(files: Sequence[Location]) -> DataFrame:
     )
 
 
+def read_batch_records(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The unparsed records of those tables' files that the folder has."""
+    files = find_table_files(spark, csv_dir)
+    if not files:
+        raise FileNotFoundError(f"{csv_dir} has no file for any table")
+    return read_records(list(files.values()))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files that load back unchanged; nulls are empty fields."""
     rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, **_DIALECT)
 
 
 def _numbered_lines(files: Sequence[Location]) -> DataFrame:
-    """Every line with its number, from its position in a split and the splits' line counts."""
+    """Every line with its number, from its position in a split and the splits' line counts.
+
+    An *edge* is a line with an odd number of quotes: only such a line can start or end a record
+    that has several. ``earlier_edges`` counts those in the file's earlier splits.
+    """
     lines = materialize(
         union_all(
             file.spark.read.text(file.path, lineSep="\n").select(
-                F.lit(file.path.rpartition("/")[2]).alias("file_name"),
+                F.lit(file.name).alias("file_name"),
                 F.col("_metadata.file_path").alias("path"),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("position"),
+                (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("is_edge"),
                 F.col("value").alias("text"),
             )
             for file in files
         )
     )
-    # The window holds one row per input split, a millionth or so of the lines.
-    lines_so_far = F.sum("n_lines").over(Window.orderBy("path", "split"))
+
+    def earlier(count: str, *partition_by: str) -> Column:
+        # The window holds one row per input split, a millionth or so of the lines.
+        in_order = Window.partitionBy(*partition_by).orderBy("path", "split")
+        return (F.sum(count).over(in_order) - F.col(count)).alias(f"earlier_{count}")
+
     splits = (
         lines.groupBy("path", "split")
-        .agg(F.min("position").alias("first"), F.count("*").alias("n_lines"))
-        .withColumn("earlier_lines", lines_so_far - F.col("n_lines"))
+        .agg(
+            F.min("position").alias("first"),
+            F.count("*").alias("lines"),
+            F.count_if("is_edge").alias("edges"),
+        )
+        .select("path", "split", "first", earlier("lines"), earlier("edges", "path"))
     )
     in_split = F.col("position") - F.col("first")
-    return lines.join(materialize(splits), ["path", "split"]).select(
-        "file_name",
-        "path",
-        (F.col("earlier_lines") + in_split + 1).alias("line"),
-        ((F.col("split") == 0) & (in_split == 0)).alias("is_header"),
-        "text",
+    return lines.join(materialize(splits), ["path", "split"]).withColumns(
+        {
+            "line": F.col("earlier_lines") + in_split + 1,
+            "is_header": (F.col("split") == 0) & (in_split == 0),
+        }
     )
 
 
 def _quoted_spans(lines: DataFrame) -> DataFrame:
     """The ``start`` and ``end`` line of every record that has several.
 
-    Only lines with an odd number of quotes can start or end one. Most of them can do only one
-    of the two and so settle the state whatever came before, which keeps a stray quote from
-    spoiling the rest of the file. A line that could do either toggles the state.
+    Most edges can only open a quoted field or only close one. They settle the state whatever came
+    before, which keeps a stray quote from spoiling the rest of the file. An edge that could do
+    either toggles the state.
     """
-    text = F.col("text")
-    edges = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1).select(
+    in_split = F.row_number().over(Window.partitionBy("path", "split").orderBy("line"))
+    edges = lines.where("is_edge").select(
         "path",
         "line",
-        csv_text.opens_quote(text).alias("opens"),
-        csv_text.closes_quote(text).alias("closes"),
+        (F.col("earlier_edges") + in_split).alias("edge_no"),
+        csv_text.opens_quote(F.col("text")).alias("opens"),
+        csv_text.closes_quote(F.col("text")).alias("closes"),
     )
-    edges = with_row_number(edges, "edge_no", ["line"], partition_by=["path"])
 
     # The latest edge after which the file is certainly outside a quoted field.
-    outside_after = F.when(~F.col("opens"), F.col("edge_no")).when(
-        ~F.col("closes"), F.col("edge_no") - 1
-    )
+    edge_no = F.col("edge_no")
+    outside_after = F.when(~F.col("opens"), edge_no).when(~F.col("closes"), edge_no - 1)
     before = {"outside_after": largest(outside_after), "start": largest("line")}
-    is_inside = (F.col("edge_no") - 1 - or_zero("outside_after")) % 2 == 1
+    is_inside = (edge_no - 1 - or_zero("outside_after")) % 2 == 1
     return (
         sliced_window(edges, ["path"], ["line"], before=before)
         .where(is_inside & F.col("closes"))

@@ -60,8 +60,9 @@ def _add_items(warehouse: Warehouse, items: DataFrame, tag: str) -> None:
 
 
 def _add_reviews(warehouse: Warehouse, reviews: DataFrame, tag: str) -> None:
-    # The batch narrows the orders down before they meet the customers.
-    reviewed = delivered(warehouse.read(ORDERS)).join(scores_per_order(reviews), "order_id")
+    # Stored first, the batch's few orders can be broadcast, and the customers needn't be shuffled.
+    sales = delivered(warehouse.read(ORDERS)).select("order_id", "customer_id")
+    reviewed = materialize(sales.join(scores_per_order(reviews), "order_id").drop("order_id"))
     increments = add_up_scores(reviewed.join(warehouse.read(CUSTOMERS), "customer_id"))
     persons = add_to_stored(warehouse, REVIEW_TOTALS, increments, add_up_scores)
     warehouse.upsert(REVIEW_TOTALS, persons, tag)

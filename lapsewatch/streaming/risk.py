@@ -44,7 +44,7 @@ def risk_score_job(forest: Forest) -> StreamJob:
         warehouse.upsert(RISK_SCORES, scores, tag)
 
     return StreamJob(
-        "risk_scores",
+        RISK_SCORES.name,
         ORDERS,
         outputs=(RISK_SCORES,),
         apply=rescore,
