@@ -9,6 +9,7 @@ from lapsewatch.analytics.churn import churn_rates
 from lapsewatch.analytics.shop import Shop, is_churned
 from lapsewatch.functions.numbers import money_sum, or_zero, percentage
 from lapsewatch.functions.times import month_start, seconds_between, whole_days_between
+from lapsewatch.operators.frames import first_match
 from lapsewatch.operators.ranks import with_tiles
 from lapsewatch.operators.slices import nulls_last, sort_key
 from lapsewatch.schemas import PAYMENTS, PERSON, PURCHASED_AT
@@ -17,6 +18,15 @@ QUINTILES = 5
 MEASURES = ("recency_seconds", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score")
 
+# Each segment with its range of recency scores and of frequency scores; the first match counts.
+SEGMENTS = (
+    ("champions", (4, 5), (4, 5)),
+    ("recent", (4, 5), (1, 5)),
+    ("at-risk", (1, 2), (3, 5)),
+    ("lost", (1, 2), (1, 5)),
+    ("regular", (1, 5), (1, 5)),
+)
+
 
 def measured_buyers(shop: Shop) -> DataFrame:
     """Each buyer's three measures, with their recency in whole days and churn label."""
@@ -40,10 +50,10 @@ def with_scores(buyers: DataFrame, tiles: int = QUINTILES) -> DataFrame:
 
 def segment_name() -> Column:
     """The segment for quintile scores of recency and frequency; spend plays no part."""
-    recency, frequency = F.col("r_score"), F.col("f_score")
-    seen_lately = F.when(frequency >= 4, "champions").otherwise("recent")
-    long_gone = F.when(frequency >= 3, "at-risk").otherwise("lost")
-    return F.when(recency >= 4, seen_lately).when(recency <= 2, long_gone).otherwise("regular")
+    return first_match(
+        (F.col("r_score").between(*recency) & F.col("f_score").between(*frequency), name)
+        for name, recency, frequency in SEGMENTS
+    )
 
 
 def segmented_buyers(shop: Shop) -> DataFrame:
@@ -85,7 +95,7 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per buyer for campaign tools: value, label, segment, cohort, state and payment."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data_dir).with_stored_purchases("customer_state")
     origins = shop.purchases.groupBy(PERSON).agg(
         month_start(F.min(PURCHASED_AT)).alias("cohort_date"),
         F.max_by("customer_state", sort_key(PURCHASED_AT, "order_id")).alias("customer_state"),

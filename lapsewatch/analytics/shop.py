@@ -27,6 +27,7 @@ from lapsewatch.schemas import (
     PURCHASED_AT,
     Table,
 )
+from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.warehouse import Warehouse
 
 CHURN_DAYS = 180
@@ -118,6 +119,13 @@ class Shop:
             .select("product_id", F.coalesce(english, local).alias("category"))
         )
 
+    def with_stored_purchases(self, *further_columns: str) -> Shop:
+        """The same shop with its purchases resolved once, for a report that reads them often."""
+        shop = Shop(self.read)
+        needed = self.purchases.select("order_id", PERSON, PURCHASED_AT, *further_columns)
+        shop.purchases = materialize(needed)
+        return shop
+
     def labelled(self, buyers: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
         """Add ``is_churned`` to rows that have a ``last_order``."""
         return buyers.withColumn("is_churned", is_churned(F.col("last_order"), self.snapshot, days))

@@ -1,4 +1,4 @@
-"""The reports and streams that can be run by name."""
+"""The reports that can be run by name."""
 
 from __future__ import annotations
 
@@ -16,7 +16,6 @@ from lapsewatch.ingest import checks, load, records
 from lapsewatch.modeling import clusters, dataset, metrics, scaling, studies
 from lapsewatch.plans import scoring, training
 from lapsewatch.sources import layouts
-from lapsewatch.streaming import orders, reports
 
 # Every report is a function of a session and a folder of tables that returns a DataFrame.
 REPORT_GROUPS = {
@@ -117,16 +116,3 @@ REPORT_GROUPS = {
 }
 
 REPORTS = {report.__name__: report for group in REPORT_GROUPS.values() for report in group}
-
-# The stream of risk scores is missing here because it is built around a loaded model.
-STREAMS = {
-    job.name: job
-    for job in (
-        orders.ORDER_INGEST,
-        orders.ORDER_STATE,
-        reports.MONTHLY_REVENUE,
-        reports.REVIEW_FEATURES,
-        reports.CHURN_LABELS,
-        reports.COHORT_RETENTION,
-    )
-}

@@ -12,11 +12,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.catalog import REPORT_GROUPS, REPORTS, STREAMS
+from lapsewatch.catalog import REPORT_GROUPS, REPORTS
 from lapsewatch.ingest.append import append_batch
 from lapsewatch.ingest.load import LOADED, copy_from_base, load_warehouse
 from lapsewatch.ingest.records import CsvBatch
-from lapsewatch.modeling.models import Forest
 from lapsewatch.plans.analyst import sql_query
 from lapsewatch.plans.closed_loop import run_loop
 from lapsewatch.plans.feature_table import apply_order_updates, publish_features
@@ -28,7 +27,7 @@ from lapsewatch.sources.csv_files import read_batch_records, write_csv
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.jdbc import Database
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.streaming.risk import RISK_SCORES, risk_score_job
+from lapsewatch.streaming.jobs import STREAM_NAMES, stream_job
 
 Arguments = argparse.Namespace
 
@@ -66,7 +65,7 @@ def append(warehouse: Warehouse, args: Arguments) -> None:
 def merge(warehouse: Warehouse, args: Arguments) -> None:
     """Merge an order change log and refresh the published features."""
     updates = warehouse.spark.read.schema(ORDER_UPDATES.schema).parquet(args.updates)
-    apply_order_updates(warehouse, updates)
+    apply_order_updates(warehouse, updates, args.compact)
 
 
 def features(warehouse: Warehouse, args: Arguments) -> None:
@@ -108,7 +107,7 @@ def report(warehouse: Warehouse, args: Arguments) -> None:
 
 def stream(warehouse: Warehouse, args: Arguments) -> None:
     """Keep a table current from Parquet files that arrive in a folder."""
-    job = STREAMS.get(args.name) or risk_score_job(Forest.load(_models(warehouse, args)))
+    job = stream_job(args.name, _models(warehouse, args))
     job.start(warehouse, args.landing, args.every).awaitTermination()
     _deliver(job.result(warehouse), args)
 
@@ -131,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     rows.add_argument("--output", help="write the whole result to this new folder")
     rows.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     rows.add_argument("--show", type=int, default=100, help="rows to print without --output")
+    rows.add_argument("--explain", action="store_true", help="print the result's physical plan")
     models = argparse.ArgumentParser(add_help=False)
     models.add_argument("--models", help="the model folder (default: WAREHOUSE/models)")
     stamp = argparse.ArgumentParser(add_help=False)
@@ -156,12 +156,15 @@ def build_parser() -> argparse.ArgumentParser:
     command(seed).add_argument("--tables", required=True, help="the folder of Parquet tables")
     command(stage).add_argument("--csv", required=True, help="the folder of CSV files")
     command(append, rows)
-    command(merge).add_argument("--updates", required=True, help="the change log, as Parquet")
     command(features, rows)
     command(train, models)
     command(score, rows, models, stamp)
     command(loop, rows, models, stamp)
 
+    sub = command(merge)
+    sub.add_argument("--updates", required=True, help="the change log, as Parquet")
+    sub.add_argument("--compact", action="store_true", help="fold all merges into the tables")
+
     statement = command(sql, rows).add_mutually_exclusive_group(required=True)
     statement.add_argument("--statement", help="the statement's text")
     statement.add_argument("--file", type=Path, help="a local file that holds the statement")
@@ -172,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
     sub = command(stream, rows, models)
-    sub.add_argument("name", choices=[*STREAMS, RISK_SCORES.name])
+    sub.add_argument("name", choices=STREAM_NAMES)
     sub.add_argument("--landing", required=True, help="the folder in which files arrive")
     sub.add_argument("--every", help='keep running with this interval, such as "5 minutes"')
 
@@ -199,6 +202,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.explain:
+        rows.explain("formatted")
     if not args.output:
         rows.show(args.show, truncate=False)
     elif args.format == "csv":

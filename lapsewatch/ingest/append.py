@@ -1,13 +1,15 @@
 """Adding a dirty CSV batch to the stored tables, record by record.
 
 Good records are appended and the others go to the ``quarantine`` table with their text and the
-reason. Every write is tagged with the batch's id and a batch is always judged against the tables
-without that tag, so a restarted or repeated run reaches the same verdicts and appends nothing
-twice.
+reason. Every write is tagged with the batch's id, and a batch is always checked against the tables
+as they stood when it first arrived. A restarted or repeated run therefore reaches the same
+verdicts and appends nothing twice.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from lapsewatch.ingest.records import CsvBatch, conform, with_fields
 from lapsewatch.operators.frames import union_all
 from lapsewatch.operators.integrity import key_violations, missing_parents
 from lapsewatch.operators.serial import with_serial_number
-from lapsewatch.schemas import BASE_TABLES, KEYED_REVIEWS, LOAD_STAGES, QUARANTINE, REVIEWS, Table
-from lapsewatch.session import concurrently
+from lapsewatch.schemas import BASE_TABLES, KEYED_REVIEWS, QUARANTINE, REVIEWS, Table
+from lapsewatch.session import background, concurrently
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.warehouse import Warehouse
 
@@ -33,22 +35,31 @@ def append_batch(warehouse: Warehouse, batch: CsvBatch, batch_id: str | None = N
     """
     batch_id = batch_id or batch.content_id()
 
-    def append_table(table: Table) -> DataFrame:
-        verdicts = _judge(warehouse, table, batch.records_of(table), batch_id)
+    def append_table(table: Table, parent_runs: list[Future]) -> DataFrame:
+        typed = conform(with_fields(batch.records_of(table), table), table)
+        typed = materialize(typed.select("record_id", "raw_text", *table.columns, "fault"))
+        for run in parent_runs:
+            run.result()
+        verdicts = _check_keys(warehouse, table, typed, batch_id)
         if not warehouse.has_written(table, batch_id):
-            _append_loaded(warehouse, table, verdicts, batch_id)
+            _append_sound(warehouse, table, verdicts, batch_id)
+        return verdicts
+
+    def outcomes_of(table: Table) -> DataFrame:
+        verdicts = runs[table].result()
+        _check_growth(warehouse, table, verdicts, batch_id)
+        outcome = F.coalesce("fault", F.lit(LOADED)).alias("outcome")
         return verdicts.select(
-            "record_id", F.lit(table.name).alias("table_name"), "outcome", "raw_text"
+            "record_id", F.lit(table.name).alias("table_name"), outcome, "raw_text"
         )
 
-    outcomes = union_all(
-        verdicts
-        for stage in LOAD_STAGES
-        for verdicts in concurrently(warehouse.spark, append_table, stage)
-    )
+    runs: dict[Table, Future] = {}
+    with background(warehouse.spark, at_once=len(BASE_TABLES)) as start:
+        for table in BASE_TABLES:
+            runs[table] = start(append_table, table, [runs[p] for p in table.parents.values()])
+        outcomes = union_all(concurrently(warehouse.spark, outcomes_of, BASE_TABLES))
     rejected = outcomes.where(F.col("outcome") != LOADED).withColumn("batch_id", F.lit(batch_id))
     warehouse.append(QUARANTINE, rejected, batch_id)
-    _check_growth(warehouse, outcomes, batch_id)
     return outcomes.drop("raw_text")
 
 
@@ -59,31 +70,27 @@ def warehouse_append(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return append_batch(warehouse, CsvBatch.open(spark, data_dir))
 
 
-def _judge(warehouse: Warehouse, table: Table, records: DataFrame, batch_id: str) -> DataFrame:
-    """The typed records with their outcome.
+def _check_keys(warehouse: Warehouse, table: Table, typed: DataFrame, batch_id: str) -> DataFrame:
+    """The typed records, stored, with orphans and duplicate keys noted in ``fault`` too.
 
     The offending keys are stored before they are joined back. Spark then knows their size and
     broadcasts them if they are few, as they usually are, so the wide records aren't shuffled.
     """
-    kept = ("record_id", "raw_text", *table.columns)
-    typed = materialize(conform(with_fields(records, table), table).select(*kept, "fault"))
-    rows = _mark_orphans(warehouse, table, typed)
+    rows = _mark_orphans(warehouse, table, typed, batch_id)
     if table.key:
-        rows = _mark_duplicates(table, rows, warehouse.read(table, without=batch_id))
-    verdicts = rows.select(*kept, F.coalesce("fault", F.lit(LOADED)).alias("outcome"))
-    return verdicts if rows is typed else materialize(verdicts)
+        stored, _ = warehouse.read_around(table, batch_id)
+        rows = _mark_duplicates(table, rows, stored)
+    return typed if rows is typed else materialize(rows.select(typed.columns))
 
 
-def _mark_orphans(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+def _mark_orphans(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: str) -> DataFrame:
     def unknown_keys(column: str) -> DataFrame:
-        missing = missing_parents(rows, [column], warehouse.read(table.parents[column]))
-        return materialize(missing).withColumn("verdict", F.lit(ORPHAN))
+        _, parents = warehouse.read_around(table.parents[column], batch_id)
+        return materialize(missing_parents(rows, [column], parents))
 
     marked = rows
-    for column, unknown in zip(
-        table.parents, concurrently(warehouse.spark, unknown_keys, table.parents)
-    ):
-        marked = marked.join(unknown, column, "left")
+    for unknown in concurrently(warehouse.spark, unknown_keys, table.parents):
+        marked = marked.join(unknown.withColumn("verdict", F.lit(ORPHAN)), unknown.columns, "left")
         marked = marked.withColumn("fault", F.coalesce("fault", "verdict")).drop("verdict")
     return marked
 
@@ -96,27 +103,20 @@ def _mark_duplicates(table: Table, rows: DataFrame, stored: DataFrame) -> DataFr
     return marked.withColumn("fault", F.coalesce("fault", F.when(loses, DUPLICATE_KEY)))
 
 
-def _append_loaded(warehouse: Warehouse, table: Table, verdicts: DataFrame, batch_id: str) -> None:
+def _append_sound(warehouse: Warehouse, table: Table, verdicts: DataFrame, batch_id: str) -> None:
     if table is REVIEWS:
         # As with a database sequence, rejected records use up their numbers.
         table = KEYED_REVIEWS
         last_key = warehouse.read(table).agg(or_zero(F.max("review_pk"))).scalar()
         numbered = with_serial_number(verdicts, "number")
         verdicts = numbered.withColumn("review_pk", last_key + F.col("number"))
-    warehouse.append(table, verdicts.where(F.col("outcome") == LOADED), batch_id)
-
-
-def _check_growth(warehouse: Warehouse, outcomes: DataFrame, batch_id: str) -> None:
-    """Fail unless rows now, minus rows before, minus loaded records is 0 for every table."""
+    warehouse.append(table, verdicts.where(F.isnull("fault")), batch_id)
 
-    def tally(rows: DataFrame, table: Table, sign: int) -> DataFrame:
-        return rows.select(F.lit(table.name).alias("table_name"), F.lit(sign).alias("sign"))
 
-    loaded = outcomes.where(F.col("outcome") == LOADED)
-    tallies = [loaded.select("table_name", F.lit(-1).alias("sign"))]
-    for table in BASE_TABLES:
-        tallies.append(tally(warehouse.read(table), table, 1))
-        tallies.append(tally(warehouse.read(table, without=batch_id), table, -1))
-    surplus = union_all(tallies).groupBy("table_name").agg(F.sum("sign").alias("surplus"))
-    if wrong := dict(surplus.where("surplus != 0").collect()):
-        raise RuntimeError(f"batch {batch_id} left these tables with surplus rows: {wrong}")
+def _check_growth(warehouse: Warehouse, table: Table, verdicts: DataFrame, batch_id: str) -> None:
+    """Fail unless the table grew by exactly its number of sound records."""
+    before, after = warehouse.read_around(table, batch_id)
+    signed = ((after, 1), (before, -1), (verdicts.where(F.isnull("fault")), -1))
+    tally = union_all(rows.select(F.lit(sign).alias("sign")) for rows, sign in signed)
+    if surplus := tally.agg(F.sum("sign")).first()[0]:
+        raise RuntimeError(f"after batch {batch_id}, {table.name} is off by {surplus:+d} rows")

@@ -44,7 +44,7 @@ class CsvBatch:
         return self.records.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 
     def split(self) -> DataFrame:
-        """All records with their ``table_name``, whether they're ``well_formed``, and ``fields``."""
+        """All records with their ``table_name``, a ``well_formed`` flag and their ``fields``."""
         text = F.col("raw_text")
         belongs = {table: F.col("file_name").endswith(table.file_ending) for table in BASE_TABLES}
         table_name = first_match((belongs[t], t.name) for t in BASE_TABLES)
@@ -62,7 +62,7 @@ class CsvBatch:
 
 
 def with_fields(records: DataFrame, table: Table) -> DataFrame:
-    """Add the ``fields`` of each ``raw_text``; null unless it is one record of the table's width."""
+    """Add the ``fields`` of each ``raw_text``; null unless it is one record of the table."""
     text = F.col("raw_text")
     fields = F.when(is_record_of(text, len(table.columns)), split_record(text))
     return records.withColumn("fields", fields)

@@ -130,8 +130,8 @@ def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
     def score_fold(run: tuple[type[ChurnModel], int]) -> DataFrame:
         kind, fold = run
         split = F.when(F.col("fold") == fold, "test").otherwise("train")
-        held_out = fold_counts[fold - 1]
-        data = Dataset(people.withColumn("split", split), median, counts.without(held_out), held_out)
+        tested = fold_counts[fold - 1]
+        data = Dataset(people.withColumn("split", split), median, counts.without(tested), tested)
         scored = kind.fit(data).predict(data.test)
         return scored.select(F.lit(kind.name).alias("model"), "fold", LABEL, PROBABILITY)
 

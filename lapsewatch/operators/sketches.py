@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.numbers import or_zero
+
 # With this many counters per value that could qualify, an estimate is off by less than a sixth
 # of the qualifying count.
 COUNTERS_PER_CANDIDATE = 16
@@ -26,16 +28,16 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
 
-    def qualifies(entry):
-        return entry["item"].isNotNull() & (entry["count"] >= F.col("n_values") * min_share)
-
-    # Merging needs at least one sketch, which a lone null provides for an empty table.
-    nothing = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(None).alias(column))
-    return (
-        rows.select(column)
-        .unionByName(nothing)
+    # The last merge is grouped too, as approx_top_k_combine fails on a task without input.
+    all_merged = (
+        rows.where(F.isnotnull(column))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.count(column).alias("n_values"), sketch.alias("sketch"))
+        .agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
         .agg(F.sum("n_values").alias("n_values"), merged.alias("sketch"))
-        .select("n_values", F.filter(top, qualifies).alias("frequent"))
+    )
+    frequent = F.filter(top, lambda entry: entry["count"] >= F.col("n_values") * min_share)
+    return all_merged.select("n_values", frequent.alias("frequent")).agg(
+        or_zero(F.first("n_values")).alias("n_values"),
+        F.coalesce(F.first("frequent"), F.array()).alias("frequent"),
     )

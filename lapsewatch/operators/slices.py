@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.constants import constant, encoded
 
+# Several slices per shuffle partition even out the tasks; slices of a few rows would only add cost.
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 32_768
+ROWS_PER_SLICE = 20_000
+MIN_SLICES, MAX_SLICES = 16, 32_768
 SAMPLES_PER_SLICE = 16
 
 
@@ -58,7 +60,8 @@ class Slices:
 def choose_slices(rows: DataFrame, n_rows: int, keys: Sequence[Column]) -> list[Slices]:
     """Slices for each ``sort_key``, from one sample whose size doesn't grow with the table."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    n_slices = min(SLICES_PER_PARTITION * partitions, n_rows // ROWS_PER_SLICE, MAX_SLICES)
+    sample_size = SAMPLES_PER_SLICE * max(n_slices, MIN_SLICES)
     sample = rows.sample(min(1.0, sample_size / max(n_rows, 1)), seed=0)
 
     def evenly_spaced(key: Column) -> Column:

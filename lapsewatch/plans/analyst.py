@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.plans.feature_table import FEATURE_VIEW, current_features
 from lapsewatch.schemas import BASE_TABLES, KEYED_REVIEWS, ORDERS, PREDICTIONS, QUARANTINE, REVIEWS
 from lapsewatch.sources.warehouse import Warehouse
+from lapsewatch.streaming.jobs import stream_results
 
 CHURN_SUMMARY = """
 SELECT is_churned,
@@ -22,7 +23,8 @@ GROUP BY is_churned
 def register_views(warehouse: Warehouse) -> None:
     """Name the nine tables, ``feature_view`` and any predictions and quarantine for this session.
 
-    ``orders`` is a second name for ``shop_orders``.
+    ``orders`` is a second name for ``shop_orders``, and a streaming job's current result is
+    ``live_<job>``.
     """
     outputs = [table for table in (PREDICTIONS, QUARANTINE) if warehouse.exists(table)]
     for table in (*BASE_TABLES, *outputs):
@@ -30,6 +32,8 @@ def register_views(warehouse: Warehouse) -> None:
         warehouse.read(KEYED_REVIEWS if has_keys else table).createOrReplaceTempView(table.name)
     warehouse.read(ORDERS).createOrReplaceTempView("orders")
     current_features(warehouse).createOrReplaceTempView(FEATURE_VIEW)
+    for name, rows in stream_results(warehouse).items():
+        rows.createOrReplaceTempView(f"live_{name}")
 
 
 def sql_query(spark: SparkSession, data_dir: str, statement: str = CHURN_SUMMARY) -> DataFrame:

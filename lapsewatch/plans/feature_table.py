@@ -21,7 +21,7 @@ from lapsewatch.analytics.features import (
     totals_of_some,
 )
 from lapsewatch.analytics.shop import Shop, delivered, resolve_purchases
-from lapsewatch.ingest.updates import merge_updates
+from lapsewatch.ingest.updates import VERSIONED_ORDERS, merge_updates
 from lapsewatch.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -35,7 +35,7 @@ from lapsewatch.schemas import (
     schema,
 )
 from lapsewatch.session import background
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.scratch import materialize, short_lived_tables
 from lapsewatch.sources.warehouse import DELETED, Warehouse
 
 FEATURE_VIEW = "feature_view"
@@ -73,16 +73,22 @@ def publish_features(warehouse: Warehouse) -> DataFrame:
     return features
 
 
-def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
+@short_lived_tables()
+def apply_order_updates(warehouse: Warehouse, updates: DataFrame, compact: bool = False) -> None:
     """Merge order updates and, if features are published, redo those of the persons affected.
 
-    If the job stops between the two steps, the stored features are recognised as stale.
+    If the job stops between the two steps, the stored features are recognised as stale. With
+    ``compact``, both tables are also rewritten so that later reads have nothing to merge.
     """
     was_current = has_current_features(warehouse)
     changes = merge_updates(warehouse, updates)
+    if compact:
+        warehouse.compact(VERSIONED_ORDERS)
     if was_current:
         with _storing_snapshot(warehouse) as tag:
             warehouse.upsert(BUYER_TOTALS, _changed_totals(Shop(warehouse.read), changes), tag)
+        if compact:
+            warehouse.compact(BUYER_TOTALS)
 
 
 def feature_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from lapsewatch.plans.feature_table import current_features
 from lapsewatch.plans.training import model_folder
 from lapsewatch.schemas import PERSON, PREDICTIONS, TIME
 from lapsewatch.sources.files import Location
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.scratch import materialize, short_lived_tables
 from lapsewatch.sources.warehouse import Warehouse
 
 RISK = "churn_risk_score"
@@ -50,6 +50,7 @@ def write_predictions(
     return written
 
 
+@short_lived_tables()
 def score_warehouse(
     warehouse: Warehouse, folder: Location, scored_at: datetime | None = None
 ) -> DataFrame:

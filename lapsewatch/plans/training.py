@@ -1,4 +1,4 @@
-"""The training job: fit both churn models, judge them on the hold-out and save them."""
+"""The training job: fit both churn models, evaluate them on the hold-out and save them."""
 
 from __future__ import annotations
 
@@ -16,7 +16,12 @@ from lapsewatch.plans.feature_table import current_features, source_fingerprint
 from lapsewatch.schemas import DOUBLE, LONG, PERSON, TEXT, Table, schema
 from lapsewatch.session import concurrently
 from lapsewatch.sources.files import Location
-from lapsewatch.sources.scratch import application_folder, materialize, new_folder
+from lapsewatch.sources.scratch import (
+    application_folder,
+    materialize,
+    new_folder,
+    short_lived_tables,
+)
 from lapsewatch.sources.warehouse import Warehouse
 
 # The reports that training leaves beside the models.
@@ -61,6 +66,7 @@ def fit_and_save(data: Dataset, folder: Location) -> list[ChurnModel]:
     return concurrently(folder.spark, run, MODEL_KINDS)
 
 
+@short_lived_tables()
 def train_models(warehouse: Warehouse, folder: Location) -> bool:
     """Save both models and their reports; false if the train persons lack a label.
 

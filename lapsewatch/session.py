@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,7 +52,11 @@ def is_local(spark: SparkSession) -> bool:
 def background(spark: SparkSession, at_once: int = 10) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts a Spark job in a thread, under the caller's job group."""
     with ThreadPoolExecutor(at_once) as pool:
-        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+        def start(action: Callable, *args) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *args)
+
+        yield start
 
 
 def concurrently(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -56,14 +58,23 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Make this folder, which must be new, and have it removed when the application ends.
+
+        The function that is returned removes it sooner.
+        """
         files, path = self._resolve()
         if files.exists(path):
             raise FileExistsError(self.path)
         files.mkdirs(path)
         files.deleteOnExit(path)
 
+        def remove() -> None:
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+        return remove
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

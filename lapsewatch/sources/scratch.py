@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.session import is_local
 from lapsewatch.sources.files import Location
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def application_folder(spark: SparkSession) -> Location:
     """This application's corner of the shared folder.
@@ -31,15 +36,26 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what ``materialize`` writes within this block as soon as the block ends."""
+    with ExitStack() as removals:
+        removals.callback(_cleanup.reset, _cleanup.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table that lasts as long as the application.
+    """Compute ``rows`` once into a temporary Parquet table in the shared folder.
 
     Unlike a cache it survives the loss of executors, later passes read only the columns they
-    need, and the planner learns the real size when it chooses a join.
+    need, and the planner learns the real size when it chooses a join. The table lasts as long as
+    the application, or as the enclosing ``short_lived_tables`` block.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    folder.create_temporary_folder()
+    remove = folder.create_temporary_folder()
+    if removals := _cleanup.get():
+        removals.callback(remove)
     path = (folder / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

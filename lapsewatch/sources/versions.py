@@ -34,6 +34,9 @@ class Version:
     def is_whole(self) -> bool:
         return self.kind in (REPLACE, COMPACT)
 
+    def is_published(self) -> bool:
+        return (self.location / _MARKER).exists()
+
 
 class VersionedFolder:
     """The versions of one table or model."""
@@ -41,13 +44,22 @@ class VersionedFolder:
     def __init__(self, location: Location):
         self.location = location
 
-    def history(self) -> list[Version]:
-        """The published versions since the content was last replaced, oldest first."""
-        return self._back_to(REPLACE)
-
     def current(self) -> list[Version]:
         """The published versions that make up the content now, oldest first."""
-        return self._back_to(REPLACE, COMPACT)
+        published = []
+        for version in reversed(self._all()):
+            if version.is_published():
+                published.append(version)
+                if version.is_whole:
+                    break
+        return published[::-1]
+
+    def holds(self, tag: str) -> bool:
+        """Whether a write with this tag was published and has not been replaced since."""
+        for version in reversed(self._all()):
+            if (version.tag == tag or version.kind == REPLACE) and version.is_published():
+                return version.tag == tag
+        return False
 
     def superseded(self) -> list[Version]:
         """Replaced versions and abandoned writes; a write still under way is never among them."""
@@ -69,12 +81,3 @@ class VersionedFolder:
     def _all(self) -> list[Version]:
         matches = filter(None, map(_NAME.fullmatch, self.location.names()))
         return [Version(int(m[1]), m[2], m[3], self.location / m[0]) for m in matches]
-
-    def _back_to(self, *kinds: str) -> list[Version]:
-        published = []
-        for version in reversed(self._all()):
-            if (version.location / _MARKER).exists():
-                published.append(version)
-                if version.kind in kinds:
-                    break
-        return published[::-1]

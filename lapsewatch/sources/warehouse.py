@@ -53,24 +53,16 @@ class Warehouse:
         """Whether all of the table was written by this class, and none is plain Parquet."""
         return all(version.number > 0 for version in self._current(table))
 
-    def read(self, table: Table, without: str | None = None) -> DataFrame:
-        """The table's current rows, leaving out the write tagged ``without``."""
-        versions = self._current(table)
-        if not versions:
-            raise FileNotFoundError(f"no table {table.name} in {self.location.path}")
-        versions = [version for version in versions if without is None or version.tag != without]
-        settled = [version for version in versions if version.kind != UPSERT]
-        upserts = [version for version in versions if version.kind == UPSERT]
-        if not upserts:
-            return self._scan(table, settled)
+    def read(self, table: Table) -> DataFrame:
+        """The table's current rows."""
+        return self._rows(table, self._existing(table))
 
-        changes = self._scan(table.with_columns(**{DELETED: FLAG}, _version=LONG), upserts)
-        newest = newest_per_key(changes, table.key, ["_version"]) if len(upserts) > 1 else changes
-        changed = newest.where(~F.col(DELETED)).select(table.columns)
-        if not settled:
-            return changed
-        untouched = join_on_key(self._scan(table, settled), changes, table.key, "left_anti")
-        return untouched.unionByName(changed)
+    def read_around(self, table: Table, tag: str) -> tuple[DataFrame, DataFrame]:
+        """The table just before and just after a tagged append; as it is now if there is none."""
+        versions = self._existing(table)
+        writes = [(version.kind, version.tag) for version in versions]
+        place = writes.index((APPEND, tag)) if (APPEND, tag) in writes else len(writes)
+        return self._rows(table, versions[:place]), self._rows(table, versions[: place + 1])
 
     def replace(self, table: Table, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -89,13 +81,17 @@ class Warehouse:
         if self.has_written(table, tag):
             return
         if sum(version.kind == UPSERT for version in self._current(table)) >= MAX_PENDING_UPSERTS:
-            self._write(table, self.read(table), COMPACT)
+            self.compact(table)
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         with self._folder(table).writing(UPSERT, tag) as version:
             number = F.lit(version.number).cast(LONG).alias("_version")
             changes = rows.select(*table.columns, deleted.alias(DELETED), number)
             changes.write.parquet(version.location.path)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the table with its upserts folded in, which spares every reader a join."""
+        self._write(table, self.read(table), COMPACT, self.last_tag(table))
+
     def truncate(self, table: Table) -> None:
         """Empty the table, creating it if need be."""
         with self._folder(table).writing(REPLACE):
@@ -103,7 +99,7 @@ class Warehouse:
 
     def has_written(self, table: Table, tag: str | None) -> bool:
         """Whether the table holds a write with this tag."""
-        return tag is not None and any(v.tag == tag for v in self._folder(table).history())
+        return tag is not None and self._folder(table).holds(tag)
 
     def last_tag(self, table: Table) -> str | None:
         """The tag of the table's latest write."""
@@ -140,6 +136,25 @@ class Warehouse:
             return [Version(0, REPLACE, None, plain), *own]
         return self.base._current(table) + own if self.base else own
 
+    def _existing(self, table: Table) -> list[Version]:
+        if versions := self._current(table):
+            return versions
+        raise FileNotFoundError(f"no table {table.name} in {(self.base or self).location.path}")
+
+    def _rows(self, table: Table, versions: list[Version]) -> DataFrame:
+        settled = [version for version in versions if version.kind != UPSERT]
+        upserts = [version for version in versions if version.kind == UPSERT]
+        if not upserts:
+            return self._scan(table, settled)
+
+        changes = self._scan(table.with_columns(**{DELETED: FLAG}, _version=LONG), upserts)
+        newest = newest_per_key(changes, table.key, ["_version"]) if len(upserts) > 1 else changes
+        changed = newest.where(~F.col(DELETED)).select(table.columns)
+        if not settled:
+            return changed
+        untouched = join_on_key(self._scan(table, settled), changes, table.key, "left_anti")
+        return untouched.unionByName(changed)
+
     def _scan(self, table: Table, versions: list[Version]) -> DataFrame:
         if not versions:
             return no_rows(self.spark, table.schema)

@@ -75,6 +75,7 @@ ORDER_STATE = StreamJob(
     ORDER_UPDATES,
     outputs=(CURRENT_ORDERS,),
     prepare=_newest_versions,
+    has_state=True,
     apply=_store_versions,
     result=lambda warehouse: warehouse.read(CURRENT_ORDERS),
 )

@@ -40,7 +40,9 @@ REVIEW_TOTALS = Table(
     key=(PERSON,),
 )
 LAST_PURCHASES = Table(
-    "last_purchases", schema(customer_unique_id=TEXT, purchases=LONG, last_order=TIME), key=(PERSON,)
+    "last_purchases",
+    schema(customer_unique_id=TEXT, purchases=LONG, last_order=TIME),
+    key=(PERSON,),
 )
 LATEST_ORDER = Table("latest_order", schema(order_purchase_timestamp=TIME))
 BUYER_MONTHS = Table(

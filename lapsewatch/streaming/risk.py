@@ -44,14 +44,15 @@ def risk_score_job(forest: Forest) -> StreamJob:
         warehouse.upsert(RISK_SCORES, scores, tag)
 
     return StreamJob(
-        RISK_SCORES.name,
-        ORDERS,
-        outputs=(RISK_SCORES,),
-        apply=rescore,
-        result=lambda warehouse: _of_counted_buyers(warehouse.read(RISK_SCORES)),
+        RISK_SCORES.name, ORDERS, outputs=(RISK_SCORES,), apply=rescore, result=current_scores
     )
 
 
+def current_scores(warehouse: Warehouse) -> DataFrame:
+    """Each buyer's order count, spend and risk score as of the latest micro-batch."""
+    return _of_counted_buyers(warehouse.read(RISK_SCORES))
+
+
 def stream_risk_scores(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:

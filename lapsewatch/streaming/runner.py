@@ -10,7 +10,8 @@ No job has a watermark: orders arrive months late and still count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.operators.frames import join_on_key
 from lapsewatch.schemas import Table
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.session import is_local
+from lapsewatch.sources.scratch import materialize, short_lived_tables
 from lapsewatch.sources.warehouse import Warehouse
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
+# A cluster may still be growing when a stream starts, so its cores count as at least this many.
+MIN_CLUSTER_CORES = 2_048
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,8 @@ class StreamJob:
     """A stream of ``source`` rows that keeps tables in a warehouse current.
 
     ``prepare`` runs on the stream, ``apply`` writes one micro-batch under a tag, and ``result``
-    reads the current answer at any time, also while the stream runs.
+    reads the current answer at any time, also while the stream runs. ``has_state`` says that
+    ``prepare`` uses Spark's state store.
     """
 
     name: str
@@ -39,6 +44,7 @@ class StreamJob:
     apply: Callable[[Warehouse, DataFrame, str], None]
     result: Callable[[Warehouse], DataFrame]
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    has_state: bool = False
 
     def start(
         self,
@@ -52,20 +58,25 @@ class StreamJob:
         With ``every``, such as ``"5 minutes"``, the query keeps running; without, it ends once
         it has caught up.
         """
+
+        def write_batch(rows: DataFrame, number: int) -> None:
+            with short_lived_tables():
+                self.apply(warehouse, rows, f"{self.name}-{number}")
+
         for table in self.outputs:
             if not warehouse.exists(table):
                 warehouse.truncate(table)
         reader = warehouse.spark.readStream.schema(self.source.schema)
         stream = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(landing)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             (self.prepare(stream) if self.prepare else stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: self.apply(warehouse, rows, f"{self.name}-{number}"))
+            .foreachBatch(write_batch)
             .option("checkpointLocation", (warehouse.location / "checkpoints" / self.name).path)
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        with _state_partitions(warehouse.spark) if self.has_state else nullcontext():
+            return writer.start()
 
     def catch_up(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
         """Stream all that has arrived in ``<data_dir>/<source>.parquet`` and return the result."""
@@ -90,3 +101,21 @@ def add_to_stored(
     increments = materialize(increments)
     known = join_on_key(warehouse.read(table), increments, table.key, "left_semi")
     return add_up(known.select(increments.columns).unionByName(increments))
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts in this block have no more partitions than there are cores.
+
+    Every state partition commits in every micro-batch, so the many that suit a batch job would
+    slow a stream down. The query keeps the number; the session gets its own back.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        cores = max(cores, MIN_CLUSTER_CORES)
+    spark.conf.set(setting, min(int(usual), cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # Tiny tables spend their time in planning and compiling, which these two shorten.
             "spark.sql.codegen.cache.maxEntries": "4000",

@@ -129,9 +129,8 @@ def awkward_shop(seed: int = 7, n_orders: int = 400) -> Tables:
     persons = ["", "É", "é", "￮", "📦", *(f"p{n}" for n in range(n_orders // 3))]
     categories = ["toys", "Toys", "toys ", "garden", "tools", "untranslated"]
 
-    shop.add(
-        CATEGORY_TRANSLATION, ("toys", "play"), ("Toys", "play"), ("garden", None), ("tools", "toys ")
-    )
+    english = {"toys": "play", "Toys": "play", "garden": None, "tools": "toys "}
+    shop.add(CATEGORY_TRANSLATION, *english.items())
     shop.add(SELLERS, *((f"s{n}", n, dice.text(), dice.pick("SP", "RJ")) for n in range(5)))
     shop.add(PRODUCTS, *((f"g{n}", dice.pick(*categories), n) for n in range(12)))
     for customer_id in customer_ids:
@@ -155,8 +154,8 @@ def awkward_shop(seed: int = 7, n_orders: int = 400) -> Tables:
             kind = dice.pick("voucher", "Voucher", "voucher ", "credit_card", "", "çé/=x")
             shop.add(PAYMENTS, (order_id, number, kind, dice.pick(0, 1), dice.money()))
         for _ in range(dice.choice([0, 1, 1, 2])):
-            score = dice.pick(-2, 1, 2, 4, 5, 9)
-            review = dice.pick("r"), dice.pick(order_id), score, dice.text(), dice.text(), dice.time()
+            answer = dice.pick(-2, 1, 2, 4, 5, 9), dice.text(), dice.text(), dice.time()
+            review = dice.pick("r"), dice.pick(order_id), *answer
             shop.add(REVIEWS, *[review] * dice.choice([1, 1, 2]))
     for _ in range(n_orders):
         odd = [0.0, -0.0, 90.0, 200.0, float("nan"), float("inf")]
@@ -168,8 +167,8 @@ def awkward_shop(seed: int = 7, n_orders: int = 400) -> Tables:
         when = datetime(2025, 1, dice.randint(1, 3))
         update = update_id, when, *order_row(dice.choice(changed))
         shop.add(ORDER_UPDATES, *[update] * dice.choice([1, 1, 3]))
-    shop.add(ORDER_UPDATES, (10_001, datetime(2025, 2, 1), *shop.rows[ORDERS][0]))
-    shop.add(ORDER_UPDATES, (10_002, datetime(2025, 2, 1), "last", None, None, datetime(2024, 8, 1)))
+    shop.add(ORDER_UPDATES, (10_001, at("2025-02-01"), *shop.rows[ORDERS][0]))
+    shop.add(ORDER_UPDATES, (10_002, at("2025-02-01"), "last", None, None, at("2024-08-01")))
     dice.shuffle(shop.rows[ORDER_UPDATES])
 
     for table in BASE_TABLES:
@@ -181,7 +180,10 @@ def awkward_shop(seed: int = 7, n_orders: int = 400) -> Tables:
 
 # Per type: field texts that fit, and texts that don't.
 _FIELD_TEXTS = {
-    INT: (["1", "01", "1.0", "2", "-0", "2147483647"], ["2147483648", "1.5", "+1", " 1", "1e1", "١"]),
+    INT: (
+        ["1", "01", "1.0", "2", "-0", "2147483647"],
+        ["2147483648", "1.5", "+1", " 1", "1e1", "١"],
+    ),
     MONEY: (["19.995", "-0.005", "7", "99999999.994"], ["99999999.995", "1,5", ".5", "1.", "1\n"]),
     DOUBLE: (["-23.5", "1e-3", "2E+2", "0"], ["1e999", "Infinity", "1d", "0x10", "north"]),
     TIME: (

@@ -55,7 +55,7 @@ def test_repeat_purchases_move_no_buyer_estimate(spark, crowd_dir, tmp_path):
 def test_cut_points_are_values_near_their_rank(spark, data_dir):
     found = estimates.approx_rfm_cutpoints(spark, data_dir).collect()
     for measure in estimates.MEASURES:
-        exact = f"SELECT {measure}::DOUBLE AS v FROM ({RFM_BASE_SQL}) WHERE v IS NOT NULL ORDER BY 1"
+        exact = f"SELECT {measure}::DOUBLE AS v FROM ({RFM_BASE_SQL}) WHERE v NOTNULL ORDER BY 1"
         values = [value for (value,) in sql_rows(data_dir, exact)]
         cuts = sorted(row[1:] for row in found if row.measure == measure)
         assert [pct for pct, _, _ in cuts] == ([20, 40, 60, 80] if values else [])

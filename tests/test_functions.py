@@ -2,7 +2,6 @@
 
 import csv
 import io
-from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
@@ -95,7 +94,7 @@ def test_a_very_long_field_is_split_whole(spark):
         (DOUBLE, {"-23.5": -23.5, "2E+2": 200.0}, ["1e999", "Infinity", "1d", "0x1p3"]),
         (
             TIME,
-            {"2024-02-29": datetime(2024, 2, 29), "0001-01-01 00:00:01": datetime(1, 1, 1, 0, 0, 1)},
+            {text: at(text) for text in ("2024-02-29", "0001-01-01 00:00:01")},
             ["2023-02-29", "0000-01-01", "2024-1", "2024-01-01 23:59:60", "2024-01-01 00:00:00.5"],
         ),
     ],

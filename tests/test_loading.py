@@ -137,8 +137,10 @@ def test_a_restarted_append_stores_each_record_in_exactly_one_place(spark, awkwa
 def test_an_append_fails_if_a_table_grew_by_the_wrong_number(spark, tmp_path, monkeypatch):
     data_dir = Tables().csv_file("x_sellers_dataset.csv", "s,1,town,SP").write(tmp_path)
     append = Warehouse.append
-    monkeypatch.setattr(
-        Warehouse, "append", lambda self, table, rows, tag: append(self, table, rows.union(rows), tag)
-    )
-    with pytest.raises(RuntimeError, match="'sellers': 1"):
+
+    def append_twice(warehouse, table, rows, tag):
+        append(warehouse, table, rows.union(rows), tag)
+
+    monkeypatch.setattr(Warehouse, "append", append_twice)
+    with pytest.raises(RuntimeError, match=r"sellers is off by \+1 rows"):
         warehouse_append(spark, data_dir)

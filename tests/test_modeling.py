@@ -178,8 +178,8 @@ def test_the_kept_scaling_scales_later_data_alike(spark, small_dir, tmp_path):
 def test_a_fit_ignores_test_rows_partitioning_and_constant_features(spark, small_dir, kind):
     data = Dataset.open(spark, small_dir)
     data = replace(data, people=data.people.withColumn("tenure", F.lit(0.1)))
-    wild_test_rows = F.when(F.col("split") == "test", 1e9).otherwise(F.col("total_spend"))
-    other = replace(data, people=data.people.withColumn("total_spend", wild_test_rows).repartition(3))
+    wild_tests = F.when(F.col("split") == "test", 1e9).otherwise(F.col("total_spend"))
+    other = replace(data, people=data.people.withColumn("total_spend", wild_tests).repartition(3))
 
     models = kind.fit(data), kind.fit(other)
     first, second = (by_person(model.predict(data.people))[PROBABILITY] for model in models)

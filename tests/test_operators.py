@@ -58,13 +58,15 @@ def test_a_dominant_group_is_spread_over_many_tasks(lopsided, settings):
     assert len({row.task for row in hot}) >= 4
 
 
-def test_slices_stay_even_under_heavy_ties(lopsided):
+def test_slices_stay_even_under_heavy_ties(lopsided, monkeypatch):
+    monkeypatch.setattr("lapsewatch.operators.slices.ROWS_PER_SLICE", 1)
     (slices,) = choose_slices(lopsided, N_ROWS, [sort_key("value", "id")])
     sizes = [row["count"] for row in slices.number(lopsided, "s").groupBy("s").count().collect()]
     assert max(sizes) < 3 * N_ROWS / len(sizes) < N_ROWS / 8
 
 
-def test_thousands_of_slices_still_plan_and_run(spark, settings):
+def test_thousands_of_slices_still_plan_and_run(spark, settings, monkeypatch):
+    monkeypatch.setattr("lapsewatch.operators.slices.ROWS_PER_SLICE", 1)
     rows = spark.range(100_000).selectExpr("id", "id % 2 AS grp")
     with settings({"spark.sql.shuffle.partitions": "1000"}):
         numbered = with_row_number(rows, "n", ["id"], partition_by=["grp"])
@@ -123,10 +125,11 @@ def test_serial_numbers_survive_any_splitting_of_the_files(spark, settings, tmp_
         assert numbered() == whole_files
 
 
-def test_frequent_values_are_found_among_more_values_than_counters(spark):
+def test_frequent_values_are_found_among_more_values_than_counters(spark, settings):
     shares = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 4 = 3 THEN -3"
     rows = spark.range(200_000).selectExpr(f"{shares} ELSE id END AS key")
-    n_values, frequent = frequent_values(rows, "key", 0.0075).first()
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        n_values, frequent = frequent_values(rows, "key", 0.0075).first()
     assert n_values == 200_000
     assert [item for item, _ in frequent] == ["-3", "-1"]
     assert [count for _, count in frequent] == pytest.approx([49_600, 2_000], abs=250)

@@ -43,7 +43,7 @@ def test_features_shuffle_each_table_once(spark, small_dir, settings, plan_of):
 
 
 @pytest.mark.parametrize("job", [rfm.rfm_scores, dataset.training_set, surrogate_key])
-def test_tiles_splits_and_serial_keys_are_assigned_without_a_shuffle(spark, small_dir, plan_of, job):
+def test_tiles_splits_and_serial_keys_need_no_shuffle(spark, small_dir, plan_of, job):
     assert not re.search(r"\bExchange|Window", plan_of(job(spark, small_dir)))
 
 
@@ -95,11 +95,13 @@ def test_adaptive_execution_can_split_a_reused_checkout_id(spark, tmp_path, sett
 
 
 @pytest.mark.parametrize("value", ["voucher", "Voucher", "", "çé/=x", "never used"])
-def test_a_lookup_reads_one_folder_and_the_layout_keeps_every_row(spark, awkward_dir, plan_of, value):
-    payments = layouts.PartitionedTable(Warehouse.over(spark, awkward_dir), PAYMENTS, "payment_type")
+def test_a_lookup_reads_one_folder_of_a_complete_copy(spark, awkward_dir, plan_of, value):
+    warehouse = Warehouse.over(spark, awkward_dir)
+    payments = layouts.PartitionedTable(warehouse, PAYMENTS, "payment_type")
     payments.store()
     found = payments.lookup(value)
-    assert re.search(r"PartitionFilters: \[.*payment_type_folder#\d+ = ", plan_of(found, "formatted"))
+    plan = plan_of(found, "formatted")
+    assert re.search(r"PartitionFilters: \[.*payment_type_folder#\d+ = ", plan)
     assert_matches_sql(found, awkward_dir, f"FROM order_payments WHERE payment_type = '{value}'")
     assert_matches_sql(payments.read(), awkward_dir, "FROM order_payments")
 

@@ -97,8 +97,8 @@ def test_someone_elses_cancelled_order_can_turn_a_buyer_churned(spark, tmp_path)
 def test_every_order_record_ends_in_the_table_or_the_quarantine(spark, awkward_dir, tmp_path):
     kept = orders.stream_order_ingest(spark, awkward_dir, str(tmp_path)).collect()
     rejected = Warehouse(spark, str(tmp_path)).read(QUARANTINE).collect()
-    taken = "NOT is_header AND ends_with(file_name, 'orders_dataset.csv')"
-    texts = dict(sql_rows(awkward_dir, f"SELECT record_id, raw_text FROM csv_records WHERE {taken}"))
+    taken = "csv_records WHERE NOT is_header AND ends_with(file_name, 'orders_dataset.csv')"
+    texts = dict(sql_rows(awkward_dir, f"SELECT record_id, raw_text FROM {taken}"))
 
     assert sorted(row.record_id for row in kept + rejected) == sorted(texts)
     assert all(row.raw_text == texts[row.record_id] for row in rejected)

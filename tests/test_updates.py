@@ -18,9 +18,9 @@ from tests.stops import Stop, stopping_before
 def test_batches_in_any_order_and_repeated_give_the_same_tables(spark, awkward_dir):
     warehouse = Warehouse.over(spark, awkward_dir)
     feature_table.publish_features(warehouse)
-    for part in (1, 0, 1):
+    for part, compact in ((1, True), (0, False), (1, False)):
         batch = warehouse.read(ORDER_UPDATES).where(F.col("update_id") % 2 == part)
-        feature_table.apply_order_updates(warehouse, batch)
+        feature_table.apply_order_updates(warehouse, batch, compact)
 
     assert_matches_sql(merged_orders(warehouse), awkward_dir, ORDER_UPSERT_SQL)
     assert feature_table.has_current_features(warehouse)

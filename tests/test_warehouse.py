@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.frames import literal_rows
 from lapsewatch.schemas import INT, TEXT, Table, schema
+from lapsewatch.session import concurrently
 from lapsewatch.sources import scratch
 from lapsewatch.sources import warehouse as warehouse_module
+from lapsewatch.sources.files import Location
 from lapsewatch.sources.warehouse import DELETED, Warehouse
 from tests.made_up import write_rows
 
@@ -27,8 +29,8 @@ def rows(spark):
     return lambda counts: literal_rows(spark, counts.items(), STOCK.schema)
 
 
-def content(warehouse, **options):
-    found = warehouse.read(STOCK, **options).collect()
+def content(warehouse):
+    found = warehouse.read(STOCK).collect()
     assert len(found) == len(dict(found))
     return dict(found)
 
@@ -50,7 +52,7 @@ def test_a_tagged_append_happens_once(warehouse, rows):
     for tag, counts in [("one", {"a": 1}), ("two", {"b": 2}), ("one", {"a": 1})]:
         warehouse.append(STOCK, rows(counts), tag)
     assert content(warehouse) == {"a": 1, "b": 2}
-    assert content(warehouse, without="one") == {"b": 2}
+    assert [dict(side.collect()) for side in warehouse.read_around(STOCK, "one")] == [{}, {"a": 1}]
 
 
 def test_a_failed_write_changes_nothing(warehouse, rows):
@@ -96,6 +98,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_tables():
+        (passing,) = concurrently(spark, scratch.materialize, [spark.range(3)])
+        files = [Location(spark, file) for file in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_the_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
