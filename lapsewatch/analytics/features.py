@@ -42,35 +42,24 @@ BUYER_TOTALS = Table(
 )
 
 
-def buyer_totals(purchases: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def buyer_totals(shop: Shop) -> DataFrame:
     """Each person's totals. A purchase without items adds its reviews and nothing else.
 
     Items and reviews are each reduced to one row per order first, so neither multiplies the
     other and all three sides meet in one partitioning by order.
     """
-    has_items = F.isnotnull("n_items")
-    counted_time = F.when(has_items, F.col(PURCHASED_AT))
-    return add_up_totals(
-        purchases.join(spend_per_order(items), "order_id", "left")
-        .join(scores_per_order(reviews), "order_id", "left")
-        .select(
-            PERSON,
-            has_items.cast(LONG).alias("order_count"),
-            F.col("spend").alias("total_spend"),
-            counted_time.alias("first_order"),
-            counted_time.alias("last_order"),
-            "score_sum",
-            "n_scores",
-        )
-    )
+    return _totals(shop.purchases, *_per_order(shop))
 
 
 def totals_of_some(purchases: DataFrame, shop: Shop) -> DataFrame:
-    """``buyer_totals`` of a part of the purchases, shuffling only their items and reviews."""
+    """``buyer_totals`` of a part of the purchases.
+
+    If they are few enough to broadcast, Spark applies the semi joins before it aggregates, and
+    shuffles only their items and reviews.
+    """
     purchases = materialize(purchases.select("order_id", PERSON, PURCHASED_AT))
-    items = shop.read(ITEMS).join(purchases, "order_id", "left_semi")
-    reviews = shop.read(REVIEWS).join(purchases, "order_id", "left_semi")
-    return buyer_totals(purchases, items, reviews)
+    theirs = (side.join(purchases, "order_id", "left_semi") for side in _per_order(shop))
+    return _totals(purchases, *theirs)
 
 
 def add_up_totals(totals: DataFrame) -> DataFrame:
@@ -122,8 +111,7 @@ def features_from_totals(totals: DataFrame, snapshot: Column, days: int = CHURN_
 
 def buyer_features(shop: Shop, days: int = CHURN_DAYS) -> DataFrame:
     """The feature view's rows, computed from the base tables."""
-    totals = buyer_totals(shop.purchases, shop.read(ITEMS), shop.read(REVIEWS))
-    return features_from_totals(totals, shop.snapshot, days)
+    return features_from_totals(buyer_totals(shop), shop.snapshot, days)
 
 
 def order_features(spark: SparkSession, data_dir: str, days: int = CHURN_DAYS) -> DataFrame:
@@ -139,6 +127,28 @@ def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_up_scores(scores).select(PERSON, "n_reviews", mean_score())
 
 
+def _per_order(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    return spend_per_order(shop.read(ITEMS)), scores_per_order(shop.read(REVIEWS))
+
+
+def _totals(purchases: DataFrame, spend: DataFrame, scores: DataFrame) -> DataFrame:
+    has_items = F.isnotnull("n_items")
+    counted_time = F.when(has_items, F.col(PURCHASED_AT))
+    return add_up_totals(
+        purchases.join(spend, "order_id", "left")
+        .join(scores, "order_id", "left")
+        .select(
+            PERSON,
+            has_items.cast(LONG).alias("order_count"),
+            F.col("spend").alias("total_spend"),
+            counted_time.alias("first_order"),
+            counted_time.alias("last_order"),
+            "score_sum",
+            "n_scores",
+        )
+    )
+
+
 def _features(totals: DataFrame, snapshot: Column, days: int, *further: Column) -> DataFrame:
     # The label compares exact times: 180 days and one second is churned at a recency of 180.
     last_order, now = F.col("last_order"), F.col("snapshot")

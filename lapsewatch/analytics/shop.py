@@ -32,6 +32,8 @@ from lapsewatch.sources.warehouse import Warehouse
 
 CHURN_DAYS = 180
 PURCHASE_STATUS = "delivered"
+# The columns of an order that say whose purchase it is, and when.
+SALE_COLUMNS = ("order_id", "customer_id", "order_status", PURCHASED_AT)
 
 
 def delivered(orders: DataFrame) -> DataFrame:

@@ -29,9 +29,17 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs; many times faster than ``regexp_count``."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def is_record_of(text: Column, n_fields: int) -> Column:
     """Whether ``text`` is exactly one CSV record of ``n_fields`` fields."""
-    return _is(text, rf"{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}")
+    quoted_fits = _is(text, rf"{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}")
+    has_break = text.contains("\n") | text.contains("\r")
+    plain_fits = ~has_break & (occurrences(text, ",") == n_fields - 1)
+    return F.when(text.contains('"'), quoted_fits).otherwise(plain_fits)
 
 
 def opens_quote(line: Column) -> Column:

@@ -20,7 +20,7 @@ from lapsewatch.analytics.features import (
     features_from_totals,
     totals_of_some,
 )
-from lapsewatch.analytics.shop import Shop, delivered, resolve_purchases
+from lapsewatch.analytics.shop import SALE_COLUMNS, Shop, delivered, resolve_purchases
 from lapsewatch.ingest.updates import VERSIONED_ORDERS, merge_updates
 from lapsewatch.schemas import (
     CUSTOMERS,
@@ -28,7 +28,6 @@ from lapsewatch.schemas import (
     ORDER_UPDATES,
     ORDERS,
     PERSON,
-    PURCHASED_AT,
     REVIEWS,
     TIME,
     Table,
@@ -64,10 +63,8 @@ def current_features(warehouse: Warehouse) -> DataFrame:
 def publish_features(warehouse: Warehouse) -> DataFrame:
     """Replace the stored features unless they are current, and name them ``feature_view``."""
     if not has_current_features(warehouse):
-        purchases = Shop(warehouse.read).purchases
-        totals = buyer_totals(purchases, warehouse.read(ITEMS), warehouse.read(REVIEWS))
         with _storing_snapshot(warehouse) as tag:
-            warehouse.replace(BUYER_TOTALS, totals, tag)
+            warehouse.replace(BUYER_TOTALS, buyer_totals(Shop(warehouse.read)), tag)
     features = _stored_features(warehouse)
     features.createOrReplaceTempView(FEATURE_VIEW)
     return features
@@ -125,9 +122,8 @@ def _changed_totals(shop: Shop, changes: DataFrame) -> DataFrame:
     Each step's keys are stored before they filter the next table, so Spark knows their size and
     can scan past the large tables without shuffling them.
     """
-    sale = ["order_id", "customer_id", PURCHASED_AT]
     both_sides = delivered(changes.drop("replaced").unionByName(changes.select("replaced.*")))
-    on_one_side = both_sides.groupBy(sale).count().where(F.col("count") == 1)
+    on_one_side = both_sides.groupBy(*SALE_COLUMNS).count().where(F.col("count") == 1)
 
     customers = shop.read(CUSTOMERS).select("customer_id", PERSON)
     affected = customers.join(on_one_side.select("customer_id").distinct(), "customer_id")

@@ -76,15 +76,17 @@ def read_records(files: Sequence[Location]) -> DataFrame:
         .groupBy(F.col("start").alias("line"), "file_name")
         .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("text"))
     )
+    text = F.col("text")
+    without_last = F.left(text, F.length(text) - 1)
     return (
-        lines.where(F.isnull("start") & ~F.col("text").isin("", "\r"))
+        lines.where(F.isnull("start") & ~text.isin("", "\r"))
         .select(rejoined.columns)
         .unionByName(rejoined)
         .select(
             F.col("line").alias("record_id"),
             "file_name",
             "is_header",
-            F.regexp_replace("text", r"\r\z", "").alias("raw_text"),
+            F.when(text.endswith("\r"), without_last).otherwise(text).alias("raw_text"),
         )
     )
 
@@ -115,7 +117,7 @@ def _numbered_lines(files: Sequence[Location]) -> DataFrame:
                 F.col("_metadata.file_path").alias("path"),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("position"),
-                (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("is_edge"),
+                (csv_text.occurrences(F.col("value"), '"') % 2 == 1).alias("is_edge"),
                 F.col("value").alias("text"),
             )
             for file in files

@@ -37,9 +37,11 @@ class Location:
         files, path = self._resolve()
         return files.getContentSummary(path).getLength()
 
-    def modified(self) -> int:
+    def state(self) -> tuple[str, int, int]:
+        """The full path, the time of the last change and the size."""
         files, path = self._resolve()
-        return files.getFileStatus(path).getModificationTime()
+        status = files.getFileStatus(path)
+        return status.getPath().toString(), status.getModificationTime(), self.size()
 
     def read_text(self) -> str:
         files, path = self._resolve()

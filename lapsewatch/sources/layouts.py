@@ -58,7 +58,8 @@ class BucketedPair:
 
     A key with more child rows than an average bucket would leave one task with all of them at
     every join. Such hot keys are kept in a partition of their own, where the children stay spread
-    over many files and meet their few parents by broadcast.
+    over many files and meet their parents by broadcast. There are never more hot keys than
+    buckets, and a key that isn't marked hot is joined in its bucket like any other.
     """
 
     def __init__(self, warehouse: Warehouse, parent: Table, child: Table):

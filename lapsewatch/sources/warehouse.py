@@ -112,11 +112,7 @@ class Warehouse:
 
     def fingerprint(self, *tables: Table) -> str:
         """A short text that changes whenever one of the tables does."""
-        state = [
-            (table.name, version.number, version.location.size(), version.location.modified())
-            for table in tables
-            for version in self._current(table)
-        ]
+        state = [version.location.state() for table in tables for version in self._current(table)]
         return hashlib.sha256(repr(state).encode()).hexdigest()[:20]
 
     def superseded(self) -> list[str]:

@@ -27,7 +27,7 @@ from lapsewatch.schemas import (
 )
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.warehouse import DELETED, Warehouse
-from lapsewatch.streaming.runner import StreamJob, add_to_stored
+from lapsewatch.streaming.runner import StreamJob, add_to_stored, only
 
 REVENUE_BY_MONTH = Table(
     "revenue_by_month",
@@ -124,6 +124,7 @@ MONTHLY_REVENUE = StreamJob(
     "monthly_revenue",
     ITEMS,
     outputs=(REVENUE_BY_MONTH,),
+    prepare=only("order_id", "price", "freight_value"),
     apply=_add_items,
     result=lambda warehouse: warehouse.read(REVENUE_BY_MONTH),
 )
@@ -132,6 +133,7 @@ REVIEW_FEATURES = StreamJob(
     "review_features",
     REVIEWS,
     outputs=(REVIEW_TOTALS,),
+    prepare=only("order_id", "review_score"),
     apply=_add_reviews,
     result=_review_features,
 )
@@ -140,6 +142,7 @@ CHURN_LABELS = StreamJob(
     "churn_labels",
     ORDERS,
     outputs=(LAST_PURCHASES, LATEST_ORDER),
+    prepare=only("customer_id", "order_status", PURCHASED_AT),
     apply=_add_purchases,
     result=_labels,
 )
@@ -148,6 +151,7 @@ COHORT_RETENTION = StreamJob(
     "cohort_retention",
     ORDERS,
     outputs=(BUYER_MONTHS, COHORT_CELLS),
+    prepare=only("customer_id", "order_status", PURCHASED_AT),
     apply=_add_to_cohorts,
     result=lambda warehouse: with_retention(warehouse.read(COHORT_CELLS)),
 )

@@ -14,7 +14,7 @@ from lapsewatch.analytics.features import (
     mean_score,
     totals_of_some,
 )
-from lapsewatch.analytics.shop import Shop, resolve_purchases
+from lapsewatch.analytics.shop import SALE_COLUMNS, Shop, resolve_purchases
 from lapsewatch.modeling.dataset import Dataset
 from lapsewatch.modeling.models import PROBABILITY, Forest
 from lapsewatch.operators.frames import no_rows
@@ -22,7 +22,7 @@ from lapsewatch.plans.scoring import RISK
 from lapsewatch.schemas import CUSTOMERS, DOUBLE, ORDERS, PERSON
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.streaming.runner import StreamJob, add_to_stored
+from lapsewatch.streaming.runner import StreamJob, add_to_stored, only
 
 RISK_SCORES = replace(BUYER_TOTALS.with_columns(**{RISK: DOUBLE}), name="risk_scores")
 
@@ -44,7 +44,12 @@ def risk_score_job(forest: Forest) -> StreamJob:
         warehouse.upsert(RISK_SCORES, scores, tag)
 
     return StreamJob(
-        RISK_SCORES.name, ORDERS, outputs=(RISK_SCORES,), apply=rescore, result=current_scores
+        RISK_SCORES.name,
+        ORDERS,
+        outputs=(RISK_SCORES,),
+        prepare=only(*SALE_COLUMNS),
+        apply=rescore,
+        result=current_scores,
     )
 
 

@@ -41,9 +41,9 @@ class StreamJob:
     name: str
     source: Table
     outputs: tuple[Table, ...]
+    prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Warehouse, DataFrame, str], None]
     result: Callable[[Warehouse], DataFrame]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
     has_state: bool = False
 
     def start(
@@ -69,7 +69,7 @@ class StreamJob:
         reader = warehouse.spark.readStream.schema(self.source.schema)
         stream = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(landing)
         writer = (
-            (self.prepare(stream) if self.prepare else stream)
+            self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(write_batch)
             .option("checkpointLocation", (warehouse.location / "checkpoints" / self.name).path)
@@ -86,6 +86,11 @@ class StreamJob:
         return self.result(warehouse)
 
 
+def only(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``prepare`` step that narrows the scan, which a later step in ``foreachBatch`` can't."""
+    return lambda stream: stream.select(*columns)
+
+
 def add_to_stored(
     warehouse: Warehouse,
     table: Table,

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lapsewatch.analytics import churn, cohorts, repeat_buying, revenue, rfm
-from lapsewatch.analytics.features import buyer_features
+from lapsewatch.analytics.features import buyer_features, totals_of_some
 from lapsewatch.analytics.shop import Shop
 from lapsewatch.ingest.load import surrogate_key
 from lapsewatch.modeling import dataset
@@ -79,6 +79,12 @@ def test_reports_force_no_broadcast_and_need_no_cross_join_or_python(
         assert not re.search("Broadcast|Cartesian|Python|Pandas", plan_of(job(spark, small_dir)))
 
 
+def test_a_few_purchases_filter_the_items_before_they_are_summed(spark, small_dir, plan_of):
+    shop = Shop.open(spark, small_dir)
+    plan = plan_of(totals_of_some(shop.purchases.where("customer_state IS NULL"), shop))
+    assert re.search(r"partial_sum\(\(price.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+
+
 def test_adaptive_execution_can_split_a_reused_checkout_id(spark, tmp_path, settings, plan_of):
     flood = ((f"x{n}", "c-o1", "delivered", at("2020-01-01")) for n in range(20_000))
     data_dir = tiny_shop().add(ORDERS, *flood).write(tmp_path / "one file")
