@@ -17,7 +17,7 @@ from lapsewatch.functions.numbers import or_zero
 from lapsewatch.ingest.load import LOADED, copy_from_base
 from lapsewatch.ingest.records import CsvBatch, conform, with_fields
 from lapsewatch.operators.frames import union_all
-from lapsewatch.operators.integrity import key_violations, missing_parents
+from lapsewatch.operators.integrity import key_violations, keys_named_in, missing_parents
 from lapsewatch.operators.serial import with_serial_number
 from lapsewatch.schemas import BASE_TABLES, KEYED_REVIEWS, QUARANTINE, REVIEWS, Table
 from lapsewatch.session import background, concurrently
@@ -79,14 +79,14 @@ def _check_keys(warehouse: Warehouse, table: Table, typed: DataFrame, batch_id:
     rows = _mark_orphans(warehouse, table, typed, batch_id)
     if table.key:
         stored, _ = warehouse.read_around(table, batch_id)
-        rows = _mark_duplicates(table, rows, stored)
+        rows = _mark_duplicates(table, rows, keys_named_in(typed, table.key, stored))
     return typed if rows is typed else materialize(rows.select(typed.columns))
 
 
 def _mark_orphans(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: str) -> DataFrame:
     def unknown_keys(column: str) -> DataFrame:
         _, parents = warehouse.read_around(table.parents[column], batch_id)
-        return materialize(missing_parents(rows, [column], parents))
+        return materialize(missing_parents(rows, [column], keys_named_in(rows, [column], parents)))
 
     marked = rows
     for unknown in concurrently(warehouse.spark, unknown_keys, table.parents):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.ingest.records import CsvBatch, field_text, field_value
 from lapsewatch.operators.frames import first_match, literal_rows, union_all
-from lapsewatch.operators.integrity import key_violations, missing_parents
+from lapsewatch.operators.integrity import key_violations, keys_named_in, missing_parents
 from lapsewatch.schemas import BASE_TABLES, INT, TEXT, Table, schema
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.warehouse import Warehouse
@@ -70,7 +70,7 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     def batch_parts(table: Table) -> Column:
         return parts(table, lambda column: field_value(table, column))
 
-    new_keys = (
+    new_keys = materialize(
         _well_formed(spark, data_dir)
         .where(F.col("table_name").isin([table.name for table in KEYED_TABLES]))
         .withColumn("key", first_match((_is_for(t), batch_parts(t)) for t in KEYED_TABLES))
@@ -83,7 +83,7 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in KEYED_TABLES
     )
     has_number = F.col("table_name").isin([t.name for t in KEYED_TABLES if len(t.key) > 1])
-    violations = key_violations(materialize(new_keys), key, stored_keys)
+    violations = key_violations(new_keys, key, keys_named_in(new_keys, key, stored_keys))
     return violations.withColumn("key_no", F.when(has_number, F.col("key_no")))
 
 
@@ -115,7 +115,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parents = union_all([batch_keys.where("is_parent").select(link), *stored_keys])
     children = batch_keys.where("NOT is_parent")
-    missing = materialize(missing_parents(children, link, parents))
+    missing = materialize(missing_parents(children, link, keys_named_in(children, link, parents)))
     return children.join(missing, link, "left_semi").select("record_id", "table_name", *link)
 
 

@@ -31,15 +31,11 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     and while the batch is small enough to broadcast, the stored orders aren't shuffled. The
     result holds those orders, each with the row that it ``replaced``, if any.
     """
-    stored = (
-        warehouse.read(VERSIONED_ORDERS)
-        .join(updates.select("order_id").distinct(), "order_id", "left_semi")
-        .select(
-            "order_id",
-            F.when(F.isnotnull("update_id"), F.struct(*VERSION)).alias("stored_version"),
-            F.struct(*ORDERS.columns).alias("replaced"),
-            "as_loaded",
-        )
+    stored = warehouse.read(VERSIONED_ORDERS, keys=updates.select("order_id").distinct()).select(
+        "order_id",
+        F.when(F.isnotnull("update_id"), F.struct(*VERSION)).alias("stored_version"),
+        F.struct(*ORDERS.columns).alias("replaced"),
+        "as_loaded",
     )
     is_first_change = F.isnull("stored_version")
     as_loaded = F.when(is_first_change, F.col("replaced")).otherwise(F.col("as_loaded"))

@@ -1,8 +1,6 @@
 """Key checks. Parquet enforces no constraints, so a load has to test them itself.
 
-Both checks group the new rows by key first, which makes a key that fills the batch harmless. The
-stored side is then filtered by those keys with a semi join: a small batch is broadcast and the
-stored table is only scanned, and a large one falls back to a shuffle of the key columns.
+Both checks group the new rows by key first, which makes a key that fills the batch harmless.
 """
 
 from __future__ import annotations
@@ -34,16 +32,19 @@ def key_violations(
     if stored is None:
         groups = groups.withColumn("is_stored", F.lit(False))
     else:
-        taken = _matching(stored, groups, key).withColumn("is_stored", F.lit(True))
+        taken = stored.select(*key, F.lit(True).alias("is_stored"))
         groups = groups.join(taken, list(key), "left").fillna(False, ["is_stored"])
     return groups.where("n_records > 1 OR has_null OR is_stored")
 
 
 def missing_parents(rows: DataFrame, key: Sequence[str], parents: DataFrame) -> DataFrame:
     """The distinct foreign keys in ``rows`` that no parent has. A null needs no parent."""
-    wanted = rows.select(*key).dropna().distinct()
-    return wanted.join(_matching(parents, wanted, key), list(key), "left_anti")
+    return rows.select(*key).dropna().distinct().join(parents, list(key), "left_anti")
 
 
-def _matching(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    return stored.select(*key).join(keys, list(key), "left_semi")
+def keys_named_in(batch: DataFrame, key: Sequence[str], stored: DataFrame) -> DataFrame:
+    """The keys of a large table that occur in a batch: all that a check of the batch needs.
+
+    If the batch is a small table, Spark broadcasts it and only scans the large one.
+    """
+    return stored.select(*key).join(batch.select(*key).distinct(), list(key), "left_semi")

@@ -71,7 +71,7 @@ def top_ranked(rows: DataFrame, k: int, *order_by: Column | str) -> DataFrame:
 def _places_of_ranks(
     keyed: DataFrame, slicings: Sequence[Slices], ranks: Sequence[int]
 ) -> list[list[Place]]:
-    counts = [[0] * (slices.n_bounds + 1) for slices in slicings]
+    counts = [[0] * (len(slices.bounds) + 1) for slices in slicings]
     for order, number, count in keyed.groupBy("order", "slice").count().collect():
         counts[order][number] = count
 

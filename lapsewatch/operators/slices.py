@@ -13,13 +13,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from lapsewatch.functions.constants import constant, encoded
 
 # Several slices per shuffle partition even out the tasks; slices of a few rows would only add cost.
 SLICES_PER_PARTITION = 4
 ROWS_PER_SLICE = 20_000
-MIN_SLICES, MAX_SLICES = 16, 32_768
+MIN_SLICES = 16
+# Every task receives the bounds. This many leave a slice 12 million of 100 billion rows.
+MAX_SLICES = 8_192
 SAMPLES_PER_SLICE = 16
 
 
@@ -36,25 +39,35 @@ def nulls_last(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Slices:
-    """Slice ``i`` holds the keys above ``bounds[i - 1]`` and up to ``bounds[i]``."""
+    """Slice ``i`` holds the keys above ``bounds[i - 1]`` and up to ``bounds[i]``.
+
+    The bounds are keys as JSON, and ``leading_hashes`` are the hashes of their first parts.
+    """
 
     key: Column
-    bounds: Column
-    n_bounds: int
+    key_type: DataType
+    bounds: list[str]
+    leading_hashes: list[int]
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice, from 0, by binary search in the bounds.
 
-        Every step is a projection of its own, so that the search compiles to straight code.
+        Every step is a projection of its own, so that the search compiles to straight code. It
+        holds only the bounds that this step can reach, so a task receives each bound once.
         """
-        rows = rows.withColumns({"_key": self.key, name: F.lit(0)})
-        passed = F.col(name)
-        for bit in reversed(range(self.n_bounds.bit_length())):
-            is_beyond = F.col("_key") > F.get(self.bounds, passed + (2**bit - 1))
-            rows = rows.withColumn(name, passed + F.when(is_beyond, 2**bit).otherwise(0))
+        rows = rows.withColumns({"_key": self.key.cast(self.key_type), name: F.lit(0)})
+        node = F.col(name)
+        for bit in reversed(range(len(self.bounds).bit_length())):
+            reachable = ",".join(self.bounds[2**bit - 1 :: 2 ** (bit + 1)])
+            bound = F.get(constant(f"[{reachable}]", ArrayType(self.key_type)), node)
+            rows = rows.withColumn(name, node * 2 + F.when(F.col("_key") > bound, 1).otherwise(0))
         # A later filter pushed down through the steps would double in size at each of them.
         # Exploding a one-element array is a barrier to that.
-        return rows.drop("_key").withColumn(name, F.explode(F.array(passed)))
+        return rows.drop("_key").withColumn(name, F.explode(F.array(node)))
+
+    def may_span_slices(self) -> Column:
+        """False if all rows that share this row's first key part lie in one slice."""
+        return F.xxhash64(self.key["k0"]).isin(self.leading_hashes)
 
 
 def choose_slices(rows: DataFrame, n_rows: int, keys: Sequence[Column]) -> list[Slices]:
@@ -64,14 +77,13 @@ def choose_slices(rows: DataFrame, n_rows: int, keys: Sequence[Column]) -> list[
     sample_size = SAMPLES_PER_SLICE * max(n_slices, MIN_SLICES)
     sample = rows.sample(min(1.0, sample_size / max(n_rows, 1)), seed=0)
 
-    def evenly_spaced(key: Column) -> Column:
+    def bounds_of(key: str) -> Column:
         in_order = F.sort_array(F.collect_list(key))
-        return F.filter(in_order, lambda _, position: (position + 1) % SAMPLES_PER_SLICE == 0)
-
-    bounds = sample.agg(*(evenly_spaced(key).alias(f"b{i}") for i, key in enumerate(keys)))
-    found = bounds.select(*(F.struct(encoded(F.col(b)), F.size(b)) for b in bounds.columns)).first()
-    # With the key in the very type of the bounds, the comparisons need no casts of their own.
-    return [
-        Slices(key.cast(field.dataType.elementType), constant(text, field.dataType), n_bounds)
-        for key, field, (text, n_bounds) in zip(keys, bounds.schema.toNullable(), found)
-    ]
+        bounds = F.filter(in_order, lambda _, position: (position + 1) % SAMPLES_PER_SLICE == 0)
+        hashes = F.array_distinct(F.transform(bounds, lambda bound: F.xxhash64(bound["k0"])))
+        return F.struct(F.transform(bounds, encoded), hashes)
+
+    sampled_keys = sample.select(*(key.alias(f"key{i}") for i, key in enumerate(keys)))
+    found = sampled_keys.agg(*map(bounds_of, sampled_keys.columns)).first()
+    fields = sampled_keys.schema.toNullable()
+    return [Slices(key, field.dataType, *own) for key, field, own in zip(keys, fields, found)]

@@ -1,7 +1,7 @@
 """Window aggregates for partitions of any size.
 
 Each task aggregates one slice of a partition. What the other slices add comes from a table with
-at most two rows per slice, because only a slice's first and last partition can reach beyond it.
+at most two rows per slice, because only a partition that a bound cuts reaches beyond a slice.
 The rows themselves are shuffled once, as they are for a plain window.
 """
 
@@ -57,7 +57,6 @@ def sliced_window(
     rows = materialize(rows)
     group = sort_key(*partition_by) if partition_by else F.lit(0)
     (slices,) = choose_slices(rows, rows.count(), [sort_key(group, *order_by)])
-    sliced = slices.number(rows, "_slice")
 
     def fold_over(name: str, value: Column | str, window: WindowSpec, order: Sequence) -> Column:
         # A frame that runs to the partition's end takes quadratic time, so it is run backwards.
@@ -65,12 +64,9 @@ def sliced_window(
         frame = window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
         return folds[name].aggregate(value).over(frame)
 
-    def shares_bound(offset: int) -> Column:
-        return F.get(slices.bounds, F.col("_slice") + offset)["k0"] == group
-
     across = Window.partitionBy("_group")
     carried = (
-        sliced.where(shares_bound(-1) | shares_bound(0))
+        slices.number(rows.where(slices.may_span_slices()), "_slice")
         .groupBy(group.alias("_group"), F.col("_slice").alias("_part"))
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         .select(
@@ -83,7 +79,8 @@ def sliced_window(
     within = Window.partitionBy(*partition_by, "_slice")
     same_part = (F.col("_slice") == F.col("_part")) & (group == F.col("_group"))
     return (
-        sliced.withColumns({n: fold_over(n, folds[n].value, within, order_by) for n in folds})
+        slices.number(rows, "_slice")
+        .withColumns({n: fold_over(n, folds[n].value, within, order_by) for n in folds})
         .join(F.broadcast(carried), same_part, "left")
         .withColumns({n: folds[n].combine(F.col(n), F.col("_rest")[n]) for n in folds})
         .drop("_slice", "_group", "_part", "_rest")

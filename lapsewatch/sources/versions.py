@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 from lapsewatch.sources.files import Location
 
-REPLACE, COMPACT, APPEND, UPSERT = "replace", "compact", "append", "upsert"
+# The first two kinds of write start the content anew; a compaction restates it in one piece.
+TRUNCATE, REPLACE, COMPACT, APPEND, UPSERT = "truncate", "replace", "compact", "append", "upsert"
 
 _MARKER = "_PUBLISHED"
 _NAME = re.compile(r"(\d+)-([a-z]+)(?:-([\w.-]+))?", re.ASCII)
@@ -32,7 +33,7 @@ class Version:
 
     @property
     def is_whole(self) -> bool:
-        return self.kind in (REPLACE, COMPACT)
+        return self.kind in (TRUNCATE, REPLACE, COMPACT)
 
     def is_published(self) -> bool:
         return (self.location / _MARKER).exists()
@@ -57,7 +58,8 @@ class VersionedFolder:
     def holds(self, tag: str) -> bool:
         """Whether a write with this tag was published and has not been replaced since."""
         for version in reversed(self._all()):
-            if (version.tag == tag or version.kind == REPLACE) and version.is_published():
+            decides = version.tag == tag or version.kind in (TRUNCATE, REPLACE)
+            if decides and version.is_published():
                 return version.tag == tag
         return False
 

@@ -12,7 +12,15 @@ from lapsewatch.operators.frames import join_on_key, newest_per_key, no_rows
 from lapsewatch.schemas import FLAG, LONG, Table
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.scratch import new_folder
-from lapsewatch.sources.versions import APPEND, COMPACT, REPLACE, UPSERT, Version, VersionedFolder
+from lapsewatch.sources.versions import (
+    APPEND,
+    COMPACT,
+    REPLACE,
+    TRUNCATE,
+    UPSERT,
+    Version,
+    VersionedFolder,
+)
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +57,20 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return bool(self._current(table))
 
+    def is_blank(self, table: Table) -> bool:
+        """Whether nothing has been written since the table was created or truncated."""
+        return all(version.kind == TRUNCATE for version in self._current(table))
+
     def is_managed(self, table: Table) -> bool:
         """Whether all of the table was written by this class, and none is plain Parquet."""
         return all(version.number > 0 for version in self._current(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows."""
-        return self._rows(table, self._existing(table))
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or only those whose key occurs in ``keys``.
+
+        Giving the keys here filters the stored upserts before they are merged; a later join can't.
+        """
+        return self._rows(table, self._existing(table), keys)
 
     def read_around(self, table: Table, tag: str) -> tuple[DataFrame, DataFrame]:
         """The table just before and just after a tagged append; as it is now if there is none."""
@@ -94,7 +109,7 @@ class Warehouse:
 
     def truncate(self, table: Table) -> None:
         """Empty the table, creating it if need be."""
-        with self._folder(table).writing(REPLACE):
+        with self._folder(table).writing(TRUNCATE):
             pass
 
     def has_written(self, table: Table, tag: str | None) -> bool:
@@ -137,25 +152,28 @@ class Warehouse:
             return versions
         raise FileNotFoundError(f"no table {table.name} in {(self.base or self).location.path}")
 
-    def _rows(self, table: Table, versions: list[Version]) -> DataFrame:
-        settled = [version for version in versions if version.kind != UPSERT]
+    def _rows(
+        self, table: Table, versions: list[Version], keys: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(layout: Table, chosen: list[Version]) -> DataFrame:
+            if not chosen:
+                return no_rows(self.spark, layout.schema)
+            rows = self.spark.read.schema(layout.schema).parquet(*(v.location.path for v in chosen))
+            return rows if keys is None else join_on_key(rows, keys, table.key, "left_semi")
+
+        settled = [version for version in versions if version.kind not in (TRUNCATE, UPSERT)]
         upserts = [version for version in versions if version.kind == UPSERT]
         if not upserts:
-            return self._scan(table, settled)
+            return scan(table, settled)
 
-        changes = self._scan(table.with_columns(**{DELETED: FLAG}, _version=LONG), upserts)
+        changes = scan(table.with_columns(**{DELETED: FLAG}, _version=LONG), upserts)
         newest = newest_per_key(changes, table.key, ["_version"]) if len(upserts) > 1 else changes
         changed = newest.where(~F.col(DELETED)).select(table.columns)
         if not settled:
             return changed
-        untouched = join_on_key(self._scan(table, settled), changes, table.key, "left_anti")
+        untouched = join_on_key(scan(table, settled), changes, table.key, "left_anti")
         return untouched.unionByName(changed)
 
-    def _scan(self, table: Table, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return no_rows(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(v.location.path for v in versions))
-
     def _write(self, table: Table, rows: DataFrame, kind: str, tag: str | None = None) -> None:
         with self._folder(table).writing(kind, tag) as version:
             rows.select(table.columns).write.parquet(version.location.path)

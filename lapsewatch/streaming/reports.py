@@ -110,7 +110,7 @@ def _add_to_cohorts(warehouse: Warehouse, orders: DataFrame, tag: str) -> None:
 
     dated = resolve_purchases(orders.where(F.isnotnull(PURCHASED_AT)), warehouse.read(CUSTOMERS))
     arrived = materialize(active_months(dated))
-    known = materialize(warehouse.read(BUYER_MONTHS).join(arrived, PERSON, "left_semi"))
+    known = materialize(warehouse.read(BUYER_MONTHS, keys=arrived))
     merged = arrived.join(known.toDF(PERSON, "earlier"), PERSON, "left").select(
         PERSON, F.coalesce(F.array_union("earlier", "months"), "months").alias("months")
     )

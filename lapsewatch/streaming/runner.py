@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.operators.frames import join_on_key
 from lapsewatch.schemas import Table
 from lapsewatch.session import is_local
 from lapsewatch.sources.scratch import materialize, short_lived_tables
@@ -101,10 +100,10 @@ def add_to_stored(
 
     ``add_up`` combines rows with the same key. Other keys of the table are only scanned past.
     """
-    if not warehouse.size(table):
+    if warehouse.is_blank(table):
         return increments
     increments = materialize(increments)
-    known = join_on_key(warehouse.read(table), increments, table.key, "left_semi")
+    known = warehouse.read(table, keys=increments)
     return add_up(known.select(increments.columns).unionByName(increments))
 
 

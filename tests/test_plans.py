@@ -7,11 +7,14 @@ import pytest
 from lapsewatch.analytics import churn, cohorts, repeat_buying, revenue, rfm
 from lapsewatch.analytics.features import buyer_features, totals_of_some
 from lapsewatch.analytics.shop import Shop
+from lapsewatch.ingest import append
 from lapsewatch.ingest.load import surrogate_key
+from lapsewatch.ingest.records import CsvBatch
 from lapsewatch.modeling import dataset
-from lapsewatch.schemas import ORDERS, PAYMENTS, REVIEWS
+from lapsewatch.schemas import CSV_RECORDS, ORDERS, PAYMENTS, REVIEWS
 from lapsewatch.sources import layouts
 from lapsewatch.sources.layouts_sql import REVIEWED_ORDERS_SQL
+from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
 from tests.made_up import at, tiny_shop
@@ -85,6 +88,31 @@ def test_a_few_purchases_filter_the_items_before_they_are_summed(spark, small_di
     assert re.search(r"partial_sum\(\(price.*\n.*BroadcastHashJoin.*LeftSemi", plan)
 
 
+def test_a_small_batch_only_scans_past_the_stored_keys(
+    spark, tmp_path, settings, plan_of, monkeypatch
+):
+    shop = tiny_shop().add(ORDERS, *((f"stored-{n}",) for n in range(100_000)))
+    shop.csv_file("x_orders_dataset.csv", "new,c-o1,,,,,,")
+    shop.csv_file("x_order_payments_dataset.csv", "new,1,,,")
+    warehouse, plans = Warehouse(spark, shop.write(tmp_path)), []
+
+    def note_plan(rows):
+        plans.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(append, "materialize", note_plan)
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "20k",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
+    with settings(limits):
+        append.append_batch(warehouse, CsvBatch(warehouse.read(CSV_RECORDS)))
+        steps = [line for rows in plans for line in plan_of(rows).splitlines()]
+    steps = [line for line in steps if not re.search(r"- (Filter|Project) ", line)]
+    readers = [steps[i - 1] for i, line in enumerate(steps) if "shop_orders.parquet" in line]
+    assert len(readers) >= 2 and all(re.search("BroadcastHashJoin.*LeftSemi", r) for r in readers)
+
+
 def test_adaptive_execution_can_split_a_reused_checkout_id(spark, tmp_path, settings, plan_of):
     flood = ((f"x{n}", "c-o1", "delivered", at("2020-01-01")) for n in range(20_000))
     data_dir = tiny_shop().add(ORDERS, *flood).write(tmp_path / "one file")

@@ -77,6 +77,18 @@ def test_upserts_insert_update_and_delete_also_across_compaction(warehouse, rows
     assert warehouse.has_written(STOCK, "step0")
 
 
+def test_looking_up_a_few_keys_filters_the_upserts_before_merging_them(warehouse, rows, capsys):
+    warehouse.truncate(STOCK)
+    for n in (1, 2):
+        warehouse.upsert(STOCK, rows({"a": n, "b": n}))
+    wanted = scratch.materialize(rows({"a": 0}))
+    found = warehouse.read(STOCK, keys=wanted)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("partial_max_by") < plan.index("LeftSemi") and "LeftAnti" not in plan
+    assert dict(found.collect()) == {"a": 2}
+
+
 def test_writes_over_a_base_leave_the_base_alone(spark, rows, tmp_path):
     write_rows(tmp_path / "base" / "stock.parquet", STOCK, [("a", 1)])
     warehouse = Warehouse.over(spark, str(tmp_path / "base"))
