@@ -13,7 +13,7 @@ from lapsewatch.analytics import (
     rfm,
 )
 from lapsewatch.ingest import checks, load, records
-from lapsewatch.modeling import clusters, dataset, metrics, scaling, studies
+from lapsewatch.modeling import backtest, clusters, dataset, metrics, scaling, studies
 from lapsewatch.plans import scoring, training
 from lapsewatch.sources import layouts
 
@@ -101,6 +101,8 @@ REPORT_GROUPS = {
         studies.forest_importances,
         studies.leakage_audit,
         studies.churn_cross_validation,
+        studies.risk_calibration,
+        backtest.churn_backtest,
         training.model_roundtrip,
         scoring.top_at_risk,
         scoring.revenue_at_risk,

@@ -23,7 +23,7 @@ from lapsewatch.plans.scoring import score_warehouse
 from lapsewatch.plans.training import TRAINING_REPORTS, train_models
 from lapsewatch.schemas import CSV_RECORDS, ORDER_UPDATES, PREDICTIONS, TABLES_BY_NAME
 from lapsewatch.session import build_session
-from lapsewatch.sources.csv_files import read_batch_records, write_csv
+from lapsewatch.sources.csv_files import WrongHeader, read_batch_records, write_csv
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.jdbc import Database
 from lapsewatch.sources.warehouse import Warehouse
@@ -76,7 +76,7 @@ def features(warehouse: Warehouse, args: Arguments) -> None:
 def train(warehouse: Warehouse, args: Arguments) -> None:
     """Train, evaluate and save both churn models."""
     models = _models(warehouse, args)
-    if not train_models(warehouse, models):
+    if not train_models(warehouse, models, **dict(args.set)):
         raise JobFailed("training needs both churned and active buyers")
     for table in TRAINING_REPORTS:
         print(table.name)
@@ -119,8 +119,9 @@ def export(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def superseded(warehouse: Warehouse, args: Arguments) -> None:
-    """List the folders that no table needs any more."""
-    for path in warehouse.superseded():
+    """List the folders that no table or model needs any more."""
+    models = Warehouse(warehouse.spark, _models(warehouse, args).path)
+    for path in warehouse.superseded() + models.superseded():
         print(path)
 
 
@@ -157,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(stage).add_argument("--csv", required=True, help="the folder of CSV files")
     command(append, rows)
     command(features, rows)
-    command(train, models)
+    _add_settings(command(train, models), "a setting of the forest, such as maxDepth=10")
     command(score, rows, models, stamp)
     command(loop, rows, models, stamp)
 
@@ -172,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(report, rows)
     sub.epilog = _report_list()
     sub.add_argument("name", choices=REPORTS, metavar="name", help="one of the reports below")
-    sub.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    _add_settings(sub, "a parameter of the report, such as days=90")
 
     sub = command(stream, rows, models)
     sub.add_argument("name", choices=STREAM_NAMES)
@@ -183,7 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("table", choices=EXPORTABLE)
     sub.add_argument("--append", action="store_true", help="add rows instead of replacing them")
 
-    command(superseded)
+    command(superseded, models)
     return parser
 
 
@@ -195,7 +196,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(Warehouse(build_session(args.master), args.warehouse), args)
-    except (JobFailed, FileNotFoundError) as error:
+    except (JobFailed, FileNotFoundError, WrongHeader) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -216,6 +217,12 @@ def _models(warehouse: Warehouse, args: Arguments) -> Location:
     return Location(warehouse.spark, args.models) if args.models else warehouse.location / "models"
 
 
+def _add_settings(parser: argparse.ArgumentParser, meaning: str) -> None:
+    parser.add_argument(
+        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning
+    )
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:

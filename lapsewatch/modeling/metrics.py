@@ -47,6 +47,16 @@ def area_under_roc(
     )
 
 
+def hold_out_auc(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """Per group of scored test persons: ``n_test``, ``n_test_churned`` and the ``roc_auc``."""
+    return area_under_roc(scored, score, by).select(
+        *by,
+        (F.col("n_churned") + F.col("n_active")).alias("n_test"),
+        F.col("n_churned").alias("n_test_churned"),
+        "roc_auc",
+    )
+
+
 def confusion_counts(
     predictions: DataFrame, by: Sequence[str] = (), label: str = LABEL, predicted: str = "predicted"
 ) -> DataFrame:

@@ -30,7 +30,7 @@ CHURN_THRESHOLD = 0.5
 MAX_ITERATIONS = 1_000
 TREES = 100
 # Every level doubles the split statistics that each task ships. Deeper trees ranked held-out
-# buyers no better; pass ``max_depth`` to try them on other data.
+# buyers no better; ``Forest.fit`` takes other settings for other data.
 TREE_DEPTH = 6
 SPLIT_POINTS = 64
 ROWS_PER_FOREST_TASK = 1_000_000
@@ -119,7 +119,6 @@ class Logistic(ChurnModel):
             regParam=1 / sum(data.train_counts),
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=1e-9,
         ).fit(_examples(scaling.apply(data.train), data, features))
         coefficients = fitted.coefficients.toArray().tolist()
         return cls(features, data.review_median, scaling, coefficients, fitted.intercept)
@@ -149,20 +148,16 @@ class Forest(ChurnModel):
     trees: RandomForestClassificationModel
 
     @classmethod
-    def fit(
-        cls, data: Dataset, features: Sequence[str] = FEATURES, max_depth: int = TREE_DEPTH
-    ) -> Self:
+    def fit(cls, data: Dataset, features: Sequence[str] = FEATURES, **settings) -> Self:
+        """``settings`` override those of MLlib's classifier, such as ``maxDepth``."""
         # MLlib seeds its bootstrap per partition. A layout that depends on the data alone makes
         # the same persons give the same forest on any cluster, and after any retry.
         tasks = max(MIN_FOREST_TASKS, math.ceil(sum(data.train_counts) / ROWS_PER_FOREST_TASK))
         train = data.train.repartition(tasks, PERSON).sortWithinPartitions(PERSON)
-        fitted = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=TREES,
-            maxDepth=max_depth,
-            maxBins=SPLIT_POINTS,
-            seed=SEED,
-        ).fit(_examples(train, data, features))
+        classifier = RandomForestClassifier(
+            weightCol="weight", numTrees=TREES, maxDepth=TREE_DEPTH, maxBins=SPLIT_POINTS, seed=SEED
+        )
+        fitted = classifier.setParams(**settings).fit(_examples(train, data, features))
         # The copy sheds the training summary, which would drag the session into scoring tasks.
         return cls(features, data.review_median, fitted.copy())
 

@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.analytics.churn import churn_rates
 from lapsewatch.analytics.features import buyer_features
 from lapsewatch.analytics.shop import Shop
 from lapsewatch.functions.numbers import or_zero
@@ -23,11 +24,12 @@ from lapsewatch.modeling.dataset import (
     review_median,
     with_folds,
 )
-from lapsewatch.modeling.metrics import area_under_roc
+from lapsewatch.modeling.metrics import hold_out_auc
 from lapsewatch.modeling.models import MODEL_KINDS, PROBABILITY, ChurnModel, Forest, Logistic
 from lapsewatch.operators.frames import first_match, literal_rows, no_rows, union_all
-from lapsewatch.operators.ranks import even_sizes
-from lapsewatch.schemas import DOUBLE, INT, LONG, TEXT, schema
+from lapsewatch.operators.ranks import even_sizes, with_tiles
+from lapsewatch.operators.slices import sort_key
+from lapsewatch.schemas import DOUBLE, INT, LONG, PERSON, TEXT, schema
 from lapsewatch.session import concurrently
 from lapsewatch.sources.scratch import materialize
 
@@ -105,10 +107,10 @@ def leakage_audit(spark: SparkSession, data_dir: str, suspect: str = "recency")
         cases = zip(variants, map(figure, forests))
         return first_match((F.col("variant") == variant, F.lit(value)) for variant, value in cases)
 
-    return area_under_roc(scored, PROBABILITY, by=["variant"]).select(
+    return hold_out_auc(scored, PROBABILITY, by=["variant"]).select(
         "variant",
         of_forest(lambda forest: len(forest.features)).alias("n_features"),
-        (F.col("n_churned") + F.col("n_active")).alias("n_test"),
+        "n_test",
         "roc_auc",
         of_forest(lambda forest: forest.importances.get(suspect)).alias("suspect_importance"),
     )
@@ -137,13 +139,19 @@ def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
 
     runs = [(kind, fold) for fold in range(1, folds + 1) for kind in MODEL_KINDS]
     scored = union_all(concurrently(spark, score_fold, runs, FITS_AT_ONCE))
-    return area_under_roc(scored, PROBABILITY, by=["model", "fold"]).select(
-        "model",
-        "fold",
-        (F.col("n_churned") + F.col("n_active")).alias("n_test"),
-        F.col("n_churned").alias("n_test_churned"),
-        "roc_auc",
-    )
+    return hold_out_auc(scored, PROBABILITY, by=["model", "fold"])
+
+
+def risk_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """The forest's mean score beside the observed churn, in equal bands of held-out buyers.
+
+    Band 1 has the lowest scores. Class weights pull the scores towards one half, and this shows
+    how far they are from probabilities before anyone multiplies them with money.
+    """
+    data = Dataset.open(spark, data_dir)
+    held_out = _predictions(Forest, data).where(F.col("split") == "test")
+    banded = with_tiles(held_out, bands, {"band": sort_key(PROBABILITY, PERSON)})
+    return churn_rates(banded, "band", also=[F.avg(PROBABILITY).alias("mean_risk")]).orderBy("band")
 
 
 def _predictions(kind: type[ChurnModel], data: Dataset) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.analytics.features import buyer_features
 from lapsewatch.analytics.shop import Shop
 from lapsewatch.modeling.dataset import LABEL, Dataset
-from lapsewatch.modeling.metrics import area_under_roc, confusion_counts, report_rows
-from lapsewatch.modeling.models import MODEL_KINDS, PROBABILITY, ChurnModel
+from lapsewatch.modeling.metrics import confusion_counts, hold_out_auc, report_rows
+from lapsewatch.modeling.models import PROBABILITY, ChurnModel, Forest, Logistic
 from lapsewatch.modeling.studies import coefficient_rows, importance_rows
 from lapsewatch.operators.frames import no_rows, union_all
 from lapsewatch.plans.feature_table import current_features, source_fingerprint
@@ -55,19 +58,19 @@ def model_folder(warehouse: Warehouse, model_dir: str | None) -> Location:
     return application_folder(warehouse.spark) / f"models-{source_fingerprint(warehouse)}"
 
 
-def fit_and_save(data: Dataset, folder: Location) -> list[ChurnModel]:
+def fit_and_save(data: Dataset, folder: Location, **forest_settings) -> list[ChurnModel]:
     """Fit both models side by side and let each replace its predecessor in the folder."""
 
-    def run(kind: type[ChurnModel]) -> ChurnModel:
-        model = kind.fit(data)
+    def run(fit: Callable[[Dataset], ChurnModel]) -> ChurnModel:
+        model = fit(data)
         model.save(folder)
         return model
 
-    return concurrently(folder.spark, run, MODEL_KINDS)
+    return concurrently(folder.spark, run, (Logistic.fit, partial(Forest.fit, **forest_settings)))
 
 
 @short_lived_tables()
-def train_models(warehouse: Warehouse, folder: Location) -> bool:
+def train_models(warehouse: Warehouse, folder: Location, **forest_settings) -> bool:
     """Save both models and their reports; false if the train persons lack a label.
 
     The summary is written last, tagged with the tables' fingerprint, and so marks a finished run.
@@ -76,7 +79,7 @@ def train_models(warehouse: Warehouse, folder: Location) -> bool:
     data = Dataset.from_stored(materialize(current_features(warehouse)))
     if not data.can_train:
         return False
-    logistic, forest = fit_and_save(data, folder)
+    logistic, forest = fit_and_save(data, folder, **forest_settings)
 
     scored = union_all(
         model.predict(data.test).withColumn("model", F.lit(model.name))
@@ -84,12 +87,8 @@ def train_models(warehouse: Warehouse, folder: Location) -> bool:
     )
     scored = materialize(scored.select("model", LABEL, PROBABILITY, "predicted"))
     counts = confusion_counts(scored, by=["model"])
-    summary = counts.join(area_under_roc(scored, PROBABILITY, by=["model"]), "model").withColumns(
-        {
-            "n_train": F.lit(sum(data.train_counts)).cast(LONG),
-            "n_test": F.col("n_churned") + F.col("n_active"),
-            "n_test_churned": F.col("n_churned"),
-        }
+    summary = counts.join(hold_out_auc(scored, PROBABILITY, by=["model"]), "model").withColumn(
+        "n_train", F.lit(sum(data.train_counts)).cast(LONG)
     )
     details = {
         LABEL_REPORT: report_rows(counts, by=["model"]),

@@ -7,7 +7,9 @@ several lines are put together again.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from lapsewatch.sources.scratch import materialize
 
 # Two quotes further apart than this are taken for two stray ones. Their lines become malformed
 # records, and the lines between them stay records of their own.
-MAX_LINES_PER_RECORD = 100_000
+MAX_LINES_PER_RECORD = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -32,6 +34,10 @@ _DIALECT = {
 }
 
 
+class WrongHeader(ValueError):
+    """A file's header doesn't name the columns of its table."""
+
+
 def find_table_files(spark: SparkSession, csv_dir: str) -> dict[Table, Location]:
     """For each table that has one, the first file (or folder of files) with its name ending."""
     folder = Location(spark, csv_dir)
@@ -43,6 +49,15 @@ def find_table_files(spark: SparkSession, csv_dir: str) -> dict[Table, Location]
     return found
 
 
+def layout_of(file: Location, table: Table) -> Table:
+    """The table with its columns in the order of the file's header."""
+    first_line = file.spark.read.text(file.path).first()
+    names = next(csv.reader(first_line)) if first_line else table.columns
+    if sorted(names) != sorted(table.columns):
+        raise WrongHeader(f"{file.path} must have the columns {table.columns}")
+    return replace(table, schema=schema(**{name: table.schema[name].dataType for name in names}))
+
+
 def has_one_record_per_line(file: Location, table: Table) -> bool:
     """Whether every line that isn't blank is a well-formed record of the table."""
     line = F.col("value")
@@ -53,7 +68,7 @@ def has_one_record_per_line(file: Location, table: Table) -> bool:
 def read_fields(file: Location, table: Table) -> DataFrame:
     """The text ``fields`` of a file with one record per line, from Spark's own CSV reader."""
     as_text = schema(**dict.fromkeys(table.columns, TEXT))
-    rows = file.spark.read.schema(as_text).csv(file.path, **_DIALECT)
+    rows = file.spark.read.schema(as_text).csv(file.path, enforceSchema=False, **_DIALECT)
     values = (csv_text.null_if_missing(F.col(name)) for name in table.columns)
     return rows.select(F.array(*values).alias("fields"))
 
@@ -96,6 +111,9 @@ def read_batch_records(spark: SparkSession, csv_dir: str) -> DataFrame:
     files = find_table_files(spark, csv_dir)
     if not files:
         raise FileNotFoundError(f"{csv_dir} has no file for any table")
+    for table, file in files.items():
+        if layout_of(file, table).columns != table.columns:
+            raise WrongHeader(f"{file.path} must list its columns in the order {table.columns}")
     return read_records(list(files.values()))
 
 

@@ -21,6 +21,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def uri(self) -> str:
+        """The path in full, the same for every way of writing it."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)
@@ -40,8 +45,7 @@ class Location:
     def state(self) -> tuple[str, int, int]:
         """The full path, the time of the last change and the size."""
         files, path = self._resolve()
-        status = files.getFileStatus(path)
-        return status.getPath().toString(), status.getModificationTime(), self.size()
+        return self.uri(), files.getFileStatus(path).getModificationTime(), self.size()
 
     def read_text(self) -> str:
         files, path = self._resolve()

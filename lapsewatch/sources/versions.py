@@ -70,9 +70,12 @@ class VersionedFolder:
         return [v for v in self._all() if v.number < newest and v.number not in live]
 
     @contextmanager
-    def writing(self, kind: str, tag: str | None = None) -> Iterator[Version]:
-        """Yield a new version to fill, and publish it if the block ends without an error."""
-        number = 1 + max((version.number for version in self._all()), default=0)
+    def writing(self, kind: str, tag: str | None = None, after: int = 0) -> Iterator[Version]:
+        """Yield a new version to fill, and publish it if the block ends without an error.
+
+        Its number is above all others in the folder, and above ``after``.
+        """
+        number = 1 + max([after, *(version.number for version in self._all())])
         name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         if not _NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")

@@ -51,7 +51,7 @@ class Warehouse:
         """Read the tables in ``data_dir`` and write to ``out_dir``, by default a new folder."""
         out_dir = out_dir or new_folder(spark, "warehouse").path
         log.info("writing to %s", out_dir)
-        same = Location(spark, out_dir).path == Location(spark, data_dir).path
+        same = Location(spark, out_dir).uri() == Location(spark, data_dir).uri()
         return cls(spark, out_dir, None if same else cls(spark, data_dir))
 
     def exists(self, table: Table) -> bool:
@@ -95,10 +95,11 @@ class Warehouse:
         """
         if self.has_written(table, tag):
             return
-        if sum(version.kind == UPSERT for version in self._current(table)) >= MAX_PENDING_UPSERTS:
+        pending = [version.number for version in self._current(table) if version.kind == UPSERT]
+        if len(pending) >= MAX_PENDING_UPSERTS:
             self.compact(table)
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        with self._folder(table).writing(UPSERT, tag) as version:
+        with self._folder(table).writing(UPSERT, tag, after=max(pending, default=0)) as version:
             number = F.lit(version.number).cast(LONG).alias("_version")
             changes = rows.select(*table.columns, deleted.alias(DELETED), number)
             changes.write.parquet(version.location.path)
@@ -132,7 +133,8 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Folders that no table needs any more, for a retention policy to remove."""
-        folders = (VersionedFolder(self.location / name) for name in self.location.names())
+        names = (name for name in self.location.names() if not name.endswith(".parquet"))
+        folders = (VersionedFolder(self.location / name) for name in names)
         return [version.location.path for folder in folders for version in folder.superseded()]
 
     def _folder(self, table: Table) -> VersionedFolder:

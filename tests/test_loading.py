@@ -20,7 +20,7 @@ from lapsewatch.schemas import (
     REVIEWS,
     SELLERS,
 )
-from lapsewatch.sources.csv_files import write_csv
+from lapsewatch.sources.csv_files import WrongHeader, write_csv
 from lapsewatch.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.made_up import AWKWARD_TEXTS, Tables, at, tiny_shop
@@ -81,10 +81,24 @@ def test_the_first_faulty_table_is_refused_and_later_ones_are_left_empty(
     assert all(reason in caplog.text for reason in reasons)
 
 
-def test_a_missing_file_fails_the_load_before_anything_is_reset(spark, tmp_path):
+def test_columns_are_matched_by_their_header(spark, tmp_path):
+    csv_dir = write_files(tmp_path / "csv", {})
+    text = '"seller_state",seller_city,seller_id,seller_zip_code_prefix\r\nSP,town,s,7\r\n'
+    (tmp_path / "csv" / "x_sellers_dataset.csv").write_text(text, "utf-8-sig")
+    load_warehouse(spark, csv_dir, str(tmp_path / "warehouse"))
+    sellers = Warehouse(spark, str(tmp_path / "warehouse")).read(SELLERS)
+    assert rows_of(sellers) == [("s", 7, "town", "SP")]
+
+
+def test_a_missing_file_or_wrong_header_fails_the_load_before_anything_is_reset(spark, tmp_path):
     warehouse_dir = tiny_shop().write(tmp_path / "warehouse")
     with pytest.raises(FileNotFoundError, match="orders_dataset.csv"):
         load_warehouse(spark, str(tmp_path), warehouse_dir)
+
+    csv_dir = write_files(tmp_path / "csv", {})
+    (tmp_path / "csv" / "x_sellers_dataset.csv").write_text("id,zip,city,state\n")
+    with pytest.raises(WrongHeader, match="sellers"):
+        load_warehouse(spark, csv_dir, warehouse_dir)
     assert Warehouse(spark, warehouse_dir).read(ORDERS).count() == 9
 
 

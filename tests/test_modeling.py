@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.analytics.features_sql import FEATURE_VIEW_SQL
 from lapsewatch.analytics.rfm_sql import RFM_SEGMENTS_SQL
-from lapsewatch.modeling import studies
+from lapsewatch.analytics.shop import Shop
+from lapsewatch.modeling import backtest, studies
 from lapsewatch.modeling.clusters import AXES, rfm_clusters
 from lapsewatch.modeling.dataset import FEATURES, LABEL, Dataset, LabelCounts
 from lapsewatch.modeling.dataset_sql import STANDARD_SCALE_SQL, TRAINING_SET_SQL
@@ -18,11 +19,11 @@ from lapsewatch.modeling.metrics import area_under_roc
 from lapsewatch.modeling.models import PROBABILITY, Forest, Logistic
 from lapsewatch.modeling.scaling import Scaling, standard_scale
 from lapsewatch.plans import scoring, training
-from lapsewatch.schemas import PERSON, PREDICTIONS
+from lapsewatch.schemas import PERSON, PREDICTIONS, REVIEWS
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.risk import stream_risk_scores
 from tests.compare import assert_same_rows, duck, rows_of
-from tests.made_up import Tables, write_rows
+from tests.made_up import Tables, at, tiny_shop, write_rows
 
 # A model may rank held-out buyers at most this much worse than the best single feature.
 ALLOWED_SHORTFALL = 0.08
@@ -206,6 +207,39 @@ def test_cross_validation_deals_even_folds_shared_by_both_models(spark, market_d
     assert all(0.55 < row.roc_auc < 0.9 for row in rows)
 
 
+def test_calibration_bands_the_held_out_scores(spark, market_dir, predictions):
+    test = predictions["forest"].query("split == 'test'").sort_values([PROBABILITY, PERSON])
+    bands = [test.iloc[part] for part in np.array_split(range(len(test)), 10)]
+    expected = [(n, len(b), b[PROBABILITY].mean(), b[LABEL].sum()) for n, b in enumerate(bands, 1)]
+    found = studies.risk_calibration(spark, market_dir).drop("churn_rate")
+    assert_same_rows(rows_of(found), expected, ordered=True)
+
+
+def test_backtest_features_come_from_the_past_and_labels_from_what_followed(spark, tmp_path):
+    early, late = (("r", "o3", n, None, None, None, at(f"2020-0{n}-01")) for n in (2, 9))
+    shop = Shop.open(spark, tiny_shop().add(REVIEWS, early, late).write(tmp_path))
+    assert_same_rows(
+        rows_of(backtest.features_with_hindsight(shop).drop("total_spend")),
+        [
+            ("B", 1, 11.0, 0, 0, None, 1),
+            ("C", 1, 55.0, 0, 154, 2.0, 0),
+            ("D", 1, 5.5, 0, 171, None, 0),
+            ("F", 2, 8.0, 0, 154, None, 1),
+        ],
+    )
+
+
+def test_the_backtest_finds_a_real_sign_of_coming_back(spark, tmp_path):
+    shop = Tables()
+    for n in range(200):
+        comes_back = n >= 150
+        shop.order(f"first{n}", f"p{n}", "2020-01-01", items=[(str(n % 7 + 50 * comes_back), "0")])
+        if comes_back:
+            shop.order(f"second{n}", f"p{n}", "2021-01-01")
+    rows = backtest.churn_backtest(spark, shop.write(tmp_path)).orderBy("model").collect()
+    assert rows == [("forest", 40, 30, 1.0), ("logistic", 40, 30, 1.0)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -215,6 +249,8 @@ def test_cross_validation_deals_even_folds_shared_by_both_models(spark, market_d
         studies.forest_importances,
         studies.leakage_audit,
         studies.churn_cross_validation,
+        studies.risk_calibration,
+        backtest.churn_backtest,
         training.train_churn_models,
         training.model_roundtrip,
         scoring.score_customers,

@@ -99,6 +99,14 @@ def test_writes_over_a_base_leave_the_base_alone(spark, rows, tmp_path):
     assert [path.name for path in (tmp_path / "base").iterdir()] == ["stock.parquet"]
 
 
+def test_an_upsert_wins_over_the_upserts_of_the_base(spark, warehouse, rows):
+    for n in (1, 2):
+        warehouse.upsert(STOCK, rows({"a": n, "b": n}))
+    above = Warehouse.over(spark, warehouse.location.path)
+    above.upsert(STOCK, rows({"a": 3}))
+    assert (content(above), content(warehouse)) == ({"a": 3, "b": 2}, {"a": 2, "b": 2})
+
+
 def test_a_tag_cannot_point_outside_the_table(warehouse, rows):
     with pytest.raises(ValueError, match="tag"):
         warehouse.append(STOCK, rows({"a": 1}), tag="../elsewhere")
