@@ -227,35 +227,7 @@ def churn_trend(spark: SparkSession, data_dir: str, days: int = CHURN_DAYS) -> D
     over the calendar gives the levels.
     """
     shop = Shop.open(spark, data_dir)
-    # A person has at most one row per calendar month here, so this window stays small.
-    history = Window.partitionBy(PERSON).orderBy("month")
-    active_months = (
-        shop.dated_purchases.groupBy(PERSON, times.month_number(F.col(PURCHASED_AT)).alias("month"))
-        .agg(F.max(PURCHASED_AT).alias("last_order"))
-        .select(
-            F.when(F.lag("month").over(history).isNull(), F.col("month") + 1).alias("joins"),
-            (times.month_number(F.col("last_order") + times.days(days)) + 1).alias("lapses"),
-            (F.lead("month").over(history) + 1).alias("returns"),
-        )
-    )
-    does_lapse = F.isnull("returns") | (F.col("lapses") < F.col("returns"))
-    events = (
-        (F.col("joins"), 1, 0),
-        (F.when(does_lapse, F.col("lapses")), 0, 1),
-        (F.when(does_lapse, F.col("returns")), 0, -1),
-    )
-    changes = (
-        active_months.select(
-            one_row_each(
-                {"month": month, "joined": F.lit(joined), "lapsed": F.lit(lapsed)}
-                for month, joined, lapsed in events
-            )
-        )
-        .where(F.isnotnull("month"))
-        .groupBy("month")
-        .agg(F.sum("joined").alias("joined"), F.sum("lapsed").alias("lapsed"))
-    )
-
+    changes = _monthly_changes(shop.dated_purchases, days)
     # One row per calendar month is left, so a single window partition holds them.
     calendar = Window.orderBy("month")
     levels = changes.select(
@@ -307,6 +279,38 @@ def churn_label_changes(spark: SparkSession, data_dir: str, days: int = CHURN_DA
     )
 
 
+def _monthly_changes(purchases: DataFrame, days: int) -> DataFrame:
+    """At the start of each month: the buyers newly ``joined``, and the net change in ``lapsed``."""
+    # A person has at most one row per calendar month here, so this window stays small.
+    history = Window.partitionBy(PERSON).orderBy("month")
+    active_months = (
+        purchases.groupBy(PERSON, times.month_number(F.col(PURCHASED_AT)).alias("month"))
+        .agg(F.max(PURCHASED_AT).alias("last_order"))
+        .select(
+            F.when(F.lag("month").over(history).isNull(), F.col("month") + 1).alias("joins"),
+            (times.month_number(F.col("last_order") + times.days(days)) + 1).alias("lapses"),
+            (F.lead("month").over(history) + 1).alias("returns"),
+        )
+    )
+    does_lapse = F.isnull("returns") | (F.col("lapses") < F.col("returns"))
+    events = (
+        (F.col("joins"), 1, 0),
+        (F.when(does_lapse, F.col("lapses")), 0, 1),
+        (F.when(does_lapse, F.col("returns")), 0, -1),
+    )
+    return (
+        active_months.select(
+            one_row_each(
+                {"month": month, "joined": F.lit(joined), "lapsed": F.lit(lapsed)}
+                for month, joined, lapsed in events
+            )
+        )
+        .where(F.isnotnull("month"))
+        .groupBy("month")
+        .agg(F.sum("joined").alias("joined"), F.sum("lapsed").alias("lapsed"))
+    )
+
+
 def _highest_first(shop: Shop, purchases: DataFrame, column: str, days: int) -> DataFrame:
     rates = churn_rates(label_purchases(shop, purchases, [column], days), column)
     return rates.orderBy(F.desc("churn_rate"), F.asc_nulls_last(column))

@@ -74,22 +74,27 @@ class Shop:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Shop:
+        """The shop whose tables lie in a warehouse folder."""
         return cls(Warehouse(spark, data_dir).read)
 
     @cached_property
     def orders(self) -> DataFrame:
+        """All orders, in any status."""
         return self.read(ORDERS)
 
     @cached_property
     def purchases(self) -> DataFrame:
+        """The delivered orders of known customers, with the customer's columns."""
         return resolve_purchases(self.orders, self.read(CUSTOMERS))
 
     @cached_property
     def dated_purchases(self) -> DataFrame:
+        """The purchases whose time is known."""
         return self.purchases.where(F.isnotnull(PURCHASED_AT))
 
     @cached_property
     def latest_order(self) -> DataFrame:
+        """The snapshot as a table of one row."""
         return self.orders.agg(F.max(PURCHASED_AT).alias("snap_date"))
 
     @cached_property

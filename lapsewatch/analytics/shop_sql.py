@@ -10,18 +10,22 @@ def rounded_sql(numerator: str, denominator: str, places: int) -> str:
 
 
 def percent_sql(part: str, whole: str) -> str:
+    """A percentage to two places."""
     return rounded_sql(f"100 * ({part})", whole, 2)
 
 
 def month_sql(time: str) -> str:
+    """The first instant of the month."""
     return f"date_trunc('month', {time})::TIMESTAMP"
 
 
 def micros_sql(start: str, end: str) -> str:
+    """The microseconds from one time to another."""
     return f"(epoch_us({end}) - epoch_us({start}))"
 
 
 def lapsed_sql(last_order: str, days: int | str = 180) -> str:
+    """The churn label for a last order."""
     return f"(({micros_sql(last_order, SNAPSHOT)} > {days} * {DAY}) IS TRUE)::INT"
 
 

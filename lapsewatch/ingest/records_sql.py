@@ -34,10 +34,12 @@ def _split_sql(file_choice: str) -> str:
 
 
 def text_sql(table: Table, column: str) -> str:
+    """A column's field as text."""
     return f"fields[{table.columns.index(column) + 1}]"
 
 
 def value_sql(table: Table, column: str) -> str:
+    """A column's field in its type, or null."""
     text, data_type = text_sql(table, column), table.schema[column].dataType
     if data_type == TEXT:
         return text
@@ -48,6 +50,7 @@ def value_sql(table: Table, column: str) -> str:
 
 
 def unfit_sql(table: Table, column: str) -> str:
+    """Whether a column's field is present but doesn't fit its type."""
     return f"({text_sql(table, column)} IS NOT NULL AND {value_sql(table, column)} IS NULL)"
 
 

@@ -18,6 +18,7 @@ from lapsewatch.operators.quantiles import exact_median
 from lapsewatch.operators.ranks import cut_into_parts, even_sizes
 from lapsewatch.operators.slices import sort_key
 from lapsewatch.schemas import DOUBLE, INT, LONG, PERSON, TEXT, schema
+from lapsewatch.session import background
 from lapsewatch.sources.scratch import materialize
 
 # Recency is left out on purpose: the label is defined by it, so a model would only relearn that.
@@ -35,6 +36,7 @@ class LabelCounts(NamedTuple):
 
     @classmethod
     def of(cls, people: DataFrame) -> LabelCounts:
+        """Count the labels in one pass."""
         return cls(*people.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first())
 
     def held_out(self, share: float) -> LabelCounts:
@@ -48,6 +50,7 @@ class LabelCounts(NamedTuple):
         return LabelCounts(active, places - active)
 
     def without(self, other: LabelCounts) -> LabelCounts:
+        """The persons that remain when ``other`` is taken away."""
         return LabelCounts(self.active - other.active, self.churned - other.churned)
 
     def weight(self, label: int) -> float | None:
@@ -56,6 +59,7 @@ class LabelCounts(NamedTuple):
         return sum(self) / (labels_present * self[label]) if self[label] else None
 
     def weight_column(self) -> Column:
+        """Each row's ``weight``."""
         return F.when(F.col(LABEL) == 1, self.weight(1)).otherwise(self.weight(0)).cast(DOUBLE)
 
 
@@ -71,21 +75,26 @@ class Dataset:
     @classmethod
     def from_stored(cls, features: DataFrame, hold_out: float = HOLD_OUT_SHARE) -> Dataset:
         """Fill and split stored rows of the feature view, taking the median before the split."""
-        median, counts = review_median(features), LabelCounts.of(features)
-        held_out = counts.held_out(hold_out)
-        people = with_split(features, counts, held_out)
+        with background(features.sparkSession) as start:
+            measuring = start(review_median, features)
+            counts = LabelCounts.of(features)
+            held_out = counts.held_out(hold_out)
+            people, median = with_split(features, counts, held_out), measuring.result()
         return cls(fill_gaps(people, median), median, counts.without(held_out), held_out)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Dataset:
+        """The dataset of a warehouse folder's buyers."""
         return cls.from_stored(materialize(buyer_features(Shop.open(spark, data_dir))))
 
     @property
     def train(self) -> DataFrame:
+        """The persons that models are fitted on."""
         return self.people.where(F.col("split") == "train")
 
     @property
     def test(self) -> DataFrame:
+        """The persons that are held out."""
         return self.people.where(F.col("split") == "test")
 
     @property

@@ -53,10 +53,12 @@ class Scaling:
         warehouse.replace(table, literal_rows(warehouse.spark, rows, table.schema))
 
     def scaled(self, name: str) -> Column:
+        """One column in standard deviations from its mean."""
         mean, deviation = self.figures[name]
         return (F.col(name) - mean) / deviation
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows with every measured column scaled."""
         return rows.withColumns({name: self.scaled(name) for name in self.figures})
 
 

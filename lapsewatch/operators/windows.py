@@ -64,6 +64,7 @@ def sliced_window(
         frame = window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
         return folds[name].aggregate(value).over(frame)
 
+    # For each slice of a partition that is cut: what that partition's other slices add.
     across = Window.partitionBy("_group")
     carried = (
         slices.number(rows.where(slices.may_span_slices()), "_slice")

@@ -17,7 +17,7 @@ from lapsewatch.modeling.studies import coefficient_rows, importance_rows
 from lapsewatch.operators.frames import no_rows, union_all
 from lapsewatch.plans.feature_table import current_features, source_fingerprint
 from lapsewatch.schemas import DOUBLE, LONG, PERSON, TEXT, Table, schema
-from lapsewatch.session import concurrently
+from lapsewatch.session import background, concurrently
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.scratch import (
     application_folder,
@@ -81,23 +81,20 @@ def train_models(warehouse: Warehouse, folder: Location, **forest_settings) -> b
         return False
     logistic, forest = fit_and_save(data, folder, **forest_settings)
 
-    scored = union_all(
-        model.predict(data.test).withColumn("model", F.lit(model.name))
-        for model in (logistic, forest)
-    )
-    scored = materialize(scored.select("model", LABEL, PROBABILITY, "predicted"))
-    counts = confusion_counts(scored, by=["model"])
-    summary = counts.join(hold_out_auc(scored, PROBABILITY, by=["model"]), "model").withColumn(
-        "n_train", F.lit(sum(data.train_counts)).cast(LONG)
-    )
-    details = {
-        LABEL_REPORT: report_rows(counts, by=["model"]),
-        COEFFICIENTS: coefficient_rows(spark, logistic),
-        IMPORTANCES: importance_rows(spark, forest),
-    }
     reports = Warehouse(spark, folder.path)
-    concurrently(spark, lambda table: reports.replace(table, details[table]), details)
-    reports.replace(HOLD_OUT_SUMMARY, summary, tag)
+    with background(spark) as start:
+        details = [
+            start(reports.replace, COEFFICIENTS, coefficient_rows(spark, logistic)),
+            start(reports.replace, IMPORTANCES, importance_rows(spark, forest)),
+        ]
+        scored = _score_hold_out(data, [logistic, forest])
+        counts = confusion_counts(scored, by=["model"])
+        details.append(start(reports.replace, LABEL_REPORT, report_rows(counts, by=["model"])))
+        summary = counts.join(hold_out_auc(scored, PROBABILITY, by=["model"]), "model")
+    for written in details:
+        written.result()
+    n_train = F.lit(sum(data.train_counts)).cast(LONG)
+    reports.replace(HOLD_OUT_SUMMARY, summary.withColumn("n_train", n_train), tag)
     return True
 
 
@@ -143,3 +140,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
         )
 
     return union_all(map(compare, fit_and_save(data, folder)))
+
+
+def _score_hold_out(data: Dataset, models: list[ChurnModel]) -> DataFrame:
+    scored = union_all(m.predict(data.test).withColumn("model", F.lit(m.name)) for m in models)
+    return materialize(scored.select("model", LABEL, PROBABILITY, "predicted"))

@@ -44,10 +44,12 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return self.schema.fieldNames()
 
     @property
     def mandatory(self) -> tuple[str, ...]:
+        """The columns that may not be null."""
         return self.key + self.not_null
 
     def with_columns(self, **columns: T.DataType) -> Table:

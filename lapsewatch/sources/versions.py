@@ -33,9 +33,11 @@ class Version:
 
     @property
     def is_whole(self) -> bool:
+        """Whether it makes all earlier versions unnecessary."""
         return self.kind in (TRUNCATE, REPLACE, COMPACT)
 
     def is_published(self) -> bool:
+        """Whether the write was completed."""
         return (self.location / _MARKER).exists()
 
 

@@ -55,6 +55,7 @@ class Warehouse:
         return cls(spark, out_dir, None if same else cls(spark, data_dir))
 
     def exists(self, table: Table) -> bool:
+        """Whether the folder or its base has the table."""
         return bool(self._current(table))
 
     def is_blank(self, table: Table) -> bool:
