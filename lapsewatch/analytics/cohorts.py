@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lapsewatch.analytics.shop import Shop, spend_per_order
 from lapsewatch.functions.numbers import money_sum, or_zero, percentage
 from lapsewatch.functions.times import month_label, month_number, month_of_number, month_start
-from lapsewatch.operators.slices import nulls_last
 from lapsewatch.operators.windows import sliced_window, smallest
 from lapsewatch.schemas import ITEMS, MONEY_TOTAL, PERSON, PURCHASED_AT, Table
 from lapsewatch.sources.scratch import materialize
@@ -72,12 +71,8 @@ def cohort_order_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its buyer's cohort and the months since."""
     month = month_number(F.col(PURCHASED_AT)).alias("month")
     purchases = Shop.open(spark, data_dir).purchases.select("order_id", PERSON, month)
-    in_order = [nulls_last("month"), "order_id"]
-    return (
-        sliced_window(purchases, [PERSON], in_order, before={"earlier": smallest("month")})
-        .withColumn("first", F.least("earlier", "month"))
-        .select("order_id", PERSON, *_cell())
-    )
+    placed = sliced_window(purchases, [PERSON], ["order_id"], overall={"first": smallest("month")})
+    return placed.select("order_id", PERSON, *_cell())
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ def merge(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def features(warehouse: Warehouse, args: Arguments) -> None:
-    """Publish the feature view."""
-    _deliver(publish_features(warehouse), args)
+    """Publish the feature view, replacing the earlier one."""
+    _deliver(publish_features(warehouse, rebuild=True), args)
 
 
 def train(warehouse: Warehouse, args: Arguments) -> None:

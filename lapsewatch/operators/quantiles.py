@@ -28,7 +28,7 @@ def exact_quantiles(
         by,
         [value],
         before={"below": total("count")},
-        after={"above": total("count")},
+        overall={"n_values": total("count")},
     )
     first, beyond = F.col("below"), F.col("below") + F.col("count")
 
@@ -36,7 +36,7 @@ def exact_quantiles(
         return F.max(F.when((first <= position) & (position < beyond), F.col(value)))
 
     def interpolated(share: float) -> Column:
-        position = (beyond + F.col("above") - 1) * share
+        position = (F.col("n_values") - 1) * share
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         weight = F.max(position - F.floor(position))
         return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)

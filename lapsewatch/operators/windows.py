@@ -27,7 +27,7 @@ class Fold(NamedTuple):
 
 
 def total(value: Column | str) -> Fold:
-    """The sum, 0 over no rows."""
+    """The sum; before a partition's first value it is 0."""
     return Fold(value, F.sum, lambda one, other: or_zero(one) + or_zero(other))
 
 
@@ -46,35 +46,37 @@ def sliced_window(
     partition_by: Sequence[str],
     order_by: Sequence[Column | str],
     *,
-    before: Mapping[str, Fold],
-    after: Mapping[str, Fold] | None = None,
+    before: Mapping[str, Fold] | None = None,
+    overall: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
-    """Add aggregates over the rows strictly ``before`` and strictly ``after`` each row.
+    """Add aggregates over the rows strictly ``before`` each row, and over its whole partition.
 
     ``order_by`` lists ``sort_key`` parts and must tell the rows of a partition apart.
     """
-    folds = {**before, **(after or {})}
+    before = before or {}
+    folds = {**before, **(overall or {})}
     rows = materialize(rows)
     group = sort_key(*partition_by) if partition_by else F.lit(0)
     (slices,) = choose_slices(rows, rows.count(), [sort_key(group, *order_by)])
 
     def fold_over(name: str, value: Column | str, window: WindowSpec, order: Sequence) -> Column:
-        # A frame that runs to the partition's end takes quadratic time, so it is run backwards.
-        direction = F.asc if name in before else F.desc
-        frame = window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-        return folds[name].aggregate(value).over(frame)
+        if name in before:
+            window = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return folds[name].aggregate(value).over(window)
 
-    # For each slice of a partition that is cut: what that partition's other slices add.
+    def with_carry(name: str) -> Column:
+        own, carried = F.col(name), F.col("_carry")[name]
+        return folds[name].combine(own, carried) if name in before else F.coalesce(carried, own)
+
+    # The same aggregates over the slices of each partition that a bound cuts.
     across = Window.partitionBy("_group")
-    carried = (
+    carry = F.struct(*(fold_over(name, name, across, ["_part"]).alias(name) for name in folds))
+    carries = (
         slices.number(rows.where(slices.may_span_slices()), "_slice")
         .groupBy(group.alias("_group"), F.col("_slice").alias("_part"))
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        .select(
-            "_group",
-            "_part",
-            F.struct(*(fold_over(n, n, across, ["_part"]).alias(n) for n in folds)).alias("_rest"),
-        )
+        .withColumn("_carry", carry)
+        .drop(*folds)
     )
 
     within = Window.partitionBy(*partition_by, "_slice")
@@ -82,9 +84,9 @@ def sliced_window(
     return (
         slices.number(rows, "_slice")
         .withColumns({n: fold_over(n, folds[n].value, within, order_by) for n in folds})
-        .join(F.broadcast(carried), same_part, "left")
-        .withColumns({n: folds[n].combine(F.col(n), F.col("_rest")[n]) for n in folds})
-        .drop("_slice", "_group", "_part", "_rest")
+        .join(F.broadcast(carries), same_part, "left")
+        .withColumns({name: with_carry(name) for name in folds})
+        .drop("_slice", *carries.columns)
     )
 
 

@@ -60,9 +60,9 @@ def current_features(warehouse: Warehouse) -> DataFrame:
     return buyer_features(Shop(warehouse.read))
 
 
-def publish_features(warehouse: Warehouse) -> DataFrame:
-    """Replace the stored features unless they are current, and name them ``feature_view``."""
-    if not has_current_features(warehouse):
+def publish_features(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
+    """Store the features and name them ``feature_view``; current ones stay unless ``rebuild``."""
+    if rebuild or not has_current_features(warehouse):
         with _storing_snapshot(warehouse) as tag:
             warehouse.replace(BUYER_TOTALS, buyer_totals(Shop(warehouse.read)), tag)
     features = _stored_features(warehouse)
@@ -90,7 +90,7 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame, compact: bool
 
 def feature_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each buyer's purchase features, mean review score and churn label."""
-    return publish_features(Warehouse.over(spark, data_dir, out_dir))
+    return publish_features(Warehouse.over(spark, data_dir, out_dir), rebuild=True)
 
 
 def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,19 +32,20 @@ def lopsided(spark):
 def test_a_sliced_window_equals_a_plain_one(lopsided, partition_by):
     order = Window.partitionBy(*partition_by).orderBy(F.asc_nulls_last("value"), "id")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    later = order.rowsBetween(1, Window.unboundedFollowing)
+    whole = Window.partitionBy(*partition_by)
     expected = lopsided.select(
         "*",
         F.coalesce(F.sum("value").over(earlier), F.lit(0)),
         F.max("id").over(earlier),
-        F.min("value").over(later),
+        F.min("value").over(whole),
+        F.count("*").over(whole),
     )
     sliced = sliced_window(
         lopsided,
         partition_by,
         [nulls_last("value"), "id"],
         before={"sum": total("value"), "max": largest("id")},
-        after={"min": smallest("value")},
+        overall={"min": smallest("value"), "size": total(F.lit(1))},
     )
     assert_same_rows(rows_of(sliced), rows_of(expected))
 

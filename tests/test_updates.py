@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.analytics.features import BUYER_TOTALS
+from lapsewatch.analytics.features_sql import FEATURE_VIEW_SQL
 from lapsewatch.ingest.updates import merged_orders, order_upsert
 from lapsewatch.ingest.updates_sql import ORDER_UPSERT_SQL
 from lapsewatch.plans import feature_table
@@ -44,6 +45,12 @@ def test_a_stop_before_the_refresh_never_serves_stale_features(spark, awkward_di
     assert_matches_sql(features, awkward_dir, REFRESHED_FEATURES_SQL)
 
 
+def test_publishing_again_replaces_the_feature_view(spark, small_dir, tiny_dir, tmp_path):
+    for data_dir in (small_dir, tiny_dir):
+        feature_table.feature_view(spark, data_dir, str(tmp_path))
+    assert_matches_sql(spark.table("feature_view"), tiny_dir, FEATURE_VIEW_SQL)
+
+
 def test_a_refresh_rewrites_only_the_persons_affected(spark, tmp_path):
     now = at("2021-01-01")
     shop = tiny_shop().add(
