@@ -51,7 +51,7 @@ def find_table_files(spark: SparkSession, csv_dir: str) -> dict[Table, Location]
 
 def layout_of(file: Location, table: Table) -> Table:
     """The table with its columns in the order of the file's header."""
-    first_line = file.spark.read.text(file.path).first()
+    first_line = file.spark.read.text(file.path).where("_metadata.file_block_start = 0").first()
     names = next(csv.reader(first_line)) if first_line else table.columns
     if sorted(names) != sorted(table.columns):
         raise WrongHeader(f"{file.path} must have the columns {table.columns}")

@@ -27,7 +27,10 @@ def test_records_that_span_lines_and_splits_come_back_whole(spark, settings, tmp
     write_file(tmp_path / "notes.csv", records, line_end)
 
     with settings({"spark.sql.files.maxPartitionBytes": "2500"}):
-        found = csv_files.read_records([Location(spark, tmp_path / "notes.csv")])
+        file = Location(spark, tmp_path / "notes.csv")
+        assert csv_files.layout_of(file, NOTES).columns == NOTES.columns
+        assert not csv_files.has_one_record_per_line(file, NOTES)
+        found = csv_files.read_records([file])
     header, *rest = with_fields(found, NOTES).orderBy("record_id").collect()
     assert (header.is_header, header.fields) == (True, NOTES.columns)
     assert [row.fields for row in rest if not row.is_header] == records

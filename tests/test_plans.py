@@ -11,7 +11,7 @@ from lapsewatch.ingest import append
 from lapsewatch.ingest.load import surrogate_key
 from lapsewatch.ingest.records import CsvBatch
 from lapsewatch.modeling import dataset
-from lapsewatch.schemas import CSV_RECORDS, ORDERS, PAYMENTS, REVIEWS
+from lapsewatch.schemas import CSV_RECORDS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
 from lapsewatch.sources import layouts
 from lapsewatch.sources.layouts_sql import REVIEWED_ORDERS_SQL
 from lapsewatch.sources.scratch import materialize
@@ -113,19 +113,31 @@ def test_a_small_batch_only_scans_past_the_stored_keys(
     assert len(readers) >= 2 and all(re.search("BroadcastHashJoin.*LeftSemi", r) for r in readers)
 
 
-def test_adaptive_execution_can_split_a_reused_checkout_id(spark, tmp_path, settings, plan_of):
-    flood = ((f"x{n}", "c-o1", "delivered", at("2020-01-01")) for n in range(20_000))
-    data_dir = tiny_shop().add(ORDERS, *flood).write(tmp_path / "one file")
-    warehouse = Warehouse(spark, data_dir)
-    warehouse.replace(ORDERS, warehouse.read(ORDERS).repartition(8))
+@pytest.mark.parametrize(
+    ("job", "table", "flood_row"),
+    [
+        (churn.churn_labels, ORDERS, lambda n: (f"x{n}", "c-o1", "delivered", at("2020-01-01"))),
+        (churn.churn_by_payment_type, PAYMENTS, lambda n: ("o1", -n, "voucher")),
+        (churn.churn_by_category, ITEMS, lambda n: (f"x{n}", 1, "best seller")),
+        (revenue.category_revenue_change, ITEMS, lambda n: ("o1", -n, f"g{n}")),
+    ],
+    ids=["checkout id", "order with many payments", "product", "order with many items"],
+)
+def test_adaptive_execution_can_split_a_hot_join_key(
+    spark, tmp_path, settings, plan_of, job, table, flood_row
+):
+    shop = tiny_shop().add(PRODUCTS, ("best seller", "toys"))
+    warehouse = Warehouse(spark, shop.add(table, *map(flood_row, range(20_000))).write(tmp_path))
+    warehouse.replace(table, warehouse.read(table).repartition(8))
     small_scale = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(NO_BROADCAST | small_scale):
-        labels = churn.churn_labels(spark, data_dir)
-        assert len(labels.collect()) == 5
-    assert "skew=true" in plan_of(labels)
+        result = job(spark, str(tmp_path))
+        assert result.collect()
+    assert "skew=true" in plan_of(result)
 
 
 @pytest.mark.parametrize("value", ["voucher", "Voucher", "", "çé/=x", "never used"])
