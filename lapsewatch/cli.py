@@ -214,7 +214,7 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 
 
 def _models(warehouse: Warehouse, args: Arguments) -> Location:
-    return Location(warehouse.spark, args.models) if args.models else warehouse.location / "models"
+    return Location(warehouse.spark, args.models) if args.models else warehouse.models
 
 
 def _add_settings(parser: argparse.ArgumentParser, meaning: str) -> None:

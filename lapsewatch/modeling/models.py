@@ -155,7 +155,13 @@ class Forest(ChurnModel):
         tasks = max(MIN_FOREST_TASKS, math.ceil(sum(data.train_counts) / ROWS_PER_FOREST_TASK))
         train = data.train.repartition(tasks, PERSON).sortWithinPartitions(PERSON)
         classifier = RandomForestClassifier(
-            weightCol="weight", numTrees=TREES, maxDepth=TREE_DEPTH, maxBins=SPLIT_POINTS, seed=SEED
+            weightCol="weight",
+            numTrees=TREES,
+            maxDepth=TREE_DEPTH,
+            maxBins=SPLIT_POINTS,
+            # The usual square root of the number of features; MLlib's own default rounds it up.
+            featureSubsetStrategy=str(math.isqrt(len(features))),
+            seed=SEED,
         )
         fitted = classifier.setParams(**settings).fit(_examples(train, data, features))
         # The copy sheds the training summary, which would drag the session into scoring tasks.

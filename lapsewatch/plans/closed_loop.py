@@ -48,4 +48,4 @@ def churn_closed_loop(
     warehouse = Warehouse.over(spark, data_dir, out_dir)
     copy_from_base(warehouse)
     batch = CsvBatch.open(spark, data_dir)
-    return run_loop(warehouse, batch, warehouse.location / "models", scored_at)
+    return run_loop(warehouse, batch, warehouse.models, scored_at)

@@ -83,7 +83,7 @@ def score_customers(
 ) -> DataFrame:
     """Run the scoring job on a folder of tables; pass ``scored_at=None`` for the current time."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
-    return score_warehouse(warehouse, model_folder(warehouse, model_dir), scored_at)
+    return score_warehouse(warehouse, model_folder(spark, data_dir, model_dir), scored_at)
 
 
 def top_at_risk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

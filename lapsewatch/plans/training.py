@@ -51,11 +51,17 @@ IMPORTANCES = Table("importances", schema(feature=TEXT, importance=DOUBLE))
 TRAINING_REPORTS = (HOLD_OUT_SUMMARY, LABEL_REPORT, COEFFICIENTS, IMPORTANCES)
 
 
-def model_folder(warehouse: Warehouse, model_dir: str | None) -> Location:
-    """``model_dir``, or else a folder that this application uses for exactly these tables."""
+def model_folder(spark: SparkSession, data_dir: str, model_dir: str | None) -> Location:
+    """``model_dir`` if given, else the tables' own ``models`` folder if they have one.
+
+    Failing both, it is a shared folder that this application uses for exactly these tables.
+    """
     if model_dir:
-        return Location(warehouse.spark, model_dir)
-    return application_folder(warehouse.spark) / f"models-{source_fingerprint(warehouse)}"
+        return Location(spark, model_dir)
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.models.exists():
+        return warehouse.models
+    return application_folder(spark) / f"models-{source_fingerprint(warehouse)}"
 
 
 def fit_and_save(data: Dataset, folder: Location, **forest_settings) -> list[ChurnModel]:
@@ -112,9 +118,8 @@ def train_churn_models(
     Precision, recall and F1, the coefficients and the importances are saved as tables in
     ``model_dir``.
     """
-    warehouse = Warehouse(spark, data_dir)
-    folder = model_folder(warehouse, model_dir)
-    if not train_models(warehouse, folder):
+    folder = model_folder(spark, data_dir, model_dir)
+    if not train_models(Warehouse(spark, data_dir), folder):
         return no_rows(spark, HOLD_OUT_SUMMARY.schema)
     return Warehouse(spark, folder.path).read(HOLD_OUT_SUMMARY)
 

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.session import is_local
 from lapsewatch.sources.files import Location
 
+# As fast as the default codec, which can't shrink hexadecimal ids, at little over half the size.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -57,5 +60,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     if removals := _cleanup.get():
         removals.callback(remove)
     path = (folder / "rows").path
-    rows.write.parquet(path)
+    rows.write.options(**_COMPRESSION).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

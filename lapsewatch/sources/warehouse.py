@@ -54,6 +54,11 @@ class Warehouse:
         same = Location(spark, out_dir).uri() == Location(spark, data_dir).uri()
         return cls(spark, out_dir, None if same else cls(spark, data_dir))
 
+    @property
+    def models(self) -> Location:
+        """The usual place for the models trained on these tables."""
+        return self.location / "models"
+
     def exists(self, table: Table) -> bool:
         """Whether the folder or its base has the table."""
         return bool(self._current(table))

@@ -63,7 +63,7 @@ def stream_risk_scores(
 ) -> DataFrame:
     """Keep every buyer's risk score current, training a forest first if none is saved."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
-    models = Location(spark, model_dir) if model_dir else warehouse.location / "models"
+    models = Location(spark, model_dir) if model_dir else warehouse.models
     if Forest.saved(models) is None:
         data = Dataset.open(spark, data_dir)
         if not data.can_train:

@@ -13,6 +13,7 @@ from lapsewatch.ingest import records_sql, updates_sql
 from lapsewatch.modeling.dataset import Dataset
 from lapsewatch.modeling.models import PROBABILITY, Forest
 from lapsewatch.schemas import ORDERS, PERSON, QUARANTINE
+from lapsewatch.sources.scratch import application_folder
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming import orders, reports, reports_sql, risk
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -57,6 +58,23 @@ def test_a_replayed_batch_is_neither_lost_nor_counted_twice(spark, awkward_dir,
     assert_matches_sql(result, awkward_dir, FINAL_RESULTS[job])
 
 
+def test_a_running_stream_works_off_a_backlog_file_by_file(spark, awkward_dir, tmp_path):
+    job, warehouse = reports.MONTHLY_REVENUE, Warehouse.over(spark, awkward_dir)
+    rows = awkward_shop().rows[job.source]
+    for part in range(3):
+        write_rows(tmp_path / f"{part}.parquet", job.source, rows[part::3])
+    scratch_before = set(application_folder(spark).names())
+
+    query = job.start(warehouse, str(tmp_path), every="100 milliseconds", max_batch_bytes=1)
+    try:
+        query.processAllAvailable()
+        assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+        assert_matches_sql(job.result(warehouse), awkward_dir, FINAL_RESULTS[job])
+    finally:
+        query.stop()
+    assert set(application_folder(spark).names()) - scratch_before == {warehouse.location.name}
+
+
 def test_streamed_scores_equal_those_of_a_batch_run(spark, awkward_dir, tmp_path):
     forest = Forest.fit(Dataset.open(spark, awkward_dir))
     job = risk.risk_score_job(forest)
