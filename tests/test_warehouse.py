@@ -132,3 +132,16 @@ def test_a_cluster_must_name_the_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.application_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_the_setting_keeps_one_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]",
+        applicationId="app",
+        getCheckpointDir=lambda: chosen[-1],
+        setCheckpointDir=chosen.append,
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    paths = {scratch.application_folder(session).path for _ in range(2)}
+    assert paths == {f"{chosen[1]}/lapsewatch-app"}
