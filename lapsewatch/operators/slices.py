@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from lapsewatch.functions.constants import constant, encoded
+from lapsewatch.session import shuffle_partitions
 
 # Several slices per shuffle partition even out the tasks; slices of a few rows would only add cost.
 SLICES_PER_PARTITION = 4
@@ -70,10 +71,15 @@ class Slices:
         return F.xxhash64(self.key["k0"]).isin(self.leading_hashes)
 
 
-def choose_slices(rows: DataFrame, n_rows: int, keys: Sequence[Column]) -> list[Slices]:
-    """Slices for each ``sort_key``, from one sample whose size doesn't grow with the table."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(SLICES_PER_PARTITION * partitions, n_rows // ROWS_PER_SLICE, MAX_SLICES)
+def choose_slices(
+    rows: DataFrame, n_rows: int, keys: Sequence[Column], min_rows: int | None = None
+) -> list[Slices]:
+    """Slices for each ``sort_key``, from one sample whose size doesn't grow with the table.
+
+    Wide rows deserve a smaller ``min_rows`` per slice than the usual ``ROWS_PER_SLICE``.
+    """
+    wanted = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_slices = min(wanted, n_rows // (min_rows or ROWS_PER_SLICE), MAX_SLICES)
     sample_size = SAMPLES_PER_SLICE * max(n_slices, MIN_SLICES)
     sample = rows.sample(min(1.0, sample_size / max(n_rows, 1)), seed=0)
 

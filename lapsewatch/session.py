@@ -48,6 +48,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def background(spark: SparkSession, at_once: int = 10) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts a Spark job in a thread, under the caller's job group."""

@@ -55,12 +55,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Write a new small file; an existing one is an error."""
         files, path = self._resolve()
         stream = files.create(path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 
