@@ -25,15 +25,18 @@ def _proportional(
     lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
 ) -> np.ndarray:
     """Round each length's share at random, and let the shorter lengths make up the difference."""
-    taken, available = [], int(counts @ lengths)
-    for length, count in zip(lengths.tolist(), counts.tolist()):
+    taken, available = np.zeros(len(lengths), np.int64), int(counts @ lengths)
+    for position, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist())):
         goal = max(budget - RESERVE, 0)
         share = int(count * goal / available + random.random())
         available -= length * count
         unavoidable = -((available - goal) // length)
-        taken.append(min(max(share, unavoidable), count, budget // length))
-        budget -= taken[-1] * length
-    return np.array(taken, np.int64)
+        taken[position] = fitting = min(max(share, unavoidable), count, budget // length)
+        budget -= fitting * length
+        if fitting < unavoidable:
+            # The knapsack weighs one long document too many against too few short ones.
+            break
+    return taken
 
 
 def _nearest_sum(
