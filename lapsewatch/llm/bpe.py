@@ -34,7 +34,7 @@ def encode(text: Column | str, ranks_path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        return list_array(list(map(codec().encode, texts.to_pylist())), np.int32)
+        return list_array(list(codec().encode(texts.to_pylist())), np.int32)
 
     return bpe_encode(or_empty(text))
 
@@ -57,7 +57,7 @@ def round_trip(text: Column | str, ranks_path: str | None = None) -> Column:
 
     @F.arrow_udf("ids array<int>, decoded binary")
     def bpe_round_trip(texts: pa.Array) -> pa.Array:
-        encoded = list(map(codec().encode, texts.to_pylist()))
+        encoded = list(codec().encode(texts.to_pylist()))
         fields = list_array(encoded, np.int32), pa.array(map(codec().decode, encoded), pa.binary())
         return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
 

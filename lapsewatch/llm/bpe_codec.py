@@ -11,22 +11,26 @@ from __future__ import annotations
 import base64
 import operator
 from array import array
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import regex
 
-from lapsewatch.llm.workers import Memo
+from lapsewatch.llm.workers import Memo, bundles, cut
 
 # Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern never looks behind a piece, and at most this many characters beyond its end.
 _LOOKAHEAD = 2
 
-_split = regex.compile(SPLIT_PATTERN).findall
+_NO_RANK = np.iinfo(np.int32).max
+_CHARACTERS_AT_ONCE = 1 << 19
+
+_split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
 
 Result = TypeVar("Result")
 
@@ -72,11 +76,23 @@ class BpeCodec:
         self.token_bytes = np.fromiter(map(len, self.tokens), np.int32)
         self._longest_token = int(self.token_bytes.max())
         self._codes = Memo(self._encode_piece)
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
+        pairs = [
+            (ranks[token[:at]] << 32 | ranks[token[at:]], rank)
+            for token, rank in ranks.items()
+            for at in range(1, len(token))
+            if token[:at] in ranks and token[at:] in ranks
+        ]
+        self._pairs, self._merged = np.array([*sorted(pairs), (2**63 - 1, _NO_RANK)]).T.copy()
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's token ids."""
-        segment = reduce_halves(text, self.leaf_characters, self.segment, self.join)
-        return np.frombuffer(b"".join(segment.codes), np.int32)
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Each text's token ids. The leaves of many texts are encoded together."""
+        for bundle in bundles(texts, _CHARACTERS_AT_ONCE):
+            trees = [list(map(_split, cut(text, self.leaf_characters))) for text in bundle]
+            self._codes.learn(set().union(*chain(*trees)), self._encode_pieces)
+            for leaves in trees:
+                root = reduce_halves(leaves, 1, lambda one: self.segment(*one), self.join)
+                yield np.frombuffer(b"".join(root.codes), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes | None:
         """The bytes that the ids stand for; None if one of them is not in the vocabulary."""
@@ -84,9 +100,8 @@ class BpeCodec:
             return None
         return reduce_halves(ids, self.leaf_ids, self._spell, operator.add)
 
-    def segment(self, text: str) -> Segment:
-        """Encode a text in one go."""
-        pieces = _split(text)
+    def segment(self, pieces: list[str]) -> Segment:
+        """Encode the pieces of a text."""
         return Segment(pieces, list(map(self._codes.__getitem__, pieces)))
 
     def join(self, left: Segment, right: Segment) -> Segment:
@@ -122,6 +137,47 @@ class BpeCodec:
             return array("i", [self.ranks[data]]).tobytes()
         return reduce_halves(data, self.leaf_bytes, self._merge, self._join_tokens).tobytes()
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """``_encode_piece`` for many short pieces, as rows of a matrix that loses a column a step.
+
+        A piece enters when the matrix is as narrow as it has bytes, and leaves when it has no merge
+        left. Each row has a token on either side that merges with nothing.
+        """
+        data = np.array(list(map(str.encode, pieces)), object)
+        sizes, codes = np.fromiter(map(len, data), int), np.empty(len(data), object)
+        widest, rows = sizes.max(initial=0), np.empty(0, int)
+        tokens, ranks = np.empty((0, widest + 2), int), np.empty((0, widest + 1), int)
+        for width in range(widest, 0, -1):
+            entering = np.flatnonzero(sizes == width)
+            fresh = self._byte_ids[np.frombuffer(b"".join(data[entering]), np.uint8)]
+            fresh = np.pad(fresh.reshape(-1, width), ((0, 0), (1, 1)), constant_values=_NO_RANK)
+            rows, tokens = np.append(rows, entering), np.vstack([tokens, fresh])
+            ranks = np.vstack([ranks, self._ranks_of(fresh[:, :-1], fresh[:, 1:])])
+
+            at = ranks.argmin(axis=1)
+            is_done = at == 0
+            finished = tokens[is_done, 1:-1].astype(np.int32)
+            codes[rows[is_done]] = finished.view(f"V{4 * width}").ravel().astype(object)
+            rows, tokens, ranks, at = (part[~is_done] for part in (rows, tokens, ranks, at))
+
+            each = np.arange(len(rows))
+            tokens[each, at + 1] = merged = ranks[each, at]
+            ranks[each, at - 1] = self._ranks_of(tokens[each, at - 1], merged)
+            ranks[each, at + 1] = self._ranks_of(merged, tokens[each, at + 2])
+            stays = np.arange(width + 2) != at[:, None]
+            tokens = tokens[stays].reshape(-1, width + 1)
+            ranks = ranks[stays[:, :-1]].reshape(-1, width)
+        # A piece that is a token counts as one, even if no order of merges leads to it.
+        return [
+            self._encode_piece(piece) if whole in self.ranks else code
+            for piece, whole, code in zip(pieces, data, codes)
+        ]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._merged[places], _NO_RANK)
+
     def _join_tokens(self, left: array, right: array) -> array:
         """The tokens of two neighbouring parts of one piece together.
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.bpe import shared_codec
-from lapsewatch.llm.bpe_codec import BpeCodec
 from lapsewatch.llm.corpus import or_empty, read_table
 from lapsewatch.llm.workers import list_array
 
@@ -57,13 +56,14 @@ def count_by_section(
 
     @F.arrow_udf(_COUNTS)
     def attribute_tokens(texts: pa.Array, bounds: pa.Array) -> pa.Array:
-        counted = []
-        for text, given in zip(texts.to_pylist(), bounds.to_pylist()):
+        counted, texts = [], texts.to_pylist()
+        for text, ids, given in zip(texts, codec().encode(texts), bounds.to_pylist()):
             if given is None:
                 cuts = np.unique([0, *(match.end() for match in section_ends(text)), len(text)])
                 given = cuts[:-1], cuts[1:]
             starts, ends = _disjoint(*np.clip(np.array(given, np.int64), 0, len(text)))
-            counted.append(_attribute(*token_spans(codec(), text), starts, ends, rule))
+            spans = token_spans(text, codec().token_bytes[ids])
+            counted.append(_attribute(*spans, starts, ends, rule))
         total, crossing, *per_section = zip(*counted)
         columns = [pa.array(total, pa.int64()), pa.array(crossing, pa.int64())]
         columns += [list_array(values, np.int32) for values in per_section]
@@ -106,11 +106,10 @@ def sentence_token_counts(
     return count_by_section(read_table(spark, data_dir), ranks_path=ranks_path)
 
 
-def token_spans(codec: BpeCodec, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's start and exclusive end. It spans every character of which it has a byte."""
+def token_spans(text: str, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of tokens with these byte lengths, in whole characters."""
     is_lead_byte = np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80
     characters_begun = np.cumsum(is_lead_byte, dtype=np.int32)
-    lengths = codec.token_bytes[codec.encode(text)]
     byte_ends = np.cumsum(lengths)
     return characters_begun[byte_ends - lengths] - 1, characters_begun[byte_ends - 1]
 
@@ -144,7 +143,8 @@ def _attribute(
 ) -> tuple:
     """All tokens, all crossing tokens, and the ``_SECTION_FIELDS`` of the disjoint sections."""
     # The sections and the gaps between them tile the text; stretch i starts at cuts[i].
-    cuts = np.unique(np.concatenate([[0], starts, ends, token_ends[-1:]]))
+    is_filled = ends > starts
+    cuts = np.unique(np.concatenate([[0], starts[is_filled], ends[is_filled], token_ends[-1:]]))
     first = np.searchsorted(cuts, token_starts, "right") - 1
     crossing = np.flatnonzero(token_ends > cuts[first + 1])
     owner = first.copy()
@@ -156,7 +156,7 @@ def _attribute(
         overlap -= np.maximum(cuts[touched], token_starts[crossing, None])
         owner[crossing] = last if rule == LAST else first[crossing] + overlap.argmax(axis=1)
 
-    stretch, is_filled = np.searchsorted(cuts, starts), ends > starts
+    stretch = np.searchsorted(cuts, starts)
     n_tokens, n_crossing = (
         np.bincount(owners, minlength=len(cuts))[stretch] * is_filled
         for owners in (owner, owner[crossing])

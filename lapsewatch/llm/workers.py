@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -57,19 +58,42 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def cut(text: str, size: int) -> list[str]:
+    """The text in parts of ``size`` characters, the last one shorter; at least one part."""
+    return [text[start : start + size] for start in range(0, len(text) or 1, size)]
+
+
+def bundles(texts: Iterable[str], size: int) -> Iterator[list[str]]:
+    """Consecutive texts in lists that end as soon as they hold ``size`` characters."""
+    bundle, held = [], 0
+    for text in texts:
+        bundle.append(text)
+        held += len(text)
+        if held >= size:
+            yield bundle
+            bundle, held = [], 0
+    if bundle:
+        yield bundle
+
+
 class Memo(dict):
     """A function's results for short texts. It starts afresh when full, which bounds its memory."""
 
-    def __init__(self, compute: Callable[[str], bytes], capacity: int = 400_000, longest: int = 48):
+    def __init__(self, compute: Callable[[str], bytes], capacity: int = 700_000, longest: int = 32):
         self.compute, self.capacity, self.longest = compute, capacity, longest
 
     def __missing__(self, text: str) -> bytes:
-        result = self.compute(text)
-        if len(text) <= self.longest:
-            if len(self) >= self.capacity:
-                self.clear()
-            self[text] = result
-        return result
+        if len(text) > self.longest:
+            return self.compute(text)
+        self.learn([text], lambda _: [self.compute(text)])
+        return self[text]
+
+    def learn(self, texts: Iterable[str], compute_all: Callable[[list[str]], list[bytes]]) -> None:
+        """Add the results for those of the distinct ``texts`` that are new, computed at once."""
+        if len(self) >= self.capacity:
+            self.clear()
+        new = [text for text in filterfalse(self.__contains__, texts) if len(text) <= self.longest]
+        self.update(zip(new, compute_all(new)))
 
 
 def _zipped(package: Path) -> bytes:
