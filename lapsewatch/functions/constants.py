@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -18,3 +18,8 @@ def encoded(value: Column) -> Column:
 def constant(text: str, data_type: DataType) -> Column:
     """The value that the JSON ``text`` holds. The optimizer folds it into a literal."""
     return F.from_json(F.lit(text), data_type, _LOSSLESS)
+
+
+def first_row(rows: DataFrame) -> Column:
+    """A one-row result, computed now, as a constant struct. A subquery would run in every job."""
+    return constant(rows.select(encoded(F.struct("*"))).first()[0], rows.schema)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,11 +41,15 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 @contextmanager
-def short_lived_tables() -> Iterator[None]:
-    """Remove what ``materialize`` writes within this block as soon as the block ends."""
+def short_lived_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what ``materialize`` writes within this block as soon as the block ends.
+
+    The function that this yields stores a result that is to outlast the block.
+    """
+    keep = partial(copy_context().run, materialize)
     with ExitStack() as removals:
         removals.callback(_cleanup.reset, _cleanup.set(removals))
-        yield
+        yield keep
 
 
 def materialize(rows: DataFrame) -> DataFrame:

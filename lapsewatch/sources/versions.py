@@ -65,6 +65,11 @@ class VersionedFolder:
                 return version.tag == tag
         return False
 
+    def generation(self) -> int:
+        """The number of the last write that emptied or replaced the content; 0 if there is none."""
+        resets = (v for v in reversed(self._all()) if v.kind in (TRUNCATE, REPLACE))
+        return next((version.number for version in resets if version.is_published()), 0)
+
     def superseded(self) -> list[Version]:
         """Replaced versions and abandoned writes; a write still under way is never among them."""
         live = {version.number for version in self.current()}

@@ -71,16 +71,22 @@ class Warehouse:
         """Whether all of the table was written by this class, and none is plain Parquet."""
         return all(version.number > 0 for version in self._current(table))
 
+    def versions(self, table: Table) -> list[Version]:
+        """The writes that make up the table now, oldest first. A missing table is an error."""
+        if versions := self._current(table):
+            return versions
+        raise FileNotFoundError(f"no table {table.name} in {(self.base or self).location.path}")
+
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or only those whose key occurs in ``keys``.
 
         Giving the keys here filters the stored upserts before they are merged; a later join can't.
         """
-        return self._rows(table, self._existing(table), keys)
+        return self._rows(table, self.versions(table), keys)
 
     def read_around(self, table: Table, tag: str) -> tuple[DataFrame, DataFrame]:
         """The table just before and just after a tagged append; as it is now if there is none."""
-        versions = self._existing(table)
+        versions = self.versions(table)
         writes = [(version.kind, version.tag) for version in versions]
         place = writes.index((APPEND, tag)) if (APPEND, tag) in writes else len(writes)
         return self._rows(table, versions[:place]), self._rows(table, versions[: place + 1])
@@ -137,6 +143,10 @@ class Warehouse:
         state = [version.location.state() for table in tables for version in self._current(table)]
         return hashlib.sha256(repr(state).encode()).hexdigest()[:20]
 
+    def generation(self, *tables: Table) -> int:
+        """A number that rises whenever one of the tables is emptied or replaced."""
+        return sum(self._folder(table).generation() for table in tables)
+
     def superseded(self) -> list[str]:
         """Folders that no table needs any more, for a retention policy to remove."""
         names = (name for name in self.location.names() if not name.endswith(".parquet"))
@@ -155,11 +165,6 @@ class Warehouse:
             return [Version(0, REPLACE, None, plain), *own]
         return self.base._current(table) + own if self.base else own
 
-    def _existing(self, table: Table) -> list[Version]:
-        if versions := self._current(table):
-            return versions
-        raise FileNotFoundError(f"no table {table.name} in {(self.base or self).location.path}")
-
     def _rows(
         self, table: Table, versions: list[Version], keys: DataFrame | None = None
     ) -> DataFrame:

@@ -59,13 +59,13 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A generated marketplace with a few hundred orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def market_dir() -> str:
     """A generated marketplace with a few thousand orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -90,3 +90,9 @@ def empty_dir(tmp_path_factory) -> str:
 def no_real_database(monkeypatch):
     """Keep the tests away from any database that the developer's environment names."""
     monkeypatch.delenv(URL_VARIABLE, raising=False)
+
+
+def _generated(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)

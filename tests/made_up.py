@@ -84,12 +84,18 @@ class Tables:
         state: str | None = "SP",
         payments=(),
         scores=(),
+        arrived: str | datetime | None = None,
+        promised: str | None = None,
+        zip_code: int | None = 1000,
+        product: str | None = None,
+        seller: str | None = None,
     ) -> Tables:
-        self.add(CUSTOMERS, (f"c-{order_id}", person, 1000, "town", state))
-        self.add(ORDERS, (order_id, f"c-{order_id}", status, at(time)))
+        self.add(CUSTOMERS, (f"c-{order_id}", person, zip_code, "town", state))
+        times = at(time), None, None, at(arrived), at(promised)
+        self.add(ORDERS, (order_id, f"c-{order_id}", status, *times))
         for number, amounts in enumerate(items, start=1):
             money = (amount and Decimal(amount) for amount in amounts)
-            self.add(ITEMS, (order_id, number, None, None, None, *money))
+            self.add(ITEMS, (order_id, number, product, seller, None, *money))
         self.add(PAYMENTS, *((order_id, n, kind) for n, kind in enumerate(payments, start=1)))
         return self.add(REVIEWS, *(("r", order_id, score) for score in scores))
 
