@@ -52,6 +52,16 @@ def closes_quote(line: Column) -> Column:
     return _is(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?')
 
 
+def stays_quoted(line: Column) -> Column:
+    """Whether ``line`` can start inside a quoted field and end inside that or a later one."""
+    return opens_quote(F.concat(F.lit('"'), line))
+
+
+def unquoted_commas(line: Column) -> Column:
+    """The commas outside quotes, if ``line`` starts outside them; else it is all the others."""
+    return occurrences(F.regexp_replace(line, r'"[^"]*+"?', ""), ",")
+
+
 def null_if_missing(value: Column) -> Column:
     """Null in place of any of the ``NULL_TOKENS``."""
     return F.when(~value.isin(*NULL_TOKENS), value)

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.csv_text import is_record_of, split_record, to_type
 from lapsewatch.operators.frames import any_of, first_match
-from lapsewatch.schemas import BASE_TABLES, CSV_RECORDS, ITEMS, TABLES_BY_NAME, TEXT, Table
+from lapsewatch.schemas import (
+    BASE_TABLES,
+    CSV_LINES,
+    CSV_RECORDS,
+    ITEMS,
+    TABLES_BY_NAME,
+    TEXT,
+    Table,
+)
+from lapsewatch.sources.csv_lines import records_of_lines
 from lapsewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -100,6 +109,11 @@ def conform(records: DataFrame, table: Table, full_range: bool = False) -> DataF
     return typed.withColumn("fault", fault)
 
 
+def csv_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines of raw CSV files put together as whole records, ready to be a batch."""
+    return records_of_lines(Warehouse(spark, data_dir).read(CSV_LINES))
+
+
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch's records split into fields, malformed ones flagged. Missing files are logged."""
     return CsvBatch.open(spark, data_dir).split()

@@ -204,6 +204,11 @@ CSV_RECORDS = Table(
     key=("record_id",),
 )
 
+# The physical lines of CSV files, without their line feeds; line_id rises through each file.
+CSV_LINES = Table(
+    "csv_file_lines", schema(line_id=LONG, file_name=TEXT, line_text=TEXT), key=("line_id",)
+)
+
 QUARANTINE = Table(
     "quarantine",
     schema(batch_id=TEXT, record_id=LONG, table_name=TEXT, outcome=TEXT, raw_text=TEXT),

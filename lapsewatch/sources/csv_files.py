@@ -1,30 +1,24 @@
 """Reading and writing headed CSV files of any size.
 
 Spark's CSV reader can handle a line break inside a quoted value only by giving the whole file to
-one task. Such files are therefore read as lines, in parallel, and the few records that span
+one task. Files are therefore read as lines, once and in parallel, and the few records that span
 several lines are put together again.
 """
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lapsewatch.functions import csv_text
-from lapsewatch.functions.numbers import or_zero
-from lapsewatch.operators.frames import union_all
-from lapsewatch.operators.windows import largest, sliced_window
-from lapsewatch.schemas import BASE_TABLES, TEXT, Table, schema
+from lapsewatch.functions.csv_text import split_record
+from lapsewatch.operators.frames import no_rows, union_all
+from lapsewatch.schemas import BASE_TABLES, CSV_RECORDS, Table
+from lapsewatch.sources.csv_lines import records_of_chunks
 from lapsewatch.sources.files import Location
-from lapsewatch.sources.scratch import materialize
-
-# Two quotes further apart than this are taken for two stray ones. Their lines become malformed
-# records, and the lines between them stay records of their own.
-MAX_LINES_PER_RECORD = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -38,157 +32,83 @@ class WrongHeader(ValueError):
     """A file's header doesn't name the columns of its table."""
 
 
+def list_files(spark: SparkSession, csv_dir: str) -> list[Location]:
+    """The folder's files, and folders of files, in sort order and without the hidden ones."""
+    folder = Location(spark, csv_dir)
+    return [folder / name for name in folder.names() if not name.startswith((".", "_"))]
+
+
 def find_table_files(spark: SparkSession, csv_dir: str) -> dict[Table, Location]:
     """For each table that has one, the first file (or folder of files) with its name ending."""
-    folder = Location(spark, csv_dir)
     found = {}
-    for name in folder.names():
+    for file in list_files(spark, csv_dir):
         for table in BASE_TABLES:
-            if name.endswith(table.file_ending) and not name.startswith((".", "_")):
-                found.setdefault(table, folder / name)
+            if file.name.endswith(table.file_ending):
+                found.setdefault(table, file)
     return found
 
 
-def layout_of(file: Location, table: Table) -> Table:
-    """The table with its columns in the order of the file's header."""
-    first_line = file.spark.read.text(file.path).where("_metadata.file_block_start = 0").first()
-    names = next(csv.reader(first_line)) if first_line else table.columns
-    if sorted(names) != sorted(table.columns):
-        raise WrongHeader(f"{file.path} must have the columns {table.columns}")
-    return replace(table, schema=schema(**{name: table.schema[name].dataType for name in names}))
-
-
-def has_one_record_per_line(file: Location, table: Table) -> bool:
-    """Whether every line that isn't blank is a well-formed record of the table."""
-    line = F.col("value")
-    is_whole = (line == "") | csv_text.is_record_of(line, len(table.columns))
-    return file.spark.read.text(file.path).where(~is_whole).isEmpty()
-
-
-def read_fields(file: Location, table: Table) -> DataFrame:
-    """The text ``fields`` of a file with one record per line, from Spark's own CSV reader."""
-    as_text = schema(**dict.fromkeys(table.columns, TEXT))
-    rows = file.spark.read.schema(as_text).csv(file.path, enforceSchema=False, **_DIALECT)
-    values = (csv_text.null_if_missing(F.col(name)) for name in table.columns)
-    return rows.select(F.array(*values).alias("fields"))
-
-
 def read_records(files: Sequence[Location]) -> DataFrame:
     """The unparsed records of the files, in the shape of the ``csv_records`` table.
 
-    ``record_id`` is the number of the record's first line, counted through all files. Blank
-    lines between records are skipped.
+    ``record_id`` is the number of the record's first line, counted through all files. Each file
+    in a folder has a header of its own. A byte-order mark at a file's very start is dropped.
     """
-    lines = _numbered_lines(files)
-    members = _quoted_spans(lines).select(
-        F.explode(F.sequence("start", "end")).alias("line"), "start"
-    )
-    lines = lines.join(materialize(members), "line", "left")
-
-    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    rejoined = (
-        lines.where(F.isnotnull("start"))
-        .groupBy(F.col("start").alias("line"), "file_name")
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("text"))
-    )
-    text = F.col("text")
-    without_last = F.left(text, F.length(text) - 1)
-    return (
-        lines.where(F.isnull("start") & ~text.isin("", "\r"))
-        .select(rejoined.columns)
-        .unionByName(rejoined)
-        .select(
-            F.col("line").alias("record_id"),
-            "file_name",
-            "is_header",
-            F.when(text.endswith("\r"), without_last).otherwise(text).alias("raw_text"),
-        )
-    )
-
-
-def read_batch_records(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The unparsed records of those tables' files that the folder has."""
-    files = find_table_files(spark, csv_dir)
-    if not files:
-        raise FileNotFoundError(f"{csv_dir} has no file for any table")
-    for table, file in files.items():
-        if layout_of(file, table).columns != table.columns:
-            raise WrongHeader(f"{file.path} must list its columns in the order {table.columns}")
-    return read_records(list(files.values()))
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of headed CSV files that load back unchanged; nulls are empty fields."""
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, **_DIALECT)
-
-
-def _numbered_lines(files: Sequence[Location]) -> DataFrame:
-    """Every line with its number, from its position in a split and the splits' line counts.
-
-    An *edge* is a line with an odd number of quotes: only such a line can start or end a record
-    that has several. ``earlier_edges`` counts those in the file's earlier splits.
-    """
-    lines = materialize(
+    return records_of_chunks(
         union_all(
             file.spark.read.text(file.path, lineSep="\n").select(
                 F.lit(file.name).alias("file_name"),
                 F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_block_start").alias("split"),
+                F.col("_metadata.file_block_start").alias("chunk"),
                 F.monotonically_increasing_id().alias("position"),
-                (csv_text.occurrences(F.col("value"), '"') % 2 == 1).alias("is_edge"),
                 F.col("value").alias("text"),
             )
             for file in files
         )
     )
 
-    def earlier(count: str, *partition_by: str) -> Column:
-        # The window holds one row per input split, a millionth or so of the lines.
-        in_order = Window.partitionBy(*partition_by).orderBy("path", "split")
-        return (F.sum(count).over(in_order) - F.col(count)).alias(f"earlier_{count}")
-
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(
-            F.min("position").alias("first"),
-            F.count("*").alias("lines"),
-            F.count_if("is_edge").alias("edges"),
-        )
-        .select("path", "split", "first", earlier("lines"), earlier("edges", "path"))
-    )
-    in_split = F.col("position") - F.col("first")
-    return lines.join(materialize(splits), ["path", "split"]).withColumns(
-        {
-            "line": F.col("earlier_lines") + in_split + 1,
-            "is_header": (F.col("split") == 0) & (in_split == 0),
-        }
-    )
+
+def read_folder_records(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The unparsed records of every file in a folder, whatever its name and header."""
+    if not Location(spark, csv_dir).exists():
+        raise FileNotFoundError(f"there is no folder {csv_dir}")
+    files = list_files(spark, csv_dir)
+    return read_records(files) if files else no_rows(spark, CSV_RECORDS.schema)
 
 
-def _quoted_spans(lines: DataFrame) -> DataFrame:
-    """The ``start`` and ``end`` line of every record that has several.
+def layouts_of(records: DataFrame, files: Mapping[Table, Location]) -> dict[Table, Table]:
+    """Each table with its columns in the order of its header.
 
-    Most edges can only open a quoted field or only close one. They settle the state whatever came
-    before, which keeps a stray quote from spoiling the rest of the file. An edge that could do
-    either toggles the state.
+    The headers of all files in a table's folder must agree.
     """
-    in_split = F.row_number().over(Window.partitionBy("path", "split").orderBy("line"))
-    edges = lines.where("is_edge").select(
-        "path",
-        "line",
-        (F.col("earlier_edges") + in_split).alias("edge_no"),
-        csv_text.opens_quote(F.col("text")).alias("opens"),
-        csv_text.closes_quote(F.col("text")).alias("closes"),
-    )
+    names = split_record(F.col("raw_text"))
+    extremes = records.where("is_header").groupBy("file_name").agg(F.min(names), F.max(names))
+    headers = {file_name: both for file_name, *both in extremes.collect()}
 
-    # The latest edge after which the file is certainly outside a quoted field.
-    edge_no = F.col("edge_no")
-    outside_after = F.when(~F.col("opens"), edge_no).when(~F.col("closes"), edge_no - 1)
-    before = {"outside_after": largest(outside_after), "start": largest("line")}
-    is_inside = (edge_no - 1 - or_zero("outside_after")) % 2 == 1
-    return (
-        sliced_window(edges, ["path"], ["line"], before=before)
-        .where(is_inside & F.col("closes"))
-        .select("start", F.col("line").alias("end"))
-        .where(F.col("end") - F.col("start") < MAX_LINES_PER_RECORD)
-    )
+    def layout(table: Table, file: Location) -> Table:
+        order, other = headers.get(file.name, [table.columns] * 2)
+        if order != other:
+            raise WrongHeader(f"the files in {file.path} have different headers: {order}, {other}")
+        if sorted(map(str, order)) != sorted(table.columns):
+            raise WrongHeader(f"{file.path} must have the columns {table.columns}")
+        return replace(table, schema=StructType([table.schema[name] for name in order]))
+
+    return {table: layout(table, file) for table, file in files.items()}
+
+
+def read_batch_records(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The unparsed records of those tables' files that the folder has."""
+    files = find_table_files(spark, csv_dir)
+    if not files:
+        raise FileNotFoundError(f"{csv_dir} has no file for any table")
+    records = read_records(list(files.values()))
+    for table, layout in layouts_of(records, files).items():
+        if layout.columns != table.columns:
+            path = files[table].path
+            raise WrongHeader(f"{path} must list its columns in the order {table.columns}")
+    return records
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of headed CSV files that load back unchanged; nulls are empty fields."""
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, **_DIALECT)

@@ -2,18 +2,38 @@
 
 import csv
 import random
+import re
+from itertools import groupby
 
 import pytest
 
-from lapsewatch.ingest.records import with_fields
-from lapsewatch.schemas import ITEMS, ORDERS, TEXT, Table, schema
-from lapsewatch.sources import csv_files
+from lapsewatch.ingest.records import CsvBatch, csv_file_records, with_fields
+from lapsewatch.schemas import CSV_LINES, ITEMS, ORDERS, TEXT, Table, schema
+from lapsewatch.sources import csv_files, csv_lines
 from lapsewatch.sources.files import Location
-from tests.made_up import AWKWARD_TEXTS
+from tests.compare import rows_of, sql_rows
+from tests.made_up import AWKWARD_TEXTS, write_rows
 
 NOTES = Table("notes", schema(a=TEXT, b=TEXT, c=TEXT))
 
 
+def records_in_turn(lines: list[tuple[int, str, str]]) -> list[tuple]:
+    """The records of sorted ``csv_file_lines`` rows, found by reading one line after the other."""
+    field, records = r'(?:"(?:[^"]|"")*+"|[^,"\r\n]*)', []
+    for name, own in groupby(lines, lambda line: line[1]):
+        ids, _, texts = zip(*own)
+        edges = [n for n, text in enumerate(texts) if text.count('"') % 2]
+        next_edge, whole, used = dict(zip(edges, edges[1:])), None, -1
+        for n, text in enumerate(texts):
+            if n > used and text.strip(" \t\r"):
+                joined = "\n".join(texts[n : next_edge.get(n, n) + 1])
+                if whole and whole.fullmatch(joined.removesuffix("\r")):
+                    text, used = joined, next_edge.get(n, n)
+                records.append((ids[n], name, whole is None, text.removesuffix("\r")))
+                whole = whole or re.compile(f"{field}(?:,{field}){{{text.count(',')}}}")
+    return sorted(records)
+
+
 def write_file(path, records, line_end="\n"):
     with open(path, "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([NOTES.columns, *records])
@@ -28,9 +48,8 @@ def test_records_that_span_lines_and_splits_come_back_whole(spark, settings, tmp
 
     with settings({"spark.sql.files.maxPartitionBytes": "2500"}):
         file = Location(spark, tmp_path / "notes.csv")
-        assert csv_files.layout_of(file, NOTES).columns == NOTES.columns
-        assert not csv_files.has_one_record_per_line(file, NOTES)
         found = csv_files.read_records([file])
+    assert csv_files.layouts_of(found, {NOTES: file})[NOTES].columns == NOTES.columns
     header, *rest = with_fields(found, NOTES).orderBy("record_id").collect()
     assert (header.is_header, header.fields) == (True, NOTES.columns)
     assert [row.fields for row in rest if not row.is_header] == records
@@ -46,16 +65,62 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     )
 
 
-def test_files_without_quoted_breaks_take_the_direct_way_to_the_same_values(spark, tmp_path):
+def test_quotes_blanks_and_backslashes_come_back_unchanged(spark, tmp_path):
     dice = random.Random(2)
     records = [
         ["".join(dice.choices('a ,"\\#\té', k=dice.randint(1, 5))) for _ in range(3)]
         for _ in range(2_000)
     ]
     write_file(tmp_path / "notes.csv", records, "\r\n")
-    file = Location(spark, tmp_path / "notes.csv")
-    assert csv_files.has_one_record_per_line(file, NOTES)
-    assert [row.fields for row in csv_files.read_fields(file, NOTES).collect()] == records
+    found = with_fields(csv_files.read_folder_records(spark, str(tmp_path)), NOTES)
+    assert [row.fields for row in found.orderBy("record_id").collect()[1:]] == records
+
+
+def test_sound_lines_between_two_stray_quotes_stay_records(spark, tmp_path):
+    # Two made-up corrupt lines that together would be one record of three fields.
+    lines = ["id,zip,city,state", 'a,1,"open,SP', *(f"s{n},1,town,SP" for n in range(1_000))]
+    lines.append('z,1,town,S"')
+    (tmp_path / "sellers.csv").write_text("\n".join(lines))
+    found = csv_files.read_folder_records(spark, str(tmp_path)).orderBy("record_id")
+    assert [row.raw_text for row in found.collect()] == lines
+
+
+def test_a_record_that_is_too_large_is_an_error_and_never_cut(spark, tmp_path, monkeypatch):
+    write_file(tmp_path / "notes.csv", [["1", "many\nlines\n" * 20, "x"]])
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 200)
+    with pytest.raises(csv_lines.RecordTooLarge, match="record 2 of notes.csv"):
+        csv_files.read_folder_records(spark, str(tmp_path))
+
+
+def test_stored_lines_give_the_records_of_a_sequential_reader(spark, market_dir):
+    lines = sql_rows(market_dir, "FROM csv_file_lines ORDER BY file_name, line_id")
+    found = csv_file_records(spark, market_dir)
+    assert sorted(rows_of(found)) == records_in_turn(lines)
+    assert CsvBatch(found).split().where("well_formed").count() > len(lines) / 3
+
+
+def test_lines_of_random_quotes_and_commas_as_a_table_and_as_files(spark, settings, tmp_path):
+    # Made-up files that are mostly corrupt, so that every way for quotes to pair up occurs.
+    dice, lines = random.Random(4), []
+    (tmp_path / "files").mkdir()
+    for number, header in enumerate(["a", "a,b", '"a,b,c', "a,b\r", None]):
+        pieces = (dice.choices(['"', '"', ",", "x", "\r", " "], k=n % 5) for n in range(3_000))
+        texts = ["", " \t\r", *([header, *map("".join, pieces), *['"'] * 7] if header else [])]
+        lines += [(len(lines) + n, f"{number}.csv", text) for n, text in enumerate(texts, 1)]
+        (tmp_path / "files" / f"{number}.csv").write_text("\n".join([*texts, ""]), newline="")
+
+    with_gaps = [(line_id**2, name, text) for line_id, name, text in lines]
+    write_rows(tmp_path / "csv_file_lines.parquet", CSV_LINES, dice.sample(with_gaps, len(lines)))
+    assert sorted(rows_of(csv_file_records(spark, str(tmp_path)))) == records_in_turn(with_gaps)
+    with settings({"spark.sql.files.maxPartitionBytes": "1500"}):
+        from_files = csv_files.read_folder_records(spark, str(tmp_path / "files"))
+    assert sorted(rows_of(from_files)) == records_in_turn(lines)
+
+
+def test_no_lines_give_no_records(spark, tmp_path):
+    assert csv_files.read_folder_records(spark, str(tmp_path)).collect() == []
+    write_rows(tmp_path / "csv_file_lines.parquet", CSV_LINES, [])
+    assert csv_file_records(spark, str(tmp_path)).collect() == []
 
 
 def test_each_table_takes_the_first_file_with_its_ending(spark, tmp_path):
