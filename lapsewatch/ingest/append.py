@@ -21,7 +21,7 @@ from lapsewatch.operators.integrity import key_violations, keys_named_in, missin
 from lapsewatch.operators.serial import with_serial_number
 from lapsewatch.schemas import BASE_TABLES, KEYED_REVIEWS, QUARANTINE, REVIEWS, Table
 from lapsewatch.session import background, concurrently
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.scratch import materialize, short_lived_tables
 from lapsewatch.sources.warehouse import Warehouse
 
 ORPHAN, DUPLICATE_KEY = "orphan", "duplicate_key"
@@ -34,6 +34,24 @@ def append_batch(warehouse: Warehouse, batch: CsvBatch, batch_id: str | None = N
     ``orphan``, ``duplicate_key`` and ``loaded``. A rejected parent makes its children orphans.
     """
     batch_id = batch_id or batch.content_id()
+    with short_lived_tables() as keep:
+        outcomes = _append_tables(warehouse, batch, batch_id)
+        rejected = outcomes.where(F.col("outcome") != LOADED)
+        # After a reload the same batch is judged anew, and its rejects are new ones.
+        judgement = f"{batch_id}-{warehouse.generation(*BASE_TABLES)}"
+        warehouse.append(QUARANTINE, rejected.withColumn("batch_id", F.lit(judgement)), judgement)
+        return keep(outcomes.drop("raw_text"))
+
+
+def warehouse_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the nine tables to ``out_dir`` and append the folder's ``csv_records`` to the copy."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    copy_from_base(warehouse)
+    return append_batch(warehouse, CsvBatch.open(spark, data_dir))
+
+
+def _append_tables(warehouse: Warehouse, batch: CsvBatch, batch_id: str) -> DataFrame:
+    """Append each table's sound records, and return all records with their outcome and text."""
 
     def append_table(table: Table, parent_runs: list[Future]) -> DataFrame:
         typed = conform(with_fields(batch.records_of(table), table), table)
@@ -57,17 +75,7 @@ def append_batch(warehouse: Warehouse, batch: CsvBatch, batch_id: str | None = N
     with background(warehouse.spark, at_once=len(BASE_TABLES)) as start:
         for table in BASE_TABLES:
             runs[table] = start(append_table, table, [runs[p] for p in table.parents.values()])
-        outcomes = union_all(concurrently(warehouse.spark, outcomes_of, BASE_TABLES))
-    rejected = outcomes.where(F.col("outcome") != LOADED).withColumn("batch_id", F.lit(batch_id))
-    warehouse.append(QUARANTINE, rejected, batch_id)
-    return outcomes.drop("raw_text")
-
-
-def warehouse_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the nine tables to ``out_dir`` and append the folder's ``csv_records`` to the copy."""
-    warehouse = Warehouse.over(spark, data_dir, out_dir)
-    copy_from_base(warehouse)
-    return append_batch(warehouse, CsvBatch.open(spark, data_dir))
+        return union_all(concurrently(warehouse.spark, outcomes_of, BASE_TABLES))
 
 
 def _check_keys(warehouse: Warehouse, table: Table, typed: DataFrame, batch_id: str) -> DataFrame:
@@ -96,8 +104,12 @@ def _mark_orphans(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id:
 
 
 def _mark_duplicates(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    claims = rows.where(F.isnull("fault")).select(*table.key, "record_id")
+    if table.parents:
+        # Grouping straight after the join on the parent would keep a hot parent in one task.
+        claims = materialize(claims)
     earliest = F.min("record_id").alias("earliest")
-    contested = key_violations(rows.where(F.isnull("fault")), table.key, stored, also=[earliest])
+    contested = key_violations(claims, table.key, stored, also=[earliest])
     loses = F.col("is_stored") | (F.col("record_id") > F.col("earliest"))
     marked = rows.join(materialize(contested), list(table.key), "left")
     return marked.withColumn("fault", F.coalesce("fault", F.when(loses, DUPLICATE_KEY)))

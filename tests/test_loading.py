@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from lapsewatch.ingest.append import warehouse_append
+from lapsewatch.ingest.append import append_batch, warehouse_append
 from lapsewatch.ingest.append_sql import APPEND_OUTCOMES_SQL
 from lapsewatch.ingest.load import load_warehouse, surrogate_key
 from lapsewatch.ingest.records import CsvBatch, conform_types
@@ -20,7 +20,8 @@ from lapsewatch.schemas import (
     REVIEWS,
     SELLERS,
 )
-from lapsewatch.sources.csv_files import WrongHeader, write_csv
+from lapsewatch.sources.csv_files import WrongHeader, read_batch_records, write_csv
+from lapsewatch.sources.scratch import application_folder
 from lapsewatch.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.made_up import AWKWARD_TEXTS, Tables, at, tiny_shop
@@ -102,6 +103,28 @@ def test_a_missing_file_or_wrong_header_fails_the_load_before_anything_is_reset(
     assert Warehouse(spark, warehouse_dir).read(ORDERS).count() == 9
 
 
+@pytest.mark.parametrize("city", ["town", '"new\ntown"'], ids=["plain", "with a line break"])
+def test_part_files_with_different_headers_fail_before_anything_is_reset(spark, tmp_path, city):
+    warehouse_dir = tiny_shop().write(tmp_path / "warehouse")
+    csv_dir, parts = write_files(tmp_path / "csv", {}), tmp_path / "csv" / "a_sellers_dataset.csv"
+    parts.mkdir()
+    (parts / "1.csv").write_text(f"{','.join(SELLERS.columns)}\ns1,1,{city},SP\n")
+    (parts / "2.csv").write_text(f"{','.join(reversed(SELLERS.columns))}\nSP,town,2,s2\n")
+    with pytest.raises(WrongHeader, match="different headers"):
+        load_warehouse(spark, csv_dir, warehouse_dir)
+    with pytest.raises(WrongHeader, match="different headers"):
+        read_batch_records(spark, csv_dir)
+    assert Warehouse(spark, warehouse_dir).read(ORDERS).count() == 9
+
+
+def test_a_record_of_over_a_million_lines_loads_whole(spark, tmp_path):
+    city = "first\nghost,2,town,SP" + "\n" * 1_000_001 + "last"
+    csv_dir = write_files(tmp_path / "csv", {SELLERS: [f's,1,"{city}",SP']})
+    load_warehouse(spark, csv_dir, str(tmp_path / "warehouse"))
+    sellers = Warehouse(spark, str(tmp_path / "warehouse")).read(SELLERS)
+    assert rows_of(sellers) == [("s", 1, city, "SP")]
+
+
 def test_review_keys_run_from_one_and_leave_the_rows_unchanged(spark, awkward_dir):
     keyed = sorted(rows_of(surrogate_key(spark, awkward_dir)))
     assert [row[0] for row in keyed] == list(range(1, len(keyed) + 1))
@@ -148,6 +171,22 @@ def test_a_restarted_append_stores_each_record_in_exactly_one_place(spark, awkwa
     assert None not in keys and len(set(keys)) == len(keys)
 
 
+def test_a_batch_is_judged_anew_after_a_reload_and_leaves_only_its_result(spark, tmp_path):
+    tables = Tables().csv_file("x_sellers_dataset.csv", "s,1,town,SP")
+    warehouse = Warehouse(spark, tables.write(tmp_path / "warehouse"))
+    batch = CsvBatch.open(spark, warehouse.location.path)
+    scratch_before = set(application_folder(spark).names())
+    assert append_batch(warehouse, batch).first().outcome == "loaded"
+    assert len(set(application_folder(spark).names()) - scratch_before) == 1
+
+    csv_dir = write_files(tmp_path / "csv", {SELLERS: ["s,2,city,RJ"]})
+    load_warehouse(spark, csv_dir, warehouse.location.path)
+    for _ in range(2):
+        assert append_batch(warehouse, batch).first().outcome == "duplicate_key"
+        rejected = warehouse.read(QUARANTINE).select("outcome", "raw_text")
+        assert rows_of(rejected) == [("duplicate_key", "s,1,town,SP")]
+
+
 def test_an_append_fails_if_a_table_grew_by_the_wrong_number(spark, tmp_path, monkeypatch):
     data_dir = Tables().csv_file("x_sellers_dataset.csv", "s,1,town,SP").write(tmp_path)
     append = Warehouse.append

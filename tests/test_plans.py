@@ -20,6 +20,11 @@ from tests.compare import assert_matches_sql
 from tests.made_up import at, tiny_shop
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+PLAIN_AND_SMALL = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -129,17 +134,34 @@ def test_adaptive_execution_can_split_a_hot_join_key(
     shop = tiny_shop().add(PRODUCTS, ("best seller", "toys"))
     warehouse = Warehouse(spark, shop.add(table, *map(flood_row, range(20_000))).write(tmp_path))
     warehouse.replace(table, warehouse.read(table).repartition(8))
-    small_scale = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(NO_BROADCAST | small_scale):
+    with settings(NO_BROADCAST | PLAIN_AND_SMALL):
         result = job(spark, str(tmp_path))
         assert result.collect()
     assert "skew=true" in plan_of(result)
 
 
+def test_an_append_splits_an_order_that_holds_all_payments_of_a_batch(
+    spark, tmp_path, settings, plan_of, monkeypatch
+):
+    payments = [*(f"o1,{-n},voucher,1,1.00" for n in range(20_000)), "unknown,1,voucher,1,1.00"]
+    shop = tiny_shop().csv_file("x_order_payments_dataset.csv", *payments)
+    warehouse, steps = Warehouse(spark, shop.write(tmp_path)), []
+    warehouse.replace(CSV_RECORDS, warehouse.read(CSV_RECORDS).repartition(8))
+
+    def note_final_plan(rows):
+        if "payment_sequential" in rows.columns:
+            steps.append(rows)
+            rows.collect()
+        return materialize(rows)
+
+    monkeypatch.setattr(append, "materialize", note_final_plan)
+    with settings(NO_BROADCAST | PLAIN_AND_SMALL):
+        append.append_batch(warehouse, CsvBatch(warehouse.read(CSV_RECORDS)))
+    final_plans = "".join(plan_of(rows).partition("== Initial Plan")[0] for rows in steps)
+    joins_on_order = re.findall(r"Join(\S*) \[order_id#\d+\]", final_plans)
+    assert joins_on_order and set(joins_on_order) == {"(skew=true)"}
+
+
 @pytest.mark.parametrize("value", ["voucher", "Voucher", "", "çé/=x", "never used"])
 def test_a_lookup_reads_one_folder_of_a_complete_copy(spark, awkward_dir, plan_of, value):
     warehouse = Warehouse.over(spark, awkward_dir)
