@@ -64,7 +64,7 @@ def _store_versions(warehouse: Warehouse, changed: DataFrame, tag: str) -> None:
 ORDER_INGEST = StreamJob(
     "order_ingest",
     CSV_RECORDS,
-    outputs=(INGESTED_ORDERS, QUARANTINE),
+    outputs=(INGESTED_ORDERS,),
     prepare=_order_records,
     apply=_file_records,
     result=lambda warehouse: warehouse.read(INGESTED_ORDERS),

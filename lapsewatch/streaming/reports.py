@@ -127,6 +127,7 @@ MONTHLY_REVENUE = StreamJob(
     prepare=only("order_id", "price", "freight_value"),
     apply=_add_items,
     result=lambda warehouse: warehouse.read(REVENUE_BY_MONTH),
+    joins=(ORDERS,),
 )
 
 REVIEW_FEATURES = StreamJob(
@@ -136,6 +137,7 @@ REVIEW_FEATURES = StreamJob(
     prepare=only("order_id", "review_score"),
     apply=_add_reviews,
     result=_review_features,
+    joins=(ORDERS, CUSTOMERS),
 )
 
 CHURN_LABELS = StreamJob(
@@ -145,6 +147,7 @@ CHURN_LABELS = StreamJob(
     prepare=only("customer_id", "order_status", PURCHASED_AT),
     apply=_add_purchases,
     result=_labels,
+    joins=(CUSTOMERS,),
 )
 
 COHORT_RETENTION = StreamJob(
@@ -154,6 +157,7 @@ COHORT_RETENTION = StreamJob(
     prepare=only("customer_id", "order_status", PURCHASED_AT),
     apply=_add_to_cohorts,
     result=lambda warehouse: with_retention(warehouse.read(COHORT_CELLS)),
+    joins=(CUSTOMERS,),
 )
 
 

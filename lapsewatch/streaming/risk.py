@@ -19,7 +19,7 @@ from lapsewatch.modeling.dataset import Dataset
 from lapsewatch.modeling.models import PROBABILITY, Forest
 from lapsewatch.operators.frames import no_rows
 from lapsewatch.plans.scoring import RISK
-from lapsewatch.schemas import CUSTOMERS, DOUBLE, ORDERS, PERSON
+from lapsewatch.schemas import CUSTOMERS, DOUBLE, ITEMS, ORDERS, PERSON, REVIEWS
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.runner import StreamJob, add_to_stored, only
@@ -50,6 +50,7 @@ def risk_score_job(forest: Forest) -> StreamJob:
         prepare=only(*SALE_COLUMNS),
         apply=rescore,
         result=current_scores,
+        joins=(CUSTOMERS, ITEMS, REVIEWS),
     )
 
 

@@ -3,13 +3,18 @@
 A job that joins its stream with stored tables does so inside ``foreachBatch``. There a micro-batch
 can be aggregated before the join, and adaptive execution can split a hot key; a stream-static
 join ahead of a stateful operator allows neither. The running totals live in the output table
-itself. Each write is tagged with its micro-batch, so a replayed batch is not counted twice.
+itself. They belong to one checkpoint: a new checkpoint empties them first, and each write is
+tagged with its checkpoint and micro-batch, so a replayed batch is not counted twice.
 
 No job has a watermark: orders arrive months late and still count.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -18,14 +23,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.schemas import Table
-from lapsewatch.session import is_local
+from lapsewatch.session import is_local, shuffle_partitions
 from lapsewatch.sources.scratch import materialize, short_lived_tables
+from lapsewatch.sources.versions import REPLACE, UPSERT, Version, VersionedFolder
 from lapsewatch.sources.warehouse import Warehouse
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
 # A cluster may still be growing when a stream starts, so its cores count as at least this many.
 MIN_CLUSTER_CORES = 2_048
+# Streams drop no late row, so their state must be free to outgrow the heap. A session's own
+# choice of store wins.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class NotStreamable(ValueError):
+    """A table's files are not simply its rows."""
 
 
 @dataclass(frozen=True)
@@ -33,7 +51,8 @@ class StreamJob:
     """A stream of ``source`` rows that keeps tables in a warehouse current.
 
     ``prepare`` runs on the stream, ``apply`` writes one micro-batch under a tag, and ``result``
-    reads the current answer at any time, also while the stream runs. ``has_state`` says that
+    reads the current answer at any time, also while the stream runs. ``outputs`` are the tables
+    that are the job's alone, and ``joins`` those that it looks rows up in. ``has_state`` says that
     ``prepare`` uses Spark's state store.
     """
 
@@ -43,6 +62,7 @@ class StreamJob:
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Warehouse, DataFrame, str], None]
     result: Callable[[Warehouse], DataFrame]
+    joins: tuple[Table, ...] = ()
     has_state: bool = False
 
     def start(
@@ -51,39 +71,60 @@ class StreamJob:
         landing: str,
         every: str | None = None,
         max_batch_bytes: int = MAX_BATCH_BYTES,
+        origin: str = "",
     ) -> StreamingQuery:
         """Follow the Parquet files in ``landing`` from where the last run stopped.
 
         With ``every``, such as ``"5 minutes"``, the query keeps running; without, it ends once
-        it has caught up.
+        it has caught up. If an ``origin`` is given and the last run had another, it starts over.
         """
+        checkpoint = self._checkpoint(warehouse, origin)
 
         def write_batch(rows: DataFrame, number: int) -> None:
             with short_lived_tables():
-                self.apply(warehouse, rows, f"{self.name}-{number}")
+                self.apply(warehouse, rows, f"{self.name}-{checkpoint.tag}-{number}")
 
-        for table in self.outputs:
-            if not warehouse.exists(table):
-                warehouse.truncate(table)
+        # By default the source would pass over files that are a week older than the newest.
         reader = warehouse.spark.readStream.schema(self.source.schema)
-        stream = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(landing)
+        stream = reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
         writer = (
-            self.prepare(stream)
+            self.prepare(stream.parquet(landing))
             .writeStream.outputMode("update")
             .foreachBatch(write_batch)
-            .option("checkpointLocation", (warehouse.location / "checkpoints" / self.name).path)
+            .option("checkpointLocation", checkpoint.location.path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _state_partitions(warehouse.spark) if self.has_state else nullcontext():
+        with _state_settings(warehouse.spark) if self.has_state else nullcontext():
             return writer.start()
 
     def catch_up(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-        """Stream all that has arrived in ``<data_dir>/<source>.parquet`` and return the result."""
+        """Stream all files of the stored source table that are new, and return the result.
+
+        The job starts over if that table was rewritten, or one that it joins has changed, so the
+        result always equals that of a batch job. A table with pending upserts is refused.
+        """
         warehouse = Warehouse.over(spark, data_dir, out_dir)
-        # As a pattern the path may also name a single file, which the source otherwise refuses.
-        self.start(warehouse, f"{data_dir}/{{{self.source.name}.parquet}}").awaitTermination()
+        versions = warehouse.versions(self.source)
+        if any(version.kind == UPSERT for version in versions):
+            raise NotStreamable(f"{self.source.name} has pending upserts; compact it first")
+        # A folder may gain files, while a single file can change only by being rewritten.
+        first, joined = versions[0].location, warehouse.fingerprint(*self.joins)
+        state = first.state() if first.is_file() else first.uri(), joined
+        origin = hashlib.sha256(repr(state).encode()).hexdigest()[:12]
+        self.start(warehouse, _pattern_of(versions), origin=origin).awaitTermination()
         return self.result(warehouse)
 
+    def _checkpoint(self, warehouse: Warehouse, origin: str) -> Version:
+        """The checkpoint to go on from. A new one counts only once the outputs are empty."""
+        checkpoints = VersionedFolder(warehouse.location / f"{self.name}_checkpoint")
+        for last in checkpoints.current():
+            if last.tag.startswith(origin):
+                return last
+        with checkpoints.writing(REPLACE, origin + uuid.uuid4().hex[:12]) as new:
+            for table in self.outputs:
+                warehouse.truncate(table)
+        return new
+
 
 def only(*columns: str) -> Callable[[DataFrame], DataFrame]:
     """A ``prepare`` step that narrows the scan, which a later step in ``foreachBatch`` can't."""
@@ -107,19 +148,32 @@ def add_to_stored(
     return add_up(known.select(increments.columns).unionByName(increments))
 
 
+def _pattern_of(versions: list[Version]) -> str:
+    """One path pattern for exactly these files and folders, as the file source needs it."""
+    paths = [re.sub(r"([\\{}\[\]*?,])", r"\\\1", version.location.uri()) for version in versions]
+    parent = os.path.commonprefix(paths).rpartition("/")[0]
+    return parent + "/{" + ",".join(path[len(parent) + 1 :] for path in paths) + "}"
+
+
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts in this block have no more partitions than there are cores.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts in this block its state store, and a partition per core at most.
 
     Every state partition commits in every micro-batch, so the many that suit a batch job would
-    slow a stream down. The query keeps the number; the session gets its own back.
+    slow a stream down. The query keeps these settings; the session gets its own back.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     if not is_local(spark):
         cores = max(cores, MIN_CLUSTER_CORES)
-    spark.conf.set(setting, min(int(usual), cores))
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_STORE.items()}
+    settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, usual)
+        for name, value in earlier.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, and survive a stop at any write."""
 
+import os
 import random
 from dataclasses import replace
 
@@ -12,12 +13,14 @@ from lapsewatch.analytics.shop import Shop
 from lapsewatch.ingest import records_sql, updates_sql
 from lapsewatch.modeling.dataset import Dataset
 from lapsewatch.modeling.models import PROBABILITY, Forest
-from lapsewatch.schemas import ORDERS, PERSON, QUARANTINE
+from lapsewatch.plans.scoring import score_customers
+from lapsewatch.schemas import CUSTOMERS, ITEMS, ORDERS, PERSON, QUARANTINE
 from lapsewatch.sources.scratch import application_folder
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming import orders, reports, reports_sql, risk
+from lapsewatch.streaming.runner import STATE_STORE, NotStreamable
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.made_up import Tables, at, awkward_shop, write_rows
+from tests.made_up import Tables, at, awkward_shop, tiny_shop, write_rows
 from tests.stops import Stop, stopping_before
 
 FINAL_RESULTS = {
@@ -58,6 +61,77 @@ def test_a_replayed_batch_is_neither_lost_nor_counted_twice(spark, awkward_dir,
     assert_matches_sql(result, awkward_dir, FINAL_RESULTS[job])
 
 
+@pytest.mark.parametrize("job", FINAL_RESULTS, ids=lambda job: job.name)
+def test_a_stored_table_is_streamed_whole_and_once(spark, awkward_dir, tmp_path, job):
+    folder, rows = str(tmp_path / "shop, new"), awkward_shop().rows[job.source]
+    warehouse, given = Warehouse(spark, folder), Warehouse(spark, awkward_dir)
+    for table in job.joins:
+        warehouse.replace(table, given.read(table))
+
+    for half, write in enumerate((warehouse.replace, warehouse.append)):
+        write_rows(tmp_path / f"{half}.parquet", job.source, rows[half::2])
+        write(job.source, spark.read.parquet(str(tmp_path / f"{half}.parquet")))
+        resumed = job.catch_up(spark, folder, folder)
+    assert_matches_sql(resumed, awkward_dir, FINAL_RESULTS[job])
+    assert len((warehouse.location / f"{job.name}_checkpoint").names()) == 1
+    over_earlier_totals = job.catch_up(spark, folder, None)
+    assert_matches_sql(over_earlier_totals, awkward_dir, FINAL_RESULTS[job])
+
+
+def test_a_stream_follows_appends_to_plain_tables_and_starts_over_after_a_rewrite(spark, tmp_path):
+    folders = tiny_shop().write(tmp_path / "plain"), str(tmp_path / "out")
+    warehouse = Warehouse.over(spark, *folders)
+    later = Warehouse(spark, Tables().order("o10", "G", "2020-12-01").write(tmp_path / "later"))
+
+    def purchases():
+        return sum(row.purchases for row in reports.stream_churn_labels(spark, *folders).collect())
+
+    warehouse.append(ORDERS, later.read(ORDERS))
+    assert purchases() == 8
+    warehouse.append(CUSTOMERS, later.read(CUSTOMERS))
+    assert purchases() == 9
+    warehouse.replace(ORDERS, later.read(ORDERS))
+    assert purchases() == 1
+
+
+def test_a_missing_source_or_pending_upserts_are_errors(spark, tiny_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="shop_orders"):
+        reports.stream_churn_labels(spark, str(tmp_path))
+    warehouse = Warehouse.over(spark, tiny_dir, str(tmp_path))
+    warehouse.upsert(ORDERS, warehouse.read(ORDERS).limit(1))
+    with pytest.raises(NotStreamable, match="compact"):
+        reports.stream_churn_labels(spark, tiny_dir, str(tmp_path))
+
+
+def test_a_file_with_an_old_date_still_counts(spark, tiny_dir, tmp_path):
+    job, warehouse = reports.MONTHLY_REVENUE, Warehouse.over(spark, tiny_dir)
+    first, *others = tiny_shop().rows[ITEMS]
+    deliver(job, warehouse, tmp_path, others)
+    write_rows(tmp_path / "restored.parquet", ITEMS, [first])
+    os.utime(tmp_path / "restored.parquet", (10**9, 10**9))
+    job.start(warehouse, str(tmp_path)).awaitTermination()
+    assert_matches_sql(job.result(warehouse), tiny_dir, FINAL_RESULTS[job])
+
+
+def test_state_is_kept_off_the_heap_on_a_session_without_settings(spark, awkward_dir, tmp_path):
+    job, plain = orders.ORDER_STATE, spark.newSession()
+    write_rows(tmp_path / "1.parquet", job.source, awkward_shop().rows[job.source])
+    query = job.start(Warehouse.over(plain, awkward_dir), str(tmp_path))
+    query.awaitTermination()
+    stores = query.lastProgress.stateOperators
+    assert stores and all("rocksdbPutCount" in store.customMetrics for store in stores)
+    assert not any(plain.conf.get(name, None) for name in STATE_STORE)
+
+
+def test_the_risk_stream_trains_saves_and_scores_as_a_batch_run_does(spark, small_dir, tmp_path):
+    streamed = risk.stream_risk_scores(spark, small_dir, model_dir=str(tmp_path))
+    scores = score_customers(spark, small_dir, model_dir=str(tmp_path)).drop("scored_at")
+    features = buyer_features(Shop.open(spark, small_dir))
+    totals = features.select(PERSON, "order_count", "total_spend")
+    assert streamed.count() > 100
+    assert_same_rows(rows_of(streamed), rows_of(totals.join(scores, PERSON)))
+
+
 def test_a_running_stream_works_off_a_backlog_file_by_file(spark, awkward_dir, tmp_path):
     job, warehouse = reports.MONTHLY_REVENUE, Warehouse.over(spark, awkward_dir)
     rows = awkward_shop().rows[job.source]
