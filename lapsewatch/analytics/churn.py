@@ -13,8 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.analytics.features import buyer_features
-from lapsewatch.analytics.shop import CHURN_DAYS, Shop, is_churned, item_spend, resolve_purchases
+from lapsewatch.analytics.shop import (
+    CHURN_DAYS,
+    SALE_COLUMNS,
+    Shop,
+    is_churned,
+    item_spend,
+    resolve_purchases,
+)
 from lapsewatch.functions import times
+from lapsewatch.functions.constants import first_row
 from lapsewatch.functions.numbers import money_sum, or_zero, percentage
 from lapsewatch.ingest.updates import newest_versions
 from lapsewatch.operators.frames import one_row_each
@@ -31,6 +39,7 @@ from lapsewatch.schemas import (
     PURCHASED_AT,
     SELLERS,
 )
+from lapsewatch.sources.scratch import materialize
 
 INACTIVITY_WINDOWS = (30, 60, 90, 180, 270, 365)
 VERY_LATE_AFTER_DAYS = 7
@@ -252,29 +261,30 @@ def churn_label_changes(spark: SparkSession, data_dir: str, days: int = CHURN_DA
     customers and one grouping give both labels.
     """
     shop = Shop.open(spark, data_dir)
-    updated = newest_versions(shop.read(ORDER_UPDATES))
-    stored = shop.orders.join(updated.select("order_id", "update_id"), "order_id", "left")
+    sides = ("before", "after")
+    updated = newest_versions(shop.read(ORDER_UPDATES)).select(*SALE_COLUMNS, "update_id")
+    updated = materialize(updated)
+    changed_ids = updated.select("order_id", "update_id")
+    stored = shop.orders.select(*SALE_COLUMNS).join(changed_ids, "order_id", "left")
     old = stored.withColumns({"before": F.lit(True), "after": F.isnull("update_id")})
-    new = updated.drop("updated_at").withColumns({"before": F.lit(False), "after": F.lit(True)})
-    versions = old.unionByName(new)
-    snapshots = {
-        "before": shop.snapshot,
-        "after": versions.where("after").agg(F.max(PURCHASED_AT)).scalar(),
-    }
+    new = updated.withColumns({"before": F.lit(False), "after": F.lit(True)})
+    versions = materialize(old.unionByName(new).drop("order_id", "update_id"))
 
     def last_order(side: str) -> Column:
         return F.max(F.when(F.col(side), F.col(PURCHASED_AT))).alias(f"last_order_{side}")
 
+    snapshots = first_row(versions.agg(*map(last_order, sides)))
+
     def state(side: str) -> Column:
-        label = is_churned(F.col(f"last_order_{side}"), snapshots[side], days)
+        label = is_churned(F.col(f"last_order_{side}"), snapshots[f"last_order_{side}"], days)
         name = F.when(~F.col(side), "none").when(label == 1, "churned").otherwise("active")
         return name.alias(f"state_{side}")
 
     return (
         resolve_purchases(versions, shop.read(CUSTOMERS))
         .groupBy(PERSON)
-        .agg(*(F.bool_or(side).alias(side) for side in snapshots), *map(last_order, snapshots))
-        .select(PERSON, *map(state, snapshots), "last_order_before", "last_order_after")
+        .agg(*(F.bool_or(side).alias(side) for side in sides), *map(last_order, sides))
+        .select(PERSON, *map(state, sides), "last_order_before", "last_order_after")
         .where(F.col("state_before") != F.col("state_after"))
     )
 

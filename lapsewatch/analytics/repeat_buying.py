@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.analytics.shop import CHURN_DAYS, Shop, resolve_purchases
+from lapsewatch.analytics.shop import CHURN_DAYS, Shop
 from lapsewatch.functions.numbers import percentage, rounded_ratio
 from lapsewatch.functions.times import SECONDS_PER_DAY, seconds_between, whole_days_between
 from lapsewatch.operators.quantiles import exact_quantiles
 from lapsewatch.operators.slices import nulls_last
 from lapsewatch.operators.windows import largest, sliced_window, total, with_row_number
-from lapsewatch.schemas import CUSTOMERS, PERSON, PURCHASED_AT
+from lapsewatch.schemas import PERSON, PURCHASED_AT
 from lapsewatch.sources.scratch import materialize
 
 
@@ -36,16 +36,15 @@ def order_sequence(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     They are among the last ``k`` purchases of the ``k`` most frequent buyers, so only those are
     numbered, counting down from the buyer's total.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data_dir).with_stored_purchases()
     regulars = _order_counts(shop).orderBy(F.desc("order_count"), PERSON).limit(k)
-    their_checkouts = shop.read(CUSTOMERS).join(F.broadcast(regulars), PERSON)
     # With the filter below, each task keeps only k rows per person before the window's shuffle.
     latest_first = Window.partitionBy(PERSON).orderBy(
         F.desc_nulls_first(PURCHASED_AT), F.desc("order_id")
     )
     number = (F.col("order_count") - F.col("from_end") + 1).alias("order_seq")
     return (
-        resolve_purchases(shop.orders, their_checkouts)
+        shop.purchases.join(F.broadcast(regulars), PERSON)
         .withColumn("from_end", F.row_number().over(latest_first))
         .where(F.col("from_end") <= k)
         .select(PERSON, "order_id", PURCHASED_AT, number)
