@@ -58,15 +58,15 @@ def rfm_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     if k < 2:
         return points.select(PERSON, *AXES, F.lit(1).alias("cluster_no"))
 
-    to_beat = _measure(points, scaling, F.col("segment")).squared_error
-    tried = []
+    # Fewer clusters than segments can't be asked to match them. The margin is for rounding.
+    segments = _measure(points, scaling, F.col("segment"))
+    to_beat = segments.squared_error + 1e-9 if k >= len(segments.in_order) else float("inf")
     for centres in _fitted_centres(distinct, k):
-        tried.append(_measure(points, scaling, _nearest(scaling, centres)))
-        if len(tried[-1].in_order) == k and tried[-1].squared_error <= to_beat:
-            break
-    best = min(tried, key=lambda grouping: (-len(grouping.in_order), grouping.squared_error))
-    number = F.array_position(F.lit(best.in_order), best.group).cast("int")
-    return points.select(PERSON, *AXES, number.alias("cluster_no"))
+        found = _measure(points, scaling, _nearest(scaling, centres))
+        if len(found.in_order) == k and found.squared_error <= to_beat:
+            number = F.array_position(F.lit(found.in_order), found.group).cast("int")
+            return points.select(PERSON, *AXES, number.alias("cluster_no"))
+    raise RuntimeError(f"none of {MAX_STARTS} starts gave {k} clusters as tight as the segments")
 
 
 def _fitted_centres(distinct: DataFrame, k: int) -> Iterator[list[list[float]]]:
