@@ -95,29 +95,21 @@ def cohort_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None
     are null. The same matrix with one column per offset is published as ``cohort_matrix_wide``.
     """
     warehouse = Warehouse.over(spark, data_dir, out_dir)
-    cells = materialize(_retention(Shop(warehouse.read).dated_purchases))
-    offsets = sorted(cells.where("months_since > 0").agg(F.collect_set("months_since")).first()[0])
-    by_offset = F.map_from_entries(F.collect_list(F.struct("months_since", "pct_retained")))
-    all_offsets = F.lit(offsets).cast("array<int>")
-    matrix = (
-        cells.groupBy("cohort_date")
-        .agg(by_offset.alias("by_offset"))
-        .select(
-            "cohort_date",
-            all_offsets.alias("offsets"),
-            F.transform(all_offsets, lambda n: F.col("by_offset")[n]).alias("pct_retained"),
-        )
-        .orderBy("cohort_date")
-    )
-
-    columns = (F.col("pct_retained")[i].alias(f"month_{n}") for i, n in enumerate(offsets))
-    wide = matrix.select("cohort_date", *columns)
-    table = Table(WIDE_MATRIX, wide.schema, key=("cohort_date",))
-    warehouse.replace(table, wide)
-    warehouse.read(table).createOrReplaceTempView(table.name)
+    matrix, wide = _matrices(Shop(warehouse.read))
+    warehouse.read(_store_wide(warehouse, wide)).createOrReplaceTempView(WIDE_MATRIX)
     return matrix
 
 
+def cohort_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention matrix with one column per offset, for spreadsheets and plotting tools."""
+    return _matrices(Shop.open(spark, data_dir))[1]
+
+
+def store_wide_matrix(warehouse: Warehouse) -> Table:
+    """Write the wide matrix of the warehouse's purchases, and return its table."""
+    return _store_wide(warehouse, _matrices(Shop(warehouse.read))[1])
+
+
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime-value curves: each cohort's revenue per offset, in total so far and per buyer."""
     shop = Shop.open(spark, data_dir)
@@ -142,6 +134,32 @@ def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("value_per_customer", per_buyer)
 
 
+def _matrices(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """The retention matrix with its percentages in an array, and with a column for each."""
+    cells = materialize(_retention(shop.dated_purchases))
+    offsets = sorted(cells.where("months_since > 0").agg(F.collect_set("months_since")).first()[0])
+    by_offset = F.map_from_entries(F.collect_list(F.struct("months_since", "pct_retained")))
+    all_offsets = F.lit(offsets).cast("array<int>")
+    matrix = (
+        cells.groupBy("cohort_date")
+        .agg(by_offset.alias("by_offset"))
+        .select(
+            "cohort_date",
+            all_offsets.alias("offsets"),
+            F.transform(all_offsets, lambda n: F.col("by_offset")[n]).alias("pct_retained"),
+        )
+        .orderBy("cohort_date")
+    )
+    columns = (F.col("pct_retained")[i].alias(f"month_{n}") for i, n in enumerate(offsets))
+    return matrix, matrix.select("cohort_date", *columns)
+
+
+def _store_wide(warehouse: Warehouse, wide: DataFrame) -> Table:
+    table = Table(WIDE_MATRIX, wide.schema, key=("cohort_date",))
+    warehouse.replace(table, wide)
+    return table
+
+
 def _retention(purchases: DataFrame) -> DataFrame:
     return with_retention(count_cells(active_months(purchases)))
 

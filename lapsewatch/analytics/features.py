@@ -3,6 +3,9 @@
 Features are derived from *buyer totals*: sums, counts and extreme times. Totals of two sets of
 orders add up and don't depend on the snapshot, so they can be stored and updated person by
 person, while recency and the label are worked out when they are read.
+
+Published totals are tagged with a fingerprint of the tables that they came from. Readers use them
+while the fingerprint holds and otherwise start from the base tables, so they are never out of date.
 """
 
 from __future__ import annotations
@@ -11,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.analytics.shop import CHURN_DAYS, Shop, is_churned, spend_per_order
+from lapsewatch.functions.constants import first_row
 from lapsewatch.functions.numbers import money_sum
 from lapsewatch.functions.times import whole_days_between
 from lapsewatch.schemas import (
+    CUSTOMERS,
     ITEMS,
     LONG,
     MONEY_TOTAL,
+    ORDERS,
     PERSON,
     PURCHASED_AT,
     REVIEWS,
@@ -26,6 +32,7 @@ from lapsewatch.schemas import (
     schema,
 )
 from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.warehouse import Warehouse
 
 BUYER_TOTALS = Table(
     "buyer_totals",
@@ -40,6 +47,8 @@ BUYER_TOTALS = Table(
     ),
     key=(PERSON,),
 )
+FEATURE_SNAPSHOT = Table("feature_snapshot", schema(snap_date=TIME))
+FEATURE_SOURCES = (ORDERS, CUSTOMERS, ITEMS, REVIEWS)
 
 
 def buyer_totals(shop: Shop) -> DataFrame:
@@ -114,6 +123,34 @@ def buyer_features(shop: Shop, days: int = CHURN_DAYS) -> DataFrame:
     return features_from_totals(buyer_totals(shop), shop.snapshot, days)
 
 
+def source_fingerprint(warehouse: Warehouse) -> str:
+    """A text that changes whenever the features may have."""
+    return warehouse.fingerprint(*FEATURE_SOURCES)
+
+
+def has_current_features(warehouse: Warehouse) -> bool:
+    """Whether the published totals match the base tables."""
+    tags = {warehouse.last_tag(table) for table in (BUYER_TOTALS, FEATURE_SNAPSHOT)}
+    return None not in tags and tags == {source_fingerprint(warehouse)}
+
+
+def published_features(warehouse: Warehouse) -> DataFrame:
+    """The feature view's rows as they were last published."""
+    snapshot = first_row(warehouse.read(FEATURE_SNAPSHOT))["snap_date"]
+    return features_from_totals(warehouse.read(BUYER_TOTALS), snapshot)
+
+
+def current_features(warehouse: Warehouse, many_passes: bool = False) -> DataFrame:
+    """The feature view's rows, from the published totals if they are up to date.
+
+    Failing that they come from the base tables, and for ``many_passes`` are stored first.
+    """
+    if has_current_features(warehouse):
+        return published_features(warehouse)
+    features = buyer_features(Shop(warehouse.read))
+    return materialize(features) if many_passes else features
+
+
 def order_features(spark: SparkSession, data_dir: str, days: int = CHURN_DAYS) -> DataFrame:
     """The feature view without the review score, for jobs that needn't read the reviews."""
     shop = Shop.open(spark, data_dir)

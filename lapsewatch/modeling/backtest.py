@@ -1,7 +1,8 @@
 """Whether the models can foresee churn, and not merely recognise it.
 
-Ordinary training describes a buyer as of today and labels them as of today. Here the buyers are
-described as they looked one inactivity window ago, and labelled by what they did since.
+Ordinary training describes a buyer as of today and labels them as of today. Here the models learn
+from the buyers as they looked two inactivity windows ago. They are then tested on all buyers as
+they looked one window ago, by which time the training labels were settled.
 """
 
 from __future__ import annotations
@@ -9,54 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.analytics.features import buyer_totals, features_from_totals
 from lapsewatch.analytics.shop import CHURN_DAYS, Shop
-from lapsewatch.functions import times
-from lapsewatch.modeling.dataset import FEATURES, LABEL, Dataset
+from lapsewatch.modeling.dataset import FEATURES, Dataset, LabelCounts, fill_gaps, review_median
+from lapsewatch.modeling.history import cutoffs_before_snapshot, features_at
 from lapsewatch.modeling.metrics import hold_out_auc
 from lapsewatch.modeling.models import MODEL_KINDS, PROBABILITY, ChurnModel
 from lapsewatch.operators.frames import no_rows, union_all
-from lapsewatch.schemas import (
-    DOUBLE,
-    LONG,
-    ORDERS,
-    PERSON,
-    PURCHASED_AT,
-    REVIEWS,
-    TEXT,
-    Table,
-    schema,
-)
+from lapsewatch.schemas import DOUBLE, LONG, TEXT, schema
 from lapsewatch.session import concurrently
 from lapsewatch.sources.scratch import materialize
 
 # Recency at the cutoff doesn't define a label that lies in the future, so it is a fair input here.
 FORECAST_FEATURES = (*FEATURES, "recency")
-# The column that tells when a row became known.
-KNOWN_AT = {ORDERS: PURCHASED_AT, REVIEWS: "review_answer_timestamp"}
 
 
-def features_with_hindsight(shop: Shop, days: int = CHURN_DAYS) -> DataFrame:
-    """The feature view as of ``days`` before the snapshot, labelled 1 without a purchase since.
-
-    Orders and reviews count only if they are dated before that cutoff. Statuses are today's.
-    """
-    cutoff = shop.snapshot - times.days(days)
-
-    def as_of_cutoff(table: Table) -> DataFrame:
-        rows = shop.read(table)
-        return rows.where(F.col(KNOWN_AT[table]) < cutoff) if table in KNOWN_AT else rows
-
-    features = features_from_totals(buyer_totals(Shop(as_of_cutoff)), cutoff).drop(LABEL)
-    returned = shop.purchases.where(F.col(PURCHASED_AT) >= cutoff).select(PERSON).distinct()
-    return features.join(returned.withColumn(LABEL, F.lit(0)), PERSON, "left").fillna(1, [LABEL])
+def split_by_time(shop: Shop, days: int = CHURN_DAYS) -> Dataset:
+    """The buyers of the earlier cutoff to train on, and those of the later one to test on."""
+    earlier, later = cutoffs_before_snapshot(shop, [2 * days, days])
+    split = F.when(F.col("cutoff") == earlier, "train").otherwise("test")
+    features = features_at(shop, [earlier, later], days)
+    features = materialize(
+        features.withColumns({"split": split, "recency": F.col("recency").cast(DOUBLE)})
+    )
+    train, test = (features.where(F.col("split") == name) for name in ("train", "test"))
+    median = review_median(train)
+    return Dataset(fill_gaps(features, median), median, LabelCounts.of(train), LabelCounts.of(test))
 
 
 def churn_backtest(spark: SparkSession, data_dir: str, days: int = CHURN_DAYS) -> DataFrame:
-    """Each model's hold-out ROC-AUC at telling who would stay away for the next 180 days."""
-    features = features_with_hindsight(Shop.open(spark, data_dir), days)
-    features = features.withColumn("recency", F.col("recency").cast(DOUBLE))
-    data = Dataset.from_stored(materialize(features))
+    """Each model's ROC-AUC at telling who would stay away for 180 days, trained 180 days before."""
+    data = split_by_time(Shop.open(spark, data_dir), days)
     if not data.can_train:
         return no_rows(spark, schema(model=TEXT, n_test=LONG, n_test_churned=LONG, roc_auc=DOUBLE))
 

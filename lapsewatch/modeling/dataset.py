@@ -10,8 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.analytics.features import buyer_features, order_features
-from lapsewatch.analytics.shop import Shop
+from lapsewatch.analytics.features import current_features, order_features
 from lapsewatch.functions.numbers import or_zero
 from lapsewatch.operators.frames import literal_rows
 from lapsewatch.operators.quantiles import exact_median
@@ -20,6 +19,7 @@ from lapsewatch.operators.slices import sort_key
 from lapsewatch.schemas import DOUBLE, INT, LONG, PERSON, TEXT, schema
 from lapsewatch.session import background
 from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.warehouse import Warehouse
 
 # Recency is left out on purpose: the label is defined by it, so a model would only relearn that.
 FEATURES = ("order_count", "total_spend", "avg_spend", "tenure", "avg_review_score", "has_review")
@@ -85,7 +85,7 @@ class Dataset:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Dataset:
         """The dataset of a warehouse folder's buyers."""
-        return cls.from_stored(materialize(buyer_features(Shop.open(spark, data_dir))))
+        return cls.from_stored(stored_features(spark, data_dir))
 
     @property
     def train(self) -> DataFrame:
@@ -103,6 +103,11 @@ class Dataset:
         return min(self.train_counts) > 0
 
 
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse folder's feature view, ready to be read many times."""
+    return current_features(Warehouse(spark, data_dir), many_passes=True)
+
+
 def review_median(features: DataFrame) -> float:
     """The exact median of the persons' mean review scores; 0 if nobody has one."""
     return exact_median(features, "avg_review_score") or 0.0
@@ -139,13 +144,13 @@ def with_folds(people: DataFrame, counts: LabelCounts, folds: int) -> DataFrame:
 
 def impute_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature view with missing review scores flagged and set to the median."""
-    features = materialize(buyer_features(Shop.open(spark, data_dir)))
+    features = stored_features(spark, data_dir)
     return with_imputed_reviews(features, review_median(features))
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's six model inputs as one array, with the label, for other ML tools."""
-    features = materialize(buyer_features(Shop.open(spark, data_dir)))
+    features = stored_features(spark, data_dir)
     filled = fill_gaps(features, review_median(features))
     return filled.select(PERSON, F.array(*FEATURES).alias("features"), LABEL)
 

@@ -7,13 +7,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.analytics.features import buyer_features, order_features
-from lapsewatch.analytics.shop import Shop
+from lapsewatch.analytics.features import current_features, order_features
 from lapsewatch.functions.numbers import or_zero, ratio_or_zero, rounded_ratio
 from lapsewatch.modeling.dataset import FEATURES, LABEL
 from lapsewatch.operators.frames import literal_rows, one_row_each
 from lapsewatch.operators.windows import sliced_window, total
 from lapsewatch.schemas import DOUBLE, TEXT, schema
+from lapsewatch.sources.warehouse import Warehouse
 
 # The confusion matrix's cells by (actual, predicted); churn is the positive class.
 CELLS = {(0, 0): "tn", (0, 1): "fp", (1, 0): "fn", (1, 1): "tp"}
@@ -121,7 +121,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone ranks churn: a floor for the models and a test for leaks."""
     names = (*FEATURES, "recency")
     scores = (
-        buyer_features(Shop.open(spark, data_dir))
+        current_features(Warehouse(spark, data_dir))
         .withColumn("has_review", F.isnotnull("avg_review_score"))
         .select(
             LABEL,

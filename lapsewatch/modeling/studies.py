@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.analytics.churn import churn_rates
-from lapsewatch.analytics.features import buyer_features
-from lapsewatch.analytics.shop import Shop
 from lapsewatch.functions.numbers import or_zero
 from lapsewatch.modeling.dataset import (
     FEATURES,
@@ -22,6 +20,7 @@ from lapsewatch.modeling.dataset import (
     LabelCounts,
     fill_gaps,
     review_median,
+    stored_features,
     with_folds,
 )
 from lapsewatch.modeling.metrics import hold_out_auc
@@ -121,7 +120,7 @@ def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
 
     Scaling, weights and fit see only the other folds. Each label needs a person in every fold.
     """
-    features = materialize(buyer_features(Shop.open(spark, data_dir)))
+    features = stored_features(spark, data_dir)
     counts = LabelCounts.of(features)
     if min(counts) < folds:
         return no_rows(spark, _FOLD_SCORES)

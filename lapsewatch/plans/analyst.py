@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.plans.feature_table import FEATURE_VIEW, current_features
-from lapsewatch.schemas import BASE_TABLES, KEYED_REVIEWS, ORDERS, PREDICTIONS, QUARANTINE, REVIEWS
+from lapsewatch.analytics.cohorts import WIDE_MATRIX, cohort_matrix_wide
+from lapsewatch.analytics.features import current_features
+from lapsewatch.plans.feature_table import FEATURE_VIEW
+from lapsewatch.schemas import (
+    BASE_TABLES,
+    KEYED_REVIEWS,
+    ORDERS,
+    PREDICTIONS,
+    QUARANTINE,
+    REVIEWS,
+    Table,
+)
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.jobs import stream_results
 
@@ -20,16 +30,21 @@ GROUP BY is_churned
 """
 
 
+def readable_tables(warehouse: Warehouse) -> list[Table]:
+    """The nine tables, reviews with their key if they have one, and any further outputs."""
+    reviews = KEYED_REVIEWS if warehouse.is_managed(REVIEWS) else REVIEWS
+    outputs = filter(warehouse.exists, (PREDICTIONS, QUARANTINE))
+    return [*(reviews if table is REVIEWS else table for table in BASE_TABLES), *outputs]
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Name the nine tables, ``feature_view`` and any predictions and quarantine for this session.
 
     ``orders`` is a second name for ``shop_orders``, and a streaming job's current result is
     ``live_<job>``.
     """
-    outputs = [table for table in (PREDICTIONS, QUARANTINE) if warehouse.exists(table)]
-    for table in (*BASE_TABLES, *outputs):
-        has_keys = table is REVIEWS and warehouse.is_managed(table)
-        warehouse.read(KEYED_REVIEWS if has_keys else table).createOrReplaceTempView(table.name)
+    for table in readable_tables(warehouse):
+        warehouse.read(table).createOrReplaceTempView(table.name)
     warehouse.read(ORDERS).createOrReplaceTempView("orders")
     current_features(warehouse).createOrReplaceTempView(FEATURE_VIEW)
     for name, rows in stream_results(warehouse).items():
@@ -37,6 +52,11 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def sql_query(spark: SparkSession, data_dir: str, statement: str = CHURN_SUMMARY) -> DataFrame:
-    """Run a Spark SQL statement; the default compares churned with active buyers."""
+    """Run a Spark SQL statement; the default compares churned with active buyers.
+
+    It may also name ``cohort_matrix_wide``, whose columns take a pass over the purchases to find.
+    """
     register_views(Warehouse(spark, data_dir))
+    if WIDE_MATRIX in statement.lower():
+        cohort_matrix_wide(spark, data_dir).createOrReplaceTempView(WIDE_MATRIX)
     return spark.sql(statement)

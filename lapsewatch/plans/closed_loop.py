@@ -11,7 +11,7 @@ from lapsewatch.ingest.append import append_batch
 from lapsewatch.ingest.load import copy_from_base
 from lapsewatch.ingest.records import CsvBatch
 from lapsewatch.plans.feature_table import publish_features
-from lapsewatch.plans.scoring import REPORTING_TIME, highest_risks, score_warehouse
+from lapsewatch.plans.scoring import clear_predictions, highest_risks, score_warehouse
 from lapsewatch.plans.training import is_trained_on, train_models
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.warehouse import Warehouse
@@ -27,13 +27,15 @@ def run_loop(
     """Append the batch, publish the features, train, score and list the ``k`` highest risks.
 
     Loading, features and training each recognise their own finished work, so after a stop the
-    same call goes on where the last one ended.
+    same call goes on where the last one ended. If the tables can't be trained on, the predictions
+    are left empty rather than made with a forest from other data.
     """
     append_batch(warehouse, batch)
     publish_features(warehouse)
-    if not is_trained_on(warehouse, models):
-        train_models(warehouse, models)
-    predictions = score_warehouse(warehouse, models, scored_at)
+    if is_trained_on(warehouse, models) or train_models(warehouse, models):
+        predictions = score_warehouse(warehouse, models, scored_at)
+    else:
+        predictions = clear_predictions(warehouse)
     n_scored = predictions.agg(F.count("*")).scalar()
     return highest_risks(predictions, k).withColumn("n_scored", n_scored)
 
@@ -42,7 +44,7 @@ def churn_closed_loop(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    scored_at: datetime | None = REPORTING_TIME,
+    scored_at: datetime | None = None,
 ) -> DataFrame:
     """Run the loop with the folder's ``csv_records`` on a copy of its tables in ``out_dir``."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)

@@ -1,8 +1,7 @@
 """Publishing the feature view and keeping it current as orders change.
 
 What is stored are the buyer totals and the snapshot, tagged with a fingerprint of the tables that
-they came from. Readers use them while the fingerprint holds and otherwise compute the features
-from the base tables, so the view is never out of date.
+they came from.
 """
 
 from __future__ import annotations
@@ -15,49 +14,21 @@ from pyspark.sql import functions as F
 
 from lapsewatch.analytics.features import (
     BUYER_TOTALS,
-    buyer_features,
+    FEATURE_SNAPSHOT,
     buyer_totals,
-    features_from_totals,
+    has_current_features,
+    published_features,
+    source_fingerprint,
     totals_of_some,
 )
 from lapsewatch.analytics.shop import SALE_COLUMNS, Shop, delivered, resolve_purchases
 from lapsewatch.ingest.updates import VERSIONED_ORDERS, merge_updates
-from lapsewatch.schemas import (
-    CUSTOMERS,
-    ITEMS,
-    ORDER_UPDATES,
-    ORDERS,
-    PERSON,
-    REVIEWS,
-    TIME,
-    Table,
-    schema,
-)
+from lapsewatch.schemas import CUSTOMERS, ORDER_UPDATES, PERSON
 from lapsewatch.session import background
 from lapsewatch.sources.scratch import materialize, short_lived_tables
 from lapsewatch.sources.warehouse import DELETED, Warehouse
 
 FEATURE_VIEW = "feature_view"
-FEATURE_SOURCES = (ORDERS, CUSTOMERS, ITEMS, REVIEWS)
-FEATURE_SNAPSHOT = Table("feature_snapshot", schema(snap_date=TIME))
-
-
-def source_fingerprint(warehouse: Warehouse) -> str:
-    """A text that changes whenever the features may have."""
-    return warehouse.fingerprint(*FEATURE_SOURCES)
-
-
-def has_current_features(warehouse: Warehouse) -> bool:
-    """Whether the stored features match the base tables."""
-    tags = {warehouse.last_tag(table) for table in (BUYER_TOTALS, FEATURE_SNAPSHOT)}
-    return None not in tags and tags == {source_fingerprint(warehouse)}
-
-
-def current_features(warehouse: Warehouse) -> DataFrame:
-    """The feature view's rows, from the stored totals if they are up to date."""
-    if has_current_features(warehouse):
-        return _stored_features(warehouse)
-    return buyer_features(Shop(warehouse.read))
 
 
 def publish_features(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
@@ -65,7 +36,7 @@ def publish_features(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
     if rebuild or not has_current_features(warehouse):
         with _storing_snapshot(warehouse) as tag:
             warehouse.replace(BUYER_TOTALS, buyer_totals(Shop(warehouse.read)), tag)
-    features = _stored_features(warehouse)
+    features = published_features(warehouse)
     features.createOrReplaceTempView(FEATURE_VIEW)
     return features
 
@@ -101,11 +72,6 @@ def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish_features(warehouse)
 
 
-def _stored_features(warehouse: Warehouse) -> DataFrame:
-    snapshot = warehouse.read(FEATURE_SNAPSHOT).scalar()
-    return features_from_totals(warehouse.read(BUYER_TOTALS), snapshot)
-
-
 @contextmanager
 def _storing_snapshot(warehouse: Warehouse) -> Iterator[str]:
     """Store the snapshot while the block writes the totals under the tag that this yields."""

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.analytics.features import current_features
 from lapsewatch.analytics.rfm import segmented_buyers
 from lapsewatch.analytics.shop import Shop
 from lapsewatch.functions.numbers import money_sum, or_zero
@@ -14,16 +15,13 @@ from lapsewatch.modeling.dataset import Dataset, fill_gaps, review_median
 from lapsewatch.modeling.models import PROBABILITY, Forest
 from lapsewatch.operators.frames import no_rows
 from lapsewatch.operators.ranks import top_ranked
-from lapsewatch.plans.feature_table import current_features
 from lapsewatch.plans.training import model_folder
 from lapsewatch.schemas import PERSON, PREDICTIONS, TIME
 from lapsewatch.sources.files import Location
-from lapsewatch.sources.scratch import materialize, short_lived_tables
+from lapsewatch.sources.scratch import short_lived_tables
 from lapsewatch.sources.warehouse import Warehouse
 
 RISK = "churn_risk_score"
-# The stamp for runs whose output should be reproducible. Scheduled runs use their own time.
-REPORTING_TIME = datetime(2025, 1, 1)
 
 
 def saved_forest(folder: Location, features: DataFrame) -> Forest | None:
@@ -50,6 +48,11 @@ def write_predictions(
     return written
 
 
+def clear_predictions(warehouse: Warehouse) -> DataFrame:
+    """Leave the predictions table empty, for when there is no model to score with."""
+    return write_predictions(warehouse, no_rows(warehouse.spark, PREDICTIONS.schema))
+
+
 @short_lived_tables()
 def score_warehouse(
     warehouse: Warehouse, folder: Location, scored_at: datetime | None = None
@@ -59,13 +62,12 @@ def score_warehouse(
     The score estimates today's label, so buyers who have churned already are scored too. Missing
     review scores get the median of the buyers now scored. ``scored_at`` defaults to now.
     """
-    features = materialize(current_features(warehouse))
+    features = current_features(warehouse, many_passes=True)
     forest = saved_forest(folder, features)
     if forest is None:
-        scores = no_rows(warehouse.spark, PREDICTIONS.schema)
-    else:
-        scored = forest.predict(fill_gaps(features, review_median(features)))
-        scores = scored.select(PERSON, F.col(PROBABILITY).alias(RISK))
+        return clear_predictions(warehouse)
+    scored = forest.predict(fill_gaps(features, review_median(features)))
+    scores = scored.select(PERSON, F.col(PROBABILITY).alias(RISK))
     return write_predictions(warehouse, scores, scored_at)
 
 
@@ -79,9 +81,9 @@ def score_customers(
     data_dir: str,
     model_dir: str | None = None,
     out_dir: str | None = None,
-    scored_at: datetime | None = REPORTING_TIME,
+    scored_at: datetime | None = None,
 ) -> DataFrame:
-    """Run the scoring job on a folder of tables; pass ``scored_at=None`` for the current time."""
+    """Run the scoring job on a folder of tables; ``scored_at`` defaults to the run's time."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
     return score_warehouse(warehouse, model_folder(spark, data_dir, model_dir), scored_at)
 
@@ -95,7 +97,7 @@ def revenue_at_risk(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Score all buyers, then total the active ones' risk-weighted spend by segment and quintile."""
-    predictions = score_customers(spark, data_dir, model_dir, out_dir, scored_at=None)
+    predictions = score_customers(spark, data_dir, model_dir, out_dir)
     return (
         segmented_buyers(Shop.open(spark, data_dir))
         .where(F.col("is_churned") == 0)

@@ -8,14 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.analytics.features import buyer_features
-from lapsewatch.analytics.shop import Shop
-from lapsewatch.modeling.dataset import LABEL, Dataset
+from lapsewatch.analytics.features import current_features, source_fingerprint
+from lapsewatch.modeling.dataset import LABEL, Dataset, stored_features
 from lapsewatch.modeling.metrics import confusion_counts, hold_out_auc, report_rows
 from lapsewatch.modeling.models import PROBABILITY, ChurnModel, Forest, Logistic
 from lapsewatch.modeling.studies import coefficient_rows, importance_rows
 from lapsewatch.operators.frames import no_rows, union_all
-from lapsewatch.plans.feature_table import current_features, source_fingerprint
 from lapsewatch.schemas import DOUBLE, LONG, PERSON, TEXT, Table, schema
 from lapsewatch.session import background, concurrently
 from lapsewatch.sources.files import Location
@@ -82,7 +80,7 @@ def train_models(warehouse: Warehouse, folder: Location, **forest_settings) -> b
     The summary is written last, tagged with the tables' fingerprint, and so marks a finished run.
     """
     spark, tag = warehouse.spark, source_fingerprint(warehouse)
-    data = Dataset.from_stored(materialize(current_features(warehouse)))
+    data = Dataset.from_stored(current_features(warehouse, many_passes=True))
     if not data.can_train:
         return False
     logistic, forest = fit_and_save(data, folder, **forest_settings)
@@ -126,7 +124,7 @@ def train_churn_models(
 
 def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each buyer's probability from each model before saving it and after loading it again."""
-    features = materialize(buyer_features(Shop.open(spark, data_dir)))
+    features = stored_features(spark, data_dir)
     data = Dataset.from_stored(features)
     if not data.can_train:
         columns = dict(fitted_probability=DOUBLE, loaded_probability=DOUBLE)

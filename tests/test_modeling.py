@@ -8,22 +8,24 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.analytics import features
 from lapsewatch.analytics.features_sql import FEATURE_VIEW_SQL
 from lapsewatch.analytics.rfm_sql import RFM_SEGMENTS_SQL
-from lapsewatch.analytics.shop import Shop
-from lapsewatch.modeling import backtest, studies
+from lapsewatch.ingest.load import copy_from_base
+from lapsewatch.modeling import backtest, history, studies
 from lapsewatch.modeling.clusters import AXES, rfm_clusters
 from lapsewatch.modeling.dataset import FEATURES, LABEL, Dataset, LabelCounts
 from lapsewatch.modeling.dataset_sql import STANDARD_SCALE_SQL, TRAINING_SET_SQL
-from lapsewatch.modeling.metrics import area_under_roc
+from lapsewatch.modeling.metrics import area_under_roc, roc_auc
 from lapsewatch.modeling.models import PROBABILITY, Forest, Logistic
 from lapsewatch.modeling.scaling import Scaling, standard_scale
 from lapsewatch.plans import scoring, training
+from lapsewatch.plans.feature_table import publish_features
 from lapsewatch.schemas import PERSON, PREDICTIONS, REVIEWS
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.risk import stream_risk_scores
 from tests.compare import assert_same_rows, duck, rows_of
-from tests.made_up import Tables, at, tiny_shop, write_rows
+from tests.made_up import Tables, at, write_rows
 
 # A model may rank held-out buyers at most this much worse than the best single feature.
 ALLOWED_SHORTFALL = 0.08
@@ -215,29 +217,41 @@ def test_calibration_bands_the_held_out_scores(spark, market_dir, predictions):
     assert_same_rows(rows_of(found), expected, ordered=True)
 
 
-def test_backtest_features_come_from_the_past_and_labels_from_what_followed(spark, tmp_path):
-    early, late = (("r", "o3", n, None, None, None, at(f"2020-0{n}-01")) for n in (2, 9))
-    shop = Shop.open(spark, tiny_shop().add(REVIEWS, early, late).write(tmp_path))
+def test_features_come_from_what_was_known_and_labels_from_what_followed(spark, tmp_path):
+    cutoff, before = at("2020-07-04 12:00"), at("2020-07-04 11:59:59.999999")
+    shop = Tables().order("last", "Z", "2020-12-31 12:00", status="canceled")
+    shop.order("a1", "A", "2020-06-01", arrived=before).order("a2", "A", cutoff)
+    shop.order("b1", "B", "2020-06-01", arrived=cutoff).order("c1", "C", "2020-06-01")
+    shop.order("d1", "D", "2020-06-01", arrived=before).order("d2", "D", "2020-08-01", items=[])
+    shop.order("d3", "D", before, arrived="2020-07-09").order("d4", "D", before, [], arrived=before)
+    answers = [("a1", 2, before), ("a1", 5, cutoff), ("a1", 5, None)]
+    answers += [("d3", 1, before), ("d4", 4, before)]
+    shop.add(REVIEWS, *(("r", order, n, None, None, None, time) for order, n, time in answers))
+    found = history.point_in_time_features(spark, shop.write(tmp_path))
     assert_same_rows(
-        rows_of(backtest.features_with_hindsight(shop).drop("total_spend")),
-        [
-            ("B", 1, 11.0, 0, 0, None, 1),
-            ("C", 1, 55.0, 0, 154, 2.0, 0),
-            ("D", 1, 5.5, 0, 171, None, 0),
-            ("F", 2, 8.0, 0, 154, None, 1),
-        ],
+        rows_of(found.drop("total_spend")),
+        [(cutoff, "A", 1, 11.0, 0, 33, 2.0, 0), (cutoff, "D", 1, 11.0, 0, 33, 4.0, 1)],
     )
 
 
-def test_the_backtest_finds_a_real_sign_of_coming_back(spark, tmp_path):
+def test_the_backtest_learns_a_sign_of_coming_back_and_tests_it_later_on_everyone(spark, tmp_path):
     shop = Tables()
     for n in range(200):
         comes_back = n >= 150
-        shop.order(f"first{n}", f"p{n}", "2020-01-01", items=[(str(n % 7 + 50 * comes_back), "0")])
-        if comes_back:
-            shop.order(f"second{n}", f"p{n}", "2021-01-01")
+        items = [(str(n % 7 + 50 * comes_back), "0")]
+        for day in ("2019-12-01", "2020-03-01", "2021-01-01")[: 3 if comes_back else 1]:
+            shop.order(f"{day}-{n}", f"p{n}", day, items, arrived=day)
     rows = backtest.churn_backtest(spark, shop.write(tmp_path)).orderBy("model").collect()
-    assert rows == [("forest", 40, 30, 1.0), ("logistic", 40, 30, 1.0)]
+    assert rows == [("forest", 200, 150, 1.0), ("logistic", 200, 150, 1.0)]
+
+
+@pytest.mark.parametrize("job", [studies.random_forest, roc_auc, scoring.score_customers])
+def test_published_features_are_not_computed_again(spark, small_dir, tmp_path, monkeypatch, job):
+    warehouse = Warehouse.over(spark, small_dir, str(tmp_path))
+    copy_from_base(warehouse, features.FEATURE_SOURCES)
+    publish_features(warehouse)
+    monkeypatch.setattr(features, "buyer_totals", lambda shop: pytest.fail("they are published"))
+    assert job(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize(

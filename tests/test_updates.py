@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.analytics.features import current_features, has_current_features
 from lapsewatch.analytics.features import BUYER_TOTALS
 from lapsewatch.analytics.features_sql import FEATURE_VIEW_SQL
 from lapsewatch.ingest.updates import merged_orders, order_upsert
@@ -24,8 +25,8 @@ def test_batches_in_any_order_and_repeated_give_the_same_tables(spark, awkward_d
         feature_table.apply_order_updates(warehouse, batch, compact)
 
     assert_matches_sql(merged_orders(warehouse), awkward_dir, ORDER_UPSERT_SQL)
-    assert feature_table.has_current_features(warehouse)
-    features = feature_table.current_features(warehouse)
+    assert has_current_features(warehouse)
+    features = current_features(warehouse)
     assert_matches_sql(features, awkward_dir, REFRESHED_FEATURES_SQL)
 
 
@@ -40,8 +41,8 @@ def test_a_stop_before_the_refresh_never_serves_stale_features(spark, awkward_di
     with stopping_before("upsert", BUYER_TOTALS), pytest.raises(Stop):
         feature_table.feature_refresh(spark, awkward_dir, str(tmp_path))
     warehouse = Warehouse.over(spark, awkward_dir, str(tmp_path))
-    assert not feature_table.has_current_features(warehouse)
-    features = feature_table.current_features(warehouse)
+    assert not has_current_features(warehouse)
+    features = current_features(warehouse)
     assert_matches_sql(features, awkward_dir, REFRESHED_FEATURES_SQL)
 
 
