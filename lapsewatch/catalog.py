@@ -13,7 +13,7 @@ from lapsewatch.analytics import (
     rfm,
 )
 from lapsewatch.ingest import checks, load, records
-from lapsewatch.modeling import backtest, clusters, dataset, metrics, scaling, studies
+from lapsewatch.modeling import backtest, clusters, dataset, history, metrics, scaling, studies
 from lapsewatch.plans import scoring, training
 from lapsewatch.sources import layouts
 
@@ -69,6 +69,7 @@ REPORT_GROUPS = {
         cohorts.cohort_activity,
         cohorts.cohort_retention,
         cohorts.cohort_matrix,
+        cohorts.cohort_matrix_wide,
         cohorts.cohort_revenue,
     ),
     "Segments": (
@@ -90,6 +91,7 @@ REPORT_GROUPS = {
         dataset.class_balance,
         dataset.class_weights,
         scaling.standard_scale,
+        history.point_in_time_features,
     ),
     "Models and scores": (
         metrics.roc_auc,
@@ -108,6 +110,7 @@ REPORT_GROUPS = {
         scoring.revenue_at_risk,
     ),
     "CSV batch checks": (
+        records.csv_file_records,
         records.csv_ingest,
         records.conform_types,
         checks.column_rule_check,

@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 
 from lapsewatch.catalog import REPORT_GROUPS, REPORTS
 from lapsewatch.ingest.append import append_batch
+from lapsewatch.ingest.database import SOURCE_NAMES, import_database
 from lapsewatch.ingest.load import LOADED, copy_from_base, load_warehouse
 from lapsewatch.ingest.records import CsvBatch
 from lapsewatch.plans.analyst import sql_query
 from lapsewatch.plans.closed_loop import run_loop
 from lapsewatch.plans.feature_table import apply_order_updates, publish_features
+from lapsewatch.plans.publishing import DATABASE, publish_catalog, refresh_catalogs
 from lapsewatch.plans.scoring import score_warehouse
 from lapsewatch.plans.training import TRAINING_REPORTS, train_models
 from lapsewatch.schemas import CSV_RECORDS, ORDER_UPDATES, PREDICTIONS, TABLES_BY_NAME
 from lapsewatch.session import build_session
-from lapsewatch.sources.csv_files import WrongHeader, read_batch_records, write_csv
+from lapsewatch.sources.csv_files import (
+    WrongHeader,
+    read_batch_records,
+    read_folder_records,
+    write_csv,
+)
+from lapsewatch.sources.csv_lines import RecordTooLarge
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.jdbc import Database
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.jobs import STREAM_NAMES, stream_job
+from lapsewatch.streaming.runner import NotStreamable
 
 Arguments = argparse.Namespace
 
@@ -51,9 +60,16 @@ def seed(warehouse: Warehouse, args: Arguments) -> None:
     copy_from_base(Warehouse.over(warehouse.spark, args.tables, args.warehouse))
 
 
+def import_(warehouse: Warehouse, args: Arguments) -> None:
+    """Fill the warehouse from the database that the LAPSEWATCH_JDBC_* variables describe."""
+    database = Database.from_environment(warehouse.spark)
+    _deliver(import_database(database, warehouse, SOURCE_NAMES | dict(args.set)), args)
+
+
 def stage(warehouse: Warehouse, args: Arguments) -> None:
     """Store a folder of CSV files as the next batch, for the batch checks, append and loop."""
-    warehouse.replace(CSV_RECORDS, read_batch_records(warehouse.spark, args.csv))
+    read = read_folder_records if args.unchecked else read_batch_records
+    warehouse.replace(CSV_RECORDS, read(warehouse.spark, args.csv))
 
 
 def append(warehouse: Warehouse, args: Arguments) -> None:
@@ -94,8 +110,13 @@ def loop(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(run_loop(warehouse, batch, _models(warehouse, args), args.scored_at), args)
 
 
+def publish(warehouse: Warehouse, args: Arguments) -> None:
+    """Name the tables, features and predictions in a catalog database, for other SQL sessions."""
+    publish_catalog(warehouse, args.database)
+
+
 def sql(warehouse: Warehouse, args: Arguments) -> None:
-    """Run a Spark SQL statement over the tables, feature_view and predictions."""
+    """Run Spark SQL over the tables, feature_view, predictions and cohort_matrix_wide."""
     statement = args.file.read_text(encoding="utf-8") if args.file else args.statement
     _deliver(sql_query(warehouse.spark, args.warehouse, statement), args)
 
@@ -106,9 +127,14 @@ def report(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def stream(warehouse: Warehouse, args: Arguments) -> None:
-    """Keep a table current from Parquet files that arrive in a folder."""
+    """Keep a table current from Parquet files that arrive in a folder, or from a stored table."""
     job = stream_job(args.name, _models(warehouse, args))
-    job.start(warehouse, args.landing, args.every).awaitTermination()
+    if args.landing:
+        job.start(warehouse, args.landing, args.every).awaitTermination()
+    elif args.every:
+        raise JobFailed("a stream that keeps running needs --landing")
+    else:
+        job.catch_up(warehouse.spark, args.warehouse, args.warehouse)
     _deliver(job.result(warehouse), args)
 
 
@@ -125,6 +151,10 @@ def superseded(warehouse: Warehouse, args: Arguments) -> None:
         print(path)
 
 
+# After these commands, the names in a catalog have to be pointed at the new files.
+WRITING_COMMANDS = (load, seed, import_, append, merge, score, loop)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     rows = argparse.ArgumentParser(add_help=False)
@@ -143,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub = commands.add_parser(
-            run.__name__,
+            run.__name__.rstrip("_"),
             parents=shared,
             help=run.__doc__,
             description=run.__doc__,
@@ -155,13 +185,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(load, rows).add_argument("--csv", required=True, help="the folder of CSV files")
     command(seed).add_argument("--tables", required=True, help="the folder of Parquet tables")
-    command(stage).add_argument("--csv", required=True, help="the folder of CSV files")
+    _add_settings(command(import_, rows), "the database's name for a table, as sellers=vendors")
     command(append, rows)
     command(features, rows)
     _add_settings(command(train, models), "a setting of the forest, such as maxDepth=10")
     command(score, rows, models, stamp)
     command(loop, rows, models, stamp)
 
+    sub = command(stage)
+    sub.add_argument("--csv", required=True, help="the folder of CSV files")
+    sub.add_argument("--unchecked", action="store_true", help="take all files, with any header")
+
+    command(publish).add_argument("--database", default=DATABASE, help="default: %(default)s")
+
     sub = command(merge)
     sub.add_argument("--updates", required=True, help="the change log, as Parquet")
     sub.add_argument("--compact", action="store_true", help="fold all merges into the tables")
@@ -177,7 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(stream, rows, models)
     sub.add_argument("name", choices=STREAM_NAMES)
-    sub.add_argument("--landing", required=True, help="the folder in which files arrive")
+    sub.add_argument("--landing", help="the folder in which files arrive (default: the table)")
     sub.add_argument("--every", help='keep running with this interval, such as "5 minutes"')
 
     sub = command(export)
@@ -194,11 +230,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log = logging.getLogger("lapsewatch")
     log.setLevel(logging.INFO)
+    warehouse = Warehouse(build_session(args.master), args.warehouse)
     try:
-        args.run(Warehouse(build_session(args.master), args.warehouse), args)
-    except (JobFailed, FileNotFoundError, WrongHeader) as error:
+        args.run(warehouse, args)
+    except (JobFailed, FileNotFoundError, NotStreamable, RecordTooLarge, WrongHeader) as error:
         log.error("%s", error)
         return 1
+    finally:
+        if args.run in WRITING_COMMANDS:
+            refresh_catalogs(warehouse)
     return 0
 
 
