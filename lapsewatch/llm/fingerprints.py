@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.corpus import or_empty
+from lapsewatch.llm.corpus import or_empty, read_table
 from lapsewatch.llm.shingles import shingle_hashes
 from lapsewatch.llm.workers import list_array, prepare_workers
 from lapsewatch.session import shuffle_partitions
@@ -100,6 +100,12 @@ def from_hex(text: Column | str) -> Column:
     return F.transform(digits, lambda value: F.conv(value, 16, 10).cast("long"))
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sketch, and the number of distinct shingles that it suggests."""
+    sketched = read_table(spark, data_dir).select("doc_id", sketch("text").alias("sketch"))
+    return sketched.withColumn("n_shingles", distinct_shingles("sketch"))
+
+
 def _comparable(one: Column | str, other: Column | str, k: int) -> Column:
     """How many hashes of ``one`` lie in the range for which ``other`` holds all of its text's."""
     limit = F.when(F.size(other) >= k, F.get(other, k - 1)).otherwise(_GREATEST_HASH)
