@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.llm import bpe, language, mixing, secret_scan, simhash
 from lapsewatch.llm.corpus import read_table
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.scratch import materialize, short_lived_tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder, and only the last one stays there.
+    """
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with short_lived_tables() as keep:
+        for _, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
