@@ -8,18 +8,18 @@ quote spoils no other line. This is decided from a few numbers per line before a
 
 from __future__ import annotations
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions import csv_text
-from lapsewatch.functions.numbers import or_zero
 from lapsewatch.operators.frames import one_row_each
 from lapsewatch.operators.slices import choose_slices, sort_key
-from lapsewatch.operators.windows import largest, sliced_window
 from lapsewatch.sources.scratch import materialize
 
 # A record is one value, and Spark needs several copies of a value while it builds a row.
 MAX_RECORD_BYTES = 2**29
+STRETCHES_PER_WINDOW = 100_000
 
 
 class RecordTooLarge(ValueError):
@@ -51,27 +51,23 @@ def records_of_chunks(chunked: DataFrame, record_id: str = "line") -> DataFrame:
     rises through the file and a ``position`` that rises by one through the chunk. By default a
     record's id is the number of its first line, counted through all files.
     """
-    lines, text = _numbered(chunked).withColumn("record_id", F.col(record_id)), F.col("text")
+    lines, chunks = _numbered(chunked)
+    lines, text = lines.withColumn("record_id", F.col(record_id)), F.col("text")
+    # The headers are set apart with the long records, so that a look at them reads nothing else.
+    headers = chunks.select("header_line").dropna().distinct().select("*", "header_line")
     members = _spans(lines).select(F.explode(F.sequence("start", "end")).alias("line"), "start")
-    members = materialize(members)
-    parts = lines.join(members, "line").select("start", "line", "record_id", "file_name", "text")
-    parts = materialize(parts)
-    _check_sizes(parts)
-
-    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    rejoined = parts.groupBy("start", "file_name").agg(
-        F.min("record_id").alias("record_id"),
-        F.lit(False).alias("is_header"),
-        F.array_join(in_order, "\n").alias("text"),
-    )
+    members = materialize(members.union(headers))
+    apart = _rejoined(lines.join(members, "line"))
+
     single = lines.where(~F.col("is_blank")).join(members, "line", "left_anti")
     raw_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     columns = "record_id", "file_name", "is_header", raw_text.alias("raw_text")
-    return single.select(*columns).unionByName(rejoined.select(*columns))
+    single = single.withColumn("is_header", F.lit(False))
+    return single.select(*columns).unionByName(apart.select(*columns))
 
 
-def _numbered(chunked: DataFrame) -> DataFrame:
-    """Store the lines, and give each its number and what it must know of the chunks before it.
+def _numbered(chunked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored lines, each with its number and its chunk's figures, and the chunks alone.
 
     An *edge* is a line with an odd number of quotes. A record of several lines starts on one edge
     and ends on the next.
@@ -110,10 +106,9 @@ def _numbered(chunked: DataFrame) -> DataFrame:
         F.min(first_filled).over(in_file).alias("header_line"),
         F.min_by("its_commas", first_filled).over(in_file).alias("separators"),
     )
-    line = F.col("position") + F.col("shift")
-    return lines.join(materialize(chunks), ["path", "chunk"]).withColumns(
-        {"line": line, "is_header": line == F.col("header_line")}
-    )
+    chunks, line = materialize(chunks), F.col("position") + F.col("shift")
+    lines = lines.join(chunks, ["path", "chunk"])
+    return lines.withColumns({"line": line, "is_header": line == F.col("header_line")}), chunks
 
 
 def _spans(lines: DataFrame) -> DataFrame:
@@ -151,14 +146,34 @@ def _spans(lines: DataFrame) -> DataFrame:
     )
 
     # Neighbouring stretches share an edge, so of several records in a row every other one counts.
-    last_miss = largest(F.when(~F.col("is_record"), F.col("stretch")))
-    placed = sliced_window(stretches, ["path"], ["stretch"], before={"last_miss": last_miss})
-    is_free = (F.col("stretch") - or_zero("last_miss")) % 2 == 1
-    return placed.where(F.col("is_record") & is_free).select("start", "end")
+    stretch, is_whole = F.col("stretch"), F.col("is_record")
+    stretches = materialize(stretches).withColumns(
+        {"part": F.floor(stretch / STRETCHES_PER_WINDOW), "miss": F.when(~is_whole, stretch)}
+    )
+    earlier_parts = Window.partitionBy("path").orderBy("part")
+    earlier_parts = earlier_parts.rowsBetween(Window.unboundedPreceding, -1)
+    carries = stretches.groupBy("path", "part").agg(F.max("miss").alias("miss"))
+    carries = carries.select("path", "part", F.max("miss").over(earlier_parts).alias("carry"))
+    own_miss = F.max("miss").over(Window.partitionBy("path", "part").orderBy("stretch"))
+    return (
+        stretches.join(carries, ["path", "part"])
+        .withColumn("last_miss", F.coalesce(own_miss, "carry"))
+        .where(is_whole & ((stretch - F.col("last_miss")) % 2 == 1))
+        .select("start", "end")
+    )
 
 
-def _check_sizes(parts: DataFrame) -> None:
-    size = F.sum(F.octet_length("text") + 1).alias("size")
-    sizes = parts.groupBy("start", "file_name").agg(F.min("record_id").alias("record_id"), size)
-    if row := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
-        raise RecordTooLarge(f"record {row.record_id} of {row.file_name} has {row.size} bytes")
+def _rejoined(parts: DataFrame) -> DataFrame:
+    """Store the lines with the same ``start`` as one text, once its size is known to fit."""
+    record = ["start", "file_name", "is_header"]
+    size = F.sum(F.octet_length("text") + 1).over(Window.partitionBy(*record))
+    complaint = F.format_string("a record of %s has %s bytes", "file_name", "size")
+    text = F.when(F.col("size") > MAX_RECORD_BYTES, F.raise_error(complaint)).otherwise(parts.text)
+    in_order = F.sort_array(F.collect_list(F.struct("line", text.alias("text"))))["text"]
+    whole = F.min("record_id").alias("record_id"), F.array_join(in_order, "\n").alias("text")
+    try:
+        return materialize(parts.withColumn("size", size).groupBy(*record).agg(*whole))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise RecordTooLarge(error.getMessageParameters()["errorMessage"]) from None

@@ -88,7 +88,7 @@ def test_sound_lines_between_two_stray_quotes_stay_records(spark, tmp_path):
 def test_a_record_that_is_too_large_is_an_error_and_never_cut(spark, tmp_path, monkeypatch):
     write_file(tmp_path / "notes.csv", [["1", "many\nlines\n" * 20, "x"]])
     monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 200)
-    with pytest.raises(csv_lines.RecordTooLarge, match="record 2 of notes.csv"):
+    with pytest.raises(csv_lines.RecordTooLarge, match="a record of notes.csv has 227 bytes"):
         csv_files.read_folder_records(spark, str(tmp_path))
 
 
@@ -99,7 +99,8 @@ def test_stored_lines_give_the_records_of_a_sequential_reader(spark, market_dir)
     assert CsvBatch(found).split().where("well_formed").count() > len(lines) / 3
 
 
-def test_lines_of_random_quotes_and_commas_as_a_table_and_as_files(spark, settings, tmp_path):
+def test_random_quotes_and_commas_as_a_table_and_as_files(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "STRETCHES_PER_WINDOW", 3)
     # Made-up files that are mostly corrupt, so that every way for quotes to pair up occurs.
     dice, lines = random.Random(4), []
     (tmp_path / "files").mkdir()
