@@ -1,5 +1,7 @@
 """Preparing text corpora for language-model training.
 
 The operators take and return DataFrames of documents, which have at least ``doc_id`` and
-``text``. The rest of the library does not depend on this package.
+``text``. Every operator reads texts of any length whole, and turns an empty table into an empty
+result. Further columns are passed on or ignored, whatever their names. The rest of the library
+does not depend on this package.
 """

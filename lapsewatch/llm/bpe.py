@@ -68,7 +68,8 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
     """One row per row of ``docs``, repeated or not, with its ``ids`` and digests to verify them.
 
     ``ids_sha256`` covers the ids in decimal, joined by spaces. ``decoded_sha256`` covers what they
-    decode to and so equals the digest of the text. A null text counts as empty.
+    decode to and so equals the digest of the whole text, however long. A null text counts as empty
+    and has no ids. No rows give no rows, and other columns are ignored.
     """
     coded = docs.select("doc_id", round_trip("text", ranks_path).alias("coded"))
     decimal = F.array_join(F.col("coded.ids").cast("array<string>"), " ")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lapsewatch.llm.corpus import in_fold, or_empty, read_table
-from lapsewatch.llm.workers import code_points, prepare_workers
+from lapsewatch.llm.workers import code_points, cut, prepare_workers
 
 UNDETERMINED = "und"
 # N-grams are counted in hash buckets, so that the model has 256 KB per language on any corpus.
@@ -59,7 +59,8 @@ class LanguageModel:
 
         The score is the main language's share, times the probability that it is this language
         rather than one outside the set. A text that is null or has no letter is ``und`` with
-        score 0, and so is every text if no language was learned.
+        score 0, and so is every text if no language was learned. All words of a text count, however
+        many. Of languages that tie, the first by name wins.
         """
         spark = SparkSession.active()
         prepare_workers(spark)
@@ -142,6 +143,7 @@ def keep_identified(
     """The rows, unchanged, whose text has a language with a score of at least ``min_score``.
 
     Texts that are null or have no letter always go. A model without languages rejects no others.
+    Each row is judged alone, repeated or not, and keeps all its columns.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -197,10 +199,10 @@ def _runs(texts: Iterable[str]) -> Iterator[tuple[list[int], list[str]]]:
     """Cut long texts and bundle short ones; each part comes with the number of its text."""
     numbers, parts, size = [], [], 0
     for number, text in enumerate(texts):
-        for start in range(0, len(text) or 1, _RUN_CHARACTERS):
+        for part in cut(text, _RUN_CHARACTERS):
             numbers.append(number)
-            parts.append(text[start : start + _RUN_CHARACTERS])
-            size += len(parts[-1])
+            parts.append(part)
+            size += len(part)
             if size >= _RUN_CHARACTERS:
                 yield numbers, parts
                 numbers, parts, size = [], [], 0

@@ -88,9 +88,12 @@ def plan_mix(
     """Each row of ``docs`` as the struct ``row``, with the number of ``copies`` in the mix.
 
     Beside them stand the row's ``size`` and its source's ``source_size`` and ``target``. The size
-    is by default the number of words in ``text``; a token count serves as well. A row whose size
-    is null or not positive gets size 0 and no copy. Null is a source like any other, and repeated
-    rows count separately. The choice depends on the rows and the seed, not on their partitions.
+    is by default the number of words in ``text``; a token count serves as well.
+
+    A row whose size is null or not positive, as for a null or empty text, gets size 0 and no copy.
+    A document is never cut, however long. Null is a source like any other, repeated rows count
+    separately, and no rows give no rows. Among rows of equal size the choice depends on their ids
+    and the seed, not on their partitions. Inside ``row``, columns may have any names.
     """
     buckets = shuffle_partitions(docs.sparkSession)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32)

@@ -116,7 +116,9 @@ def score_quality(
     """Learn from ``labels`` (``doc_id``, ``label``) and score every row of ``docs``.
 
     The result has ``doc_id``, ``score`` and ``predicted``, which is 1 from ``threshold`` on. A
-    score depends on the text alone, and null and empty texts get one like any other.
+    score depends on the whole text and on nothing else, so equal texts tie, and null and empty
+    texts get one like any other. Repeated rows each get their row, and no rows give no rows. A
+    label without a document, or with a null in it, teaches nothing.
     """
     described = materialize(docs.select("doc_id", text_statistics("text").alias("statistics")))
     examples = described.join(labels.select("doc_id", "label").distinct(), "doc_id")

@@ -52,8 +52,11 @@ def near_duplicate_groups(
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a
-    component is named after the least id in it. Null and empty texts link like any others. Rows
-    without an id take part but name no component. Other columns of ``docs`` are ignored.
+    component is named after the least id in it.
+
+    Texts of any length count whole; null and empty ones have the fingerprint 0 and link like any
+    others. Rows without an id take part but name no component. Repeated rows each get their row,
+    no rows give no rows, and other columns are ignored.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     return fingerprint_groups(materialize(docs.select("doc_id", fingerprint)), max_distance)

@@ -49,6 +49,8 @@ def count_by_section(
 
     Sections are clipped to the text, and a shared stretch belongs to the one that starts first, or
     else is listed first. A null text counts as empty, a null bound as 0 and a null array as empty.
+    Texts of any length are counted whole. Repeated rows each get their row, no rows give no rows,
+    and other columns are ignored.
     """
     if rule not in (FIRST, LAST, MAJORITY):
         raise ValueError(f"no such rule for crossing tokens: {rule!r}")

@@ -48,9 +48,11 @@ def write_token_files(
     """Encode the texts, close each with ``end_id`` and write them in ascending ``doc_id`` order.
 
     ``tokenizer_path`` names a JSON file of the ``tokenizers`` library, by default
-    ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``. A null or empty text is just the end id. Rows without
-    an id come first, and rows with the same id follow the order of their texts. Other columns are
-    ignored. A folder that has a manifest already is refused.
+    ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``. A folder that has a manifest already is refused.
+
+    A null or empty text is just the end id, and a text of any length lies whole in one file. Rows
+    without an id come first, and rows with the same id are all written, in the order of their
+    texts. No rows give an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
     location = Location(spark, folder)
