@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return rows with the columns of ``documents``. Null and empty texts go in the first
-stage and repeated rows in the second, but every stage also accepts them, and an empty table.
+but the last return rows with the columns of ``documents``. They pass on any further columns,
+whatever their names. Every stage reads texts of any length whole and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -15,28 +15,40 @@ from lapsewatch.sources.scratch import materialize, short_lived_tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that have none."""
+    """Learn the languages from the labelled documents, and drop those that have none.
+
+    Null and empty texts go. A null label only keeps its row from being learned from.
+    """
     model = language.fit_languages(docs.where(~language.is_held_out()))
     return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts form one group, a repeated row stays once, and rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in the texts; every document stays."""
+    """Mask the credentials in the texts. All rows stay, those without a finding unchanged."""
     return secret_scan.redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, so that each source gets its share of the words."""
+    """Leave out or repeat documents, so that each source gets its share of the words.
+
+    Null and empty texts are left out, null is a source, and repeated rows count separately.
+    """
     return mixing.mix_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with the digests that show them to decode to its text."""
+    """The token ids of every row, with the digests that show them to decode to its text.
+
+    Null and empty texts have no ids, and repeated rows are each encoded.
+    """
     return bpe.encode_documents(docs)
 
 
