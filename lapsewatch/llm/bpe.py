@@ -71,6 +71,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
     decode to and so equals the digest of the whole text, however long. A null text counts as empty
     and has no ids. No rows give no rows, and other columns are ignored.
     """
+    prepare_workers(docs.sparkSession)
     coded = docs.select("doc_id", round_trip("text", ranks_path).alias("coded"))
     decimal = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
     return coded.select(

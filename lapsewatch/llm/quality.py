@@ -120,6 +120,7 @@ def score_quality(
     texts get one like any other. Repeated rows each get their row, and no rows give no rows. A
     label without a document, or with a null in it, teaches nothing.
     """
+    prepare_workers(docs.sparkSession)
     described = materialize(docs.select("doc_id", text_statistics("text").alias("statistics")))
     examples = described.join(labels.select("doc_id", "label").distinct(), "doc_id")
     model = fit_quality(examples, **options)

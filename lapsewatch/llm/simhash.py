@@ -58,6 +58,7 @@ def near_duplicate_groups(
     others. Rows without an id take part but name no component. Repeated rows each get their row,
     no rows give no rows, and other columns are ignored.
     """
+    prepare_workers(docs.sparkSession)
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     return fingerprint_groups(materialize(docs.select("doc_id", fingerprint)), max_distance)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.bpe import shared_codec
 from lapsewatch.llm.corpus import or_empty, read_table
-from lapsewatch.llm.workers import list_array
+from lapsewatch.llm.workers import list_array, prepare_workers
 
 # A token that crosses a boundary goes to where its first character lies, its last character, or
 # most of its characters; of equal parts, the first wins.
@@ -54,6 +54,7 @@ def count_by_section(
     """
     if rule not in (FIRST, LAST, MAJORITY):
         raise ValueError(f"no such rule for crossing tokens: {rule!r}")
+    prepare_workers(docs.sparkSession)
     codec, section_ends = shared_codec(ranks_path), regex.compile(boundary).finditer
 
     @F.arrow_udf(_COUNTS)

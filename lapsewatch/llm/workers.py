@@ -25,7 +25,10 @@ _shipping = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession | None = None) -> None:
-    """Send this package to the executors and bound the batches, unless the session has a bound."""
+    """Send this package to the executors and bound the batches, unless the session has a bound.
+
+    Functions that only build a column know no session, and prepare the active one.
+    """
     spark = spark or SparkSession.active()
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
