@@ -154,11 +154,11 @@ def _quotas_by_size(histogram: DataFrame, seed: int) -> DataFrame:
         target, source_size, own_seed = (
             sizes[name][0].as_py() for name in ("target", "source_size", "seed")
         )
-        rounds, budget = divmod(round(target), max(source_size, 1))
+        rounds, budget = divmod(target, max(source_size, 1))
         filled, extra = lengths > 0, np.zeros(len(lengths), np.int64)
         random = np.random.default_rng(abs(own_seed))
         extra[filled] = fit_budget(lengths[filled], counts[filled], budget, random)
-        sizes = sizes.append_column("rounds", pa.array(rounds * filled, pa.int32()))
+        sizes = sizes.append_column("rounds", pa.array(int(rounds) * filled, pa.int32()))
         return sizes.append_column("extra", pa.array(extra))
 
     seeded = histogram.withColumn("seed", F.xxhash64(F.lit(seed), "origin"))

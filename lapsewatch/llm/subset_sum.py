@@ -9,7 +9,7 @@ RESERVE = 1 << 15
 
 
 def fit_budget(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
+    lengths: np.ndarray, counts: np.ndarray, budget: float, random: np.random.Generator
 ) -> np.ndarray:
     """Numbers up to ``counts`` whose ``lengths`` sum to ``budget``, or as near as is found.
 
@@ -17,7 +17,7 @@ def fit_budget(
     distribution of lengths. What remains is below ``RESERVE`` or the greatest length, so the
     knapsack's table does not grow with the budget.
     """
-    bulk = _proportional(lengths, counts, budget, random)
+    bulk = _proportional(lengths, counts, int(budget), random)
     return bulk + _nearest_sum(lengths, counts - bulk, budget - int(bulk @ lengths), random)
 
 
@@ -40,19 +40,19 @@ def _proportional(
 
 
 def _nearest_sum(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
+    lengths: np.ndarray, counts: np.ndarray, budget: float, random: np.random.Generator
 ) -> np.ndarray:
     """Bounded knapsack over the sums up to twice the budget; a tie goes to the smaller sum."""
     # Bundles of 1, 2, 4, ... documents of a length can form every number of them.
-    bundles = []
-    for position, count in enumerate(np.minimum(counts, 2 * budget // lengths).tolist()):
+    bundles, largest_sum = [], int(2 * budget)
+    for position, count in enumerate(np.minimum(counts, largest_sum // lengths).tolist()):
         sizes = (min(1 << bit, count + 1 - (1 << bit)) for bit in range(count.bit_length()))
         bundles += [(position, size) for size in sizes]
 
-    reachable = np.arange(2 * budget + 1) == 0
+    reachable = np.arange(largest_sum + 1) == 0
     last_bundle = np.zeros(len(reachable), np.int32)
     for number in random.permutation(len(bundles)):
-        if reachable[budget]:
+        if reachable[round(budget)]:
             break
         position, size = bundles[number]
         weight = size * lengths[position]
