@@ -1,7 +1,7 @@
 """Connected components of a graph of any size.
 
 The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014), never add to the number of links and shorten a chain by half in every round.
+Beyond" (2014), never add to the number of links and shorten a chain by half at every turn.
 """
 
 from __future__ import annotations

@@ -123,7 +123,7 @@ def plan_mix(
     quotas = cells.join(quotas, ["origin", "size"]).withColumn("extra", still_open)
 
     place = F.row_number().over(Window.partitionBy(*cell).orderBy("draw", "row.doc_id"))
-    copies = F.col("rounds") + (place <= F.col("extra")).cast("int")
+    copies = F.col("epochs") + (place <= F.col("extra")).cast("int")
     return rows.join(materialize(quotas), cell).select(
         "row", "size", "source_size", "target", copies.alias("copies")
     )
@@ -145,7 +145,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quotas_by_size(histogram: DataFrame, seed: int) -> DataFrame:
-    """Per source and size: whole ``rounds`` for all documents, and how many go an ``extra`` one."""
+    """Per source and size: whole ``epochs`` for all documents, and how many go an ``extra`` one."""
     prepare_workers(histogram.sparkSession)
 
     def fit(sizes: pa.Table) -> pa.Table:
@@ -154,13 +154,13 @@ def _quotas_by_size(histogram: DataFrame, seed: int) -> DataFrame:
         target, source_size, own_seed = (
             sizes[name][0].as_py() for name in ("target", "source_size", "seed")
         )
-        rounds, budget = divmod(target, max(source_size, 1))
+        epochs, budget = divmod(target, max(source_size, 1))
         filled, extra = lengths > 0, np.zeros(len(lengths), np.int64)
         random = np.random.default_rng(abs(own_seed))
         extra[filled] = fit_budget(lengths[filled], counts[filled], budget, random)
-        sizes = sizes.append_column("rounds", pa.array(int(rounds) * filled, pa.int32()))
+        sizes = sizes.append_column("epochs", pa.array(int(epochs) * filled, pa.int32()))
         return sizes.append_column("extra", pa.array(extra))
 
     seeded = histogram.withColumn("seed", F.xxhash64(F.lit(seed), "origin"))
-    schema = seeded.schema.toNullable().add("rounds", "integer").add("extra", "long")
+    schema = seeded.schema.toNullable().add("epochs", "integer").add("extra", "long")
     return seeded.groupBy("origin").applyInArrow(fit, schema).drop("count", "seed")

@@ -82,9 +82,9 @@ def test_each_source_of_a_corpus_comes_as_near_its_target_as_its_documents_allow
         assert row.taken - size * (targets[source] // sizes[source]) in (0, size)
         taken[source] += row.taken
     for source, target in targets.items():
-        whole_rounds = target // sizes[source] * sizes[source]
+        whole_epochs = target // sizes[source] * sizes[source]
         sums = possible_sums(Counter(size for own, size in docs.values() if own == source))
-        assert abs(taken[source] - target) == min(abs(whole_rounds + s - target) for s in sums)
+        assert abs(taken[source] - target) == min(abs(whole_epochs + s - target) for s in sums)
 
 
 def test_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
