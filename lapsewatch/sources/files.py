@@ -30,10 +30,6 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
-    def is_file(self) -> bool:
-        files, path = self._resolve()
-        return files.getFileStatus(path).isFile()
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         files, path = self._resolve()

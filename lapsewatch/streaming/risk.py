@@ -51,6 +51,7 @@ def risk_score_job(forest: Forest) -> StreamJob:
         apply=rescore,
         result=current_scores,
         joins=(CUSTOMERS, ITEMS, REVIEWS),
+        model=forest.trees.uid,
     )
 
 

@@ -20,10 +20,12 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.schemas import Table
 from lapsewatch.session import is_local, shuffle_partitions
+from lapsewatch.sources.files import Location
 from lapsewatch.sources.scratch import materialize, short_lived_tables
 from lapsewatch.sources.versions import REPLACE, UPSERT, Version, VersionedFolder
 from lapsewatch.sources.warehouse import Warehouse
@@ -52,8 +54,8 @@ class StreamJob:
 
     ``prepare`` runs on the stream, ``apply`` writes one micro-batch under a tag, and ``result``
     reads the current answer at any time, also while the stream runs. ``outputs`` are the tables
-    that are the job's alone, and ``joins`` those that it looks rows up in. ``has_state`` says that
-    ``prepare`` uses Spark's state store.
+    that are the job's alone, and ``joins`` those that it looks rows up in. ``model`` identifies any
+    model that it applies, and ``has_state`` says that ``prepare`` uses Spark's state store.
     """
 
     name: str
@@ -63,6 +65,7 @@ class StreamJob:
     apply: Callable[[Warehouse, DataFrame, str], None]
     result: Callable[[Warehouse], DataFrame]
     joins: tuple[Table, ...] = ()
+    model: str | None = None
     has_state: bool = False
 
     def start(
@@ -100,16 +103,14 @@ class StreamJob:
     def catch_up(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
         """Stream all files of the stored source table that are new, and return the result.
 
-        The job starts over if that table was rewritten, or one that it joins has changed, so the
-        result always equals that of a batch job. A table with pending upserts is refused.
+        The job starts over if that table was rewritten, or its model or a table that it joins has
+        changed, so the result equals that of a batch job. A table with pending upserts is refused.
         """
         warehouse = Warehouse.over(spark, data_dir, out_dir)
         versions = warehouse.versions(self.source)
         if any(version.kind == UPSERT for version in versions):
             raise NotStreamable(f"{self.source.name} has pending upserts; compact it first")
-        # A folder may gain files, while a single file can change only by being rewritten.
-        first, joined = versions[0].location, warehouse.fingerprint(*self.joins)
-        state = first.state() if first.is_file() else first.uri(), joined
+        state = _oldest_file(versions[0].location), warehouse.fingerprint(*self.joins), self.model
         origin = hashlib.sha256(repr(state).encode()).hexdigest()[:12]
         self.start(warehouse, _pattern_of(versions), origin=origin).awaitTermination()
         return self.result(warehouse)
@@ -148,6 +149,13 @@ def add_to_stored(
     return add_up(known.select(increments.columns).unionByName(increments))
 
 
+def _oldest_file(table: Location) -> tuple:
+    """What stays the same while a folder gains files, and changes when it is written anew."""
+    files = table.spark.read.format("binaryFile").load(table.path)
+    oldest = F.min(F.struct(F.unix_micros("modificationTime"), "path", "length"))
+    return table.uri(), *(files.agg(oldest).first()[0] or ())
+
+
 def _pattern_of(versions: list[Version]) -> str:
     """One path pattern for exactly these files and folders, as the file source needs it."""
     paths = [re.sub(r"([\\{}\[\]*?,])", r"\\\1", version.location.uri()) for version in versions]

@@ -94,6 +94,15 @@ def test_a_stream_follows_appends_to_plain_tables_and_starts_over_after_a_rewrit
     assert purchases() == 1
 
 
+def test_a_plain_folder_that_is_written_anew_is_not_counted_twice(spark, tiny_dir, tmp_path):
+    given, folder = Warehouse(spark, tiny_dir), str(tmp_path)
+    given.read(ORDERS).write.parquet(f"{folder}/{ORDERS.name}.parquet")
+    for _ in range(2):
+        given.read(ITEMS).write.parquet(f"{folder}/{ITEMS.name}.parquet", mode="overwrite")
+        months = reports.stream_monthly_revenue(spark, folder, folder)
+        assert_matches_sql(months, tiny_dir, FINAL_RESULTS[reports.MONTHLY_REVENUE])
+
+
 def test_a_missing_source_or_pending_upserts_are_errors(spark, tiny_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="shop_orders"):
         reports.stream_churn_labels(spark, str(tmp_path))
