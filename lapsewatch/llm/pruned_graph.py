@@ -62,8 +62,9 @@ def robust_prune(
     candidates, similarity = (np.take_along_axis(x, order, 1) for x in (candidates, similarity))
     vectors = units[candidates]
     mutual = vectors @ vectors.transpose(0, 2, 1)
-    # Between unit vectors the squared distance is twice of what the cosine lacks to 1.
-    shadowed_from = 1 - (1 - similarity) / alpha**2
+    # Between unit vectors the squared distance is twice of what the cosine lacks to 1. The margin
+    # keeps candidates that coincide with the node from hiding one another.
+    shadowed_from = 1 - (1 - similarity) / alpha**2 + 1e-14
 
     is_kept = candidates != NO_NODE
     for place in range(candidates.shape[1] - 1):

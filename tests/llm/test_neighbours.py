@@ -67,6 +67,17 @@ def test_the_graph_has_bounded_degree_and_no_repeated_edge():
         assert len(set(targets)) == len(targets) > 1 and node not in targets
 
 
+def test_vectors_of_one_direction_all_stay_within_reach():
+    random = np.random.default_rng(0)
+    directions = random.normal(size=(400, 32))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    direction_of = random.permutation(np.repeat(np.arange(400), 6))
+    units = directions[direction_of]
+    edges = pruned_graph.build_graph(units, 32, 64, 1.2)
+    found, _ = pruned_graph.beam_search(units, edges, directions, 96)
+    assert (direction_of[found] == np.arange(400)[:, None]).sum() >= 0.999 * len(units)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (50, [1.0, 2.0, 3.0])]
