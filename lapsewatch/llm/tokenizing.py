@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import re
 import string
 from array import array
 from functools import lru_cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lapsewatch.llm.workers import Memo
@@ -18,6 +22,8 @@ _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _IS_PUNCTUATION = np.isin(_BYTES, list(string.punctuation.encode()))
 # White space beyond ASCII starts with one of these four bytes.
 _STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_begins_with_cut = re.compile(r"[ \n]\S").match
+_WORDS_PER_CALL = 256
 
 
 class BatchEncoder:
@@ -33,19 +39,26 @@ class BatchEncoder:
         tokenizer.encode_special_tokens = True
         self.tokenizer = tokenizer
         self._codes = Memo(self._encode)
-        splitter = tokenizer.pre_tokenizer
+        splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+        vocabulary = tokenizer.get_vocab()
+        # In a byte-level vocabulary, each character stands for one byte.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._is_word_by_word = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
+            and isinstance(model, BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
 
     @property
     def vocabulary_size(self) -> int:
         """One more than the greatest id."""
-        return max(self.tokenizer.get_vocab().values()) + 1
+        return len(self._token_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the non-null texts one after the other, and where each text's ids end."""
@@ -53,17 +66,34 @@ class BatchEncoder:
         cuts = _safe_cuts(data, bounds) if self._is_word_by_word else np.unique(bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         words = words.dictionary_encode()
-        codes = list(map(self._codes.__getitem__, words.dictionary.to_pylist()))
+        distinct = words.dictionary.to_pylist()
+        if self._is_word_by_word:
+            self._codes.learn(distinct, self._encode_words)
+        codes = list(map(self._codes.__getitem__, distinct))
         ids, word_bounds = _content(pa.array(codes, pa.large_binary()).take(words.indices))
         return ids.view(np.uint32), word_bounds[np.searchsorted(cuts, bounds[1:])] // 4
 
     def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words that begin with a safe cut go to the library as one text, and are parted after."""
+        codes = {}
+        for run in batched(filter(_begins_with_cut, words), _WORDS_PER_CALL):
+            code = self._encode("".join(run))
+            token_ends = np.cumsum(self._token_bytes[np.frombuffer(code, np.uint32)])
+            word_ends = np.cumsum([0, *map(len, map(str.encode, run))])
+            bounds = 4 * np.searchsorted(token_ends, word_ends, "right")
+            codes.update(zip(run, (code[start:end] for start, end in pairwise(bounds.tolist()))))
+        return [codes.get(word) or self._encode(word) for word in words]
 
 
 @lru_cache(maxsize=1)
 def encoder_of(definition: str) -> BatchEncoder:
     """The encoder for the content of a tokenizer's JSON file. A worker keeps it between tasks."""
+    # Spark gives a task one core, so the library's own threads would only take others' turns.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return BatchEncoder(Tokenizer.from_str(definition))
 
 
