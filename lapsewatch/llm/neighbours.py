@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewatch.llm.corpus import read_table
 from lapsewatch.llm.pruned_graph import NO_NODE, beam_search, build_graph
@@ -37,10 +38,10 @@ Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The distinct rows with an id and a vector that is finite, has no null and is not zero."""
+    """The rows with an id and a vector that is finite, has no null and is not zero."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0)
-    return rows.where(is_usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
+    return rows.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
 def build_index(
@@ -53,15 +54,15 @@ def build_index(
     """The graphs of all usable vectors, as a table to store: one row per node, with its ``edges``.
 
     Equal vectors of a shard share a node, which lists their ``vec_ids``. Vectors of different
-    lengths form different graphs.
+    lengths form different graphs, and a repeated row counts once.
     """
     prepare_workers(vectors.sparkSession)
-    vectors = materialize(usable_vectors(vectors))
-    nodes = vectors.groupBy(
-        F.size("embedding").alias("dimensions"),
-        _dealt(math.ceil(vectors.count() / shard_rows)).alias("shard"),
-        "embedding",
-    ).agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids"))
+    home = _dealt(math.ceil(vectors.count() / shard_rows))
+    nodes = (
+        usable_vectors(vectors)
+        .groupBy(F.size("embedding").alias("dimensions"), home.alias("shard"), "embedding")
+        .agg(F.sort_array(F.collect_set("vec_id")).alias("vec_ids"))
+    )
 
     def link(shard: pa.Table) -> pa.Table:
         by_id = np.argsort([ids[0] for ids in shard["vec_ids"].to_pylist()], kind="stable")
@@ -70,8 +71,7 @@ def build_index(
         shard = shard.append_column("node", pa.array(np.arange(len(shard), dtype=np.int32)))
         return shard.append_column("edges", list_array(edges, np.int32))
 
-    nodes = materialize(nodes)
-    schema = f"{nodes.schema.toDDL()}, node int, edges array<int>"
+    schema = StructType([*nodes.schema, *StructType.fromDDL("node int, edges array<int>")])
     return nodes.groupBy("dimensions", "shard").applyInArrow(link, schema)
 
 
@@ -129,7 +129,7 @@ def _nearest(
     index: DataFrame, queries: DataFrame, k: int, propose: Proposer, block_rows: int
 ) -> DataFrame:
     prepare_workers(index.sparkSession)
-    queries = materialize(usable_vectors(queries))
+    queries = materialize(usable_vectors(queries).distinct())
     n_blocks = max(math.ceil(queries.count() / block_rows), 1)
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
 
