@@ -120,11 +120,13 @@ def plan_mix(
 
     by_bucket = Window.partitionBy("origin", "size").orderBy("bucket")
     still_open = F.col("extra") - (F.sum("count").over(by_bucket) - F.col("count"))
-    quotas = cells.join(quotas, ["origin", "size"]).withColumn("extra", still_open)
+    # Tables of counts are so small on disk that Spark would broadcast far too many rows of them.
+    # The windows need the joins' shuffles in any case.
+    quotas = cells.hint("merge").join(quotas, ["origin", "size"]).withColumn("extra", still_open)
 
     place = F.row_number().over(Window.partitionBy(*cell).orderBy("draw", "row.doc_id"))
     copies = F.col("epochs") + (place <= F.col("extra")).cast("int")
-    return rows.join(materialize(quotas), cell).select(
+    return rows.join(materialize(quotas).hint("merge"), cell).select(
         "row", "size", "source_size", "target", copies.alias("copies")
     )
 
