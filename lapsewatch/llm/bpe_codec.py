@@ -18,20 +18,16 @@ from itertools import chain
 from typing import NamedTuple, TypeVar
 
 import numpy as np
-import regex
 
+from lapsewatch.llm.pieces import Splitter, split, splitter_for
 from lapsewatch.llm.workers import Memo, bundles, cut
 
-# Cuts a text into the pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The pattern never looks behind a piece, and at most this many characters beyond its end.
+# The split pattern never looks behind a piece, and at most this many characters beyond its end.
 _LOOKAHEAD = 2
 
 _NO_RANK = np.iinfo(np.int32).max
 _CHARACTERS_AT_ONCE = 1 << 19
 
-_split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
-
 Result = TypeVar("Result")
 
 
@@ -88,10 +84,15 @@ class BpeCodec:
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Each text's token ids. The leaves of many texts are encoded together."""
         for bundle in bundles(texts, _CHARACTERS_AT_ONCE):
-            trees = [list(map(_split, cut(text, self.leaf_characters))) for text in bundle]
+            splitters = list(map(splitter_for, bundle))
+            trees = [
+                list(map(splitter, cut(text, self.leaf_characters)))
+                for splitter, text in zip(splitters, bundle)
+            ]
             self._codes.learn(set().union(*chain(*trees)), self._encode_pieces)
-            for leaves in trees:
-                root = reduce_halves(leaves, 1, lambda one: self.segment(*one), self.join)
+            for splitter, leaves in zip(splitters, trees):
+                join = partial(self.join, splitter=splitter)
+                root = reduce_halves(leaves, 1, lambda one: self.segment(*one), join)
                 yield np.frombuffer(b"".join(root.codes), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes | None:
@@ -104,7 +105,7 @@ class BpeCodec:
         """Encode the pieces of a text."""
         return Segment(pieces, list(map(self._codes.__getitem__, pieces)))
 
-    def join(self, left: Segment, right: Segment) -> Segment:
+    def join(self, left: Segment, right: Segment, splitter: Splitter = split) -> Segment:
         """The encoding of two neighbours together.
 
         A piece that ``_LOOKAHEAD`` others follow was cut without a look at the end of its text, so
@@ -115,7 +116,7 @@ class BpeCodec:
         tail, width = left.pieces[-_LOOKAHEAD:], 2 * _LOOKAHEAD
         while True:
             head = right.pieces[:width]
-            window = _split("".join(tail + head))
+            window = splitter("".join(tail + head))
             if width >= len(right.pieces) or window[-_LOOKAHEAD:] == head[-_LOOKAHEAD:]:
                 break
             width *= 2

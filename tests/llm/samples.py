@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.llm.bpe import RANKS_FILE
-from lapsewatch.llm.bpe_codec import SPLIT_PATTERN
+from lapsewatch.llm.pieces import SPLIT_PATTERN
 
 DOCUMENT_COLUMNS = pa.schema(
     {

@@ -2,7 +2,10 @@
 
 import hashlib
 import random
+import sys
+import unicodedata
 from collections import Counter
+from itertools import batched
 
 import pytest
 import regex
@@ -11,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm import bpe
-from lapsewatch.llm.bpe_codec import SPLIT_PATTERN, BpeCodec
+from lapsewatch.llm.bpe_codec import BpeCodec
+from lapsewatch.llm.pieces import SPLIT_PATTERN
 from tests.compare import rows_of
 from tests.llm.samples import library_encoding, odd_rows, ranks, stored_rows, tokenizer_path
 
@@ -66,6 +70,16 @@ def test_one_very_long_piece(unit):
     assert next(codec.encode([text])).tolist() == library_encoding().encode_ordinary(text)
 
 
+def test_letters_and_digits_are_those_of_the_library_however_recent():
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = regex.findall(r"[\p{L}\p{N}]", everything)
+    recent = [one for one in known if unicodedata.category(one) == "Cn"]
+    # A contraction is a piece of its own after a letter or a digit, but not after a symbol.
+    texts = ["".join(f"a{one}'s 1{one}'ll" for one in some) for some in batched(recent, 200)]
+    found = [ids.tolist() for ids in BpeCodec(ranks()).encode(texts)]
+    assert found == [library_encoding().encode_ordinary(text) for text in texts]
+
+
 def test_digests_of_a_corpus(spark, small_dir):
     expected = [(doc["doc_id"], *digests(doc["text"])) for doc in stored_rows(small_dir)]
     assert sorted(rows_of(bpe.bpe_digests(spark, small_dir))) == sorted(expected)
