@@ -7,6 +7,7 @@ Such characters are told by Arrow's tables, which like those of ``tiktoken`` fol
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable
 from functools import cache, partial
@@ -23,6 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Splitter = Callable[[str], list[str]]
 
+_BASIC_PLANE = 1 << 16
 _PIECE = regex.compile(SPLIT_PATTERN)
 _split_plainly = partial(_PIECE.findall, concurrent=False)
 
@@ -37,9 +39,24 @@ def split(text: str) -> list[str]:
 
 def splitter_for(text: str) -> Splitter:
     """The fastest function that cuts this text, and every part of it, as ``split`` does."""
-    if text.isascii() or not _is_too_recent().take(code_points(text)).any():
-        return _split_plainly
-    return split
+    points = code_points(text)
+    if _is_too_recent().take(points).any():
+        return split
+    return _basic_plane_splitter() if points.max(initial=0) < _BASIC_PLANE else _split_plainly
+
+
+@cache
+def _basic_plane_splitter() -> Splitter:
+    """The pattern with its classes spelled out, which ``re`` then looks up in bitmaps."""
+    plane = "".join(map(chr, range(_BASIC_PLANE)))
+    letter, digit, space = (
+        "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", plane))
+        for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    return re.compile(
+        f" ?+[{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?+[{digit}]++| ?+[^{space}{letter}{digit}]++"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    ).findall
 
 
 @cache

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from lapsewatch.llm import bpe
 from lapsewatch.llm.bpe_codec import BpeCodec
-from lapsewatch.llm.pieces import SPLIT_PATTERN
+from lapsewatch.llm.pieces import SPLIT_PATTERN, split, splitter_for
 from tests.compare import rows_of
 from tests.llm.samples import library_encoding, odd_rows, ranks, stored_rows, tokenizer_path
 
@@ -80,6 +80,13 @@ def test_letters_and_digits_are_those_of_the_library_however_recent():
     assert found == [library_encoding().encode_ordinary(text) for text in texts]
 
 
+def test_the_fastest_splitter_cuts_around_every_common_character_as_the_pattern_does():
+    assigned = (chr(n) for n in range(1 << 16) if unicodedata.category(chr(n)) not in ("Cn", "Cs"))
+    text = "".join(f"a{one}1{one}!  {one}'s" for one in assigned)
+    assert splitter_for(text) is splitter_for("a")
+    assert splitter_for(text)(text) == split(text)
+
+
 def test_digests_of_a_corpus(spark, small_dir):
     expected = [(doc["doc_id"], *digests(doc["text"])) for doc in stored_rows(small_dir)]
     assert sorted(rows_of(bpe.bpe_digests(spark, small_dir))) == sorted(expected)
