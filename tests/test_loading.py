@@ -9,6 +9,7 @@ from lapsewatch.ingest.append_sql import APPEND_OUTCOMES_SQL
 from lapsewatch.ingest.load import load_warehouse, surrogate_key
 from lapsewatch.ingest.records import CsvBatch, conform_types
 from lapsewatch.ingest.records_sql import CSV_INGEST_SQL, typed_sql
+from lapsewatch.operators import grouping
 from lapsewatch.schemas import (
     BASE_TABLES,
     CUSTOMERS,
@@ -82,6 +83,22 @@ def test_the_first_faulty_table_is_refused_and_later_ones_are_left_empty(
     assert all(reason in caplog.text for reason in reasons)
 
 
+def test_keys_that_fill_many_tasks_are_all_checked(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 200)
+    # Made-up faulty orders: a rare and a frequent case each of a repeated key and a lost parent.
+    orders = [(f"o{n}", f"c{n % 2 * n}") for n in range(1_000)] + [("o1", "c1"), ("lone", "lost")]
+    orders += [("again", "nobody")] * 500 + [(f"guest{n}", "") for n in range(500)]
+    files = {
+        CUSTOMERS: [f"c{n},p{n},1,town,SP" for n in range(1_000)],
+        ORDERS: [f"{order},{customer},,,,,," for order, customer in orders],
+    }
+    report = load_warehouse(spark, write_files(tmp_path / "csv", files), str(tmp_path / "out"))
+    found = {row.table_name: (row.outcome, row.n_rows) for row in report.collect()}
+    assert (found[CUSTOMERS.name], found[ORDERS.name]) == (("loaded", 1_000), ("refused", 0))
+    assert "'null or repeated key': 2" in caplog.text
+    assert "'customer_id without parent': 2" in caplog.text
+
+
 def test_columns_are_matched_by_their_header(spark, tmp_path):
     csv_dir = write_files(tmp_path / "csv", {})
     text = '"seller_state",seller_city,seller_id,seller_zip_code_prefix\r\nSP,town,s,7\r\n'

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import quantiles
+from lapsewatch.operators import grouping, quantiles
 from lapsewatch.operators.ranks import cut_into_parts, even_sizes, with_tiles
 from lapsewatch.operators.serial import with_serial_number
 from lapsewatch.operators.sketches import frequent_values
@@ -134,3 +134,12 @@ def test_frequent_values_are_found_among_more_values_than_counters(spark, settin
     assert n_values == 200_000
     assert [item for item, _ in frequent] == ["-3", "-1"]
     assert [count for _, count in frequent] == pytest.approx([49_600, 2_000], abs=250)
+
+
+@pytest.mark.parametrize("key", [["id"], ["grp"], ["grp", "value"]], ids="-".join)
+def test_many_keys_are_grouped_in_small_tasks_with_the_plain_result(lopsided, monkeypatch, key):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 200)
+    totals = F.count("*").alias("n"), F.sum("id").alias("total")
+    found = grouping.aggregate_many_keys(lopsided, key, *totals)
+    assert_same_rows(rows_of(found), rows_of(lopsided.groupBy(*key).agg(*totals)))
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 300
