@@ -5,8 +5,10 @@ Every study fits afresh and returns no rows unless the train persons hold both l
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,8 @@ from lapsewatch.session import concurrently
 from lapsewatch.sources.scratch import materialize
 
 # Each fit caches its own copy of the train rows, which limits how many should run together.
-FITS_AT_ONCE = 4
+# A forest keeps about 500 bytes per row, so this is about 1.5 GB.
+CACHED_ROWS_PER_CORE = 3_000_000
 
 _PREDICTIONS = schema(
     customer_unique_id=TEXT, is_churned=INT, split=TEXT, churn_probability=DOUBLE, predicted=INT
@@ -127,17 +130,23 @@ def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
     median = review_median(features)
     people = materialize(fill_gaps(with_folds(features, counts, folds), median))
     fold_counts = [LabelCounts(*sizes) for sizes in zip(*(even_sizes(n, folds) for n in counts))]
+    at_once = _folds_at_once(folds, sum(counts), spark.sparkContext.defaultParallelism)
 
-    def score_fold(run: tuple[type[ChurnModel], int]) -> DataFrame:
-        kind, fold = run
+    def score_fold(kind: type[ChurnModel], fold: int) -> DataFrame:
         split = F.when(F.col("fold") == fold, "test").otherwise("train")
         tested = fold_counts[fold - 1]
         data = Dataset(people.withColumn("split", split), median, counts.without(tested), tested)
-        scored = kind.fit(data).predict(data.test)
-        return scored.select(F.lit(kind.name).alias("model"), "fold", LABEL, PROBABILITY)
+        scored = kind.fit(data).predict(data.test).withColumn("model", F.lit(kind.name))
+        # In a union of unstored scores, every task would load the models of all folds.
+        return materialize(scored.select("model", "fold", LABEL, PROBABILITY))
 
-    runs = [(kind, fold) for fold in range(1, folds + 1) for kind in MODEL_KINDS]
-    scored = union_all(concurrently(spark, score_fold, runs, FITS_AT_ONCE))
+    def score_folds(kind: type[ChurnModel]) -> DataFrame:
+        numbers = range(1, folds + 1)
+        return union_all(concurrently(spark, partial(score_fold, kind), numbers, at_once))
+
+    # Each kind has its own queue. A linear fit is many short jobs that wait behind the forests'
+    # long ones, and in a shared queue it would keep a forest out all that time.
+    scored = union_all(concurrently(spark, score_folds, MODEL_KINDS))
     return hold_out_auc(scored, PROBABILITY, by=["model", "fold"])
 
 
@@ -153,6 +162,12 @@ def risk_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> Dat
     return churn_rates(banded, "band", also=[F.avg(PROBABILITY).alias("mean_risk")]).orderBy("band")
 
 
+def _folds_at_once(folds: int, n_people: int, cores: int) -> int:
+    """Spread the folds evenly over as few rounds as their cached train rows call for."""
+    rounds = math.ceil((folds - 1) * n_people / (cores * CACHED_ROWS_PER_CORE))
+    return math.ceil(folds / max(rounds, 1))
+
+
 def _predictions(kind: type[ChurnModel], data: Dataset) -> DataFrame:
     if not data.can_train:
         return no_rows(data.people.sparkSession, _PREDICTIONS)

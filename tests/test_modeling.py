@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from threading import Barrier, get_ident
 
 import numpy as np
 import pandas as pd
@@ -209,6 +210,36 @@ def test_cross_validation_deals_even_folds_shared_by_both_models(spark, market_d
     assert all(0.55 < row.roc_auc < 0.9 for row in rows)
 
 
+def cross_validate_by_spend(spark, folder, monkeypatch, on_forest_fit):
+    """Cross-validate ten buyers with stand-ins for both fits that rank them rightly by spend."""
+    shop = Tables()
+    for n in range(5):
+        shop.order(f"old{n}", f"gone{n}", "2020-01-01", [("2", "0")])
+        shop.order(f"new{n}", f"here{n}", "2021-01-01", [("1", "0")])
+    by_spend = Logistic(["total_spend"], 0.0, Scaling({"total_spend": [0.0, 1.0]}), [1.0], 0.0)
+
+    def fit_forest(data):
+        on_forest_fit()
+        return by_spend
+
+    monkeypatch.setattr(Logistic, "fit", lambda data: by_spend)
+    monkeypatch.setattr(Forest, "fit", fit_forest)
+    found = studies.churn_cross_validation(spark, shop.write(folder))
+    expected = [(model, n, 2, 1, 1.0) for model in ("forest", "logistic") for n in range(1, 6)]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_forests_that_fit_in_memory_all_grow_side_by_side(spark, tmp_path, monkeypatch):
+    cross_validate_by_spend(spark, tmp_path, monkeypatch, Barrier(5, timeout=30).wait)
+
+
+def test_forests_that_each_fill_the_memory_grow_in_turn(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(studies, "CACHED_ROWS_PER_CORE", 8 / spark.sparkContext.defaultParallelism)
+    threads = []
+    cross_validate_by_spend(spark, tmp_path, monkeypatch, lambda: threads.append(get_ident()))
+    assert threads == threads[:1] * 5
+
+
 def test_calibration_bands_the_held_out_scores(spark, market_dir, predictions):
     test = predictions["forest"].query("split == 'test'").sort_values([PROBABILITY, PERSON])
     bands = [test.iloc[part] for part in np.array_split(range(len(test)), 10)]
